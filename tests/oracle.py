@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -24,8 +25,10 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
@@ -55,7 +58,15 @@ def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((v is None, str(v) if not isinstance(v, (int, float)) else v) for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((1, 0, 0, ""))
+        elif isinstance(v, (int, float)):
+            out.append((0, 0, float(v), ""))
+        else:
+            out.append((0, 1, 0, str(v)))
+    return tuple(out)
 
 
 def _close(a, b, rel, abs_tol):

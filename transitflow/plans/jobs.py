@@ -7,10 +7,17 @@ reach the Parquet scans) and composes operators; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from transitflow.operators import alerts as al
 from transitflow.operators import congestion as cg
-from transitflow.plans.defaults import REPORT_AS_OF, RUSH_REPORT_AS_OF
-from transitflow.sources.tables import read_table
+from transitflow.operators import dedupe as dd
+from transitflow.operators import features as ft
+from transitflow.operators import flows as fl
+from transitflow.operators import profiles as pr
+from transitflow.operators import timeseries as tsr
+from transitflow.plans.defaults import REPORT_AS_OF, RUSH_REPORT_AS_OF, TRAIN_SPLIT_AT
+from transitflow.sources.tables import lookback, read_table
 
 
 def _pings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +60,234 @@ def congestion_overview(
 def status_bands(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     pings = _pings(spark, tables_dir)
     return cg.status_bands(pings, cg.route_congestion(pings), as_of)
+
+
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+def _fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fares with one row per transaction id (first arrival)."""
+    return dd.fare_store(_t(spark, tables_dir, "fare_taps"))
+
+
+# --- stores and merges -------------------------------------------------------
+
+
+def fare_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fares(spark, tables_dir)
+
+
+def event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dd.event_upsert(_t(spark, tables_dir, "event_notices"))
+
+
+# --- fare flows ---------------------------------------------------------------
+
+
+def passenger_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.passenger_flows(_fares(spark, tables_dir))
+
+
+def station_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.station_congestion(fl.passenger_flows(_fares(spark, tables_dir)))
+
+
+def od_trips(spark: SparkSession, tables_dir: str, max_duration_s: int = 3 * 3600) -> DataFrame:
+    return fl.od_trips(_fares(spark, tables_dir), max_duration_s)
+
+
+def od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.od_matrix(fl.od_trips(_fares(spark, tables_dir)))
+
+
+def historical_demand(
+    spark: SparkSession,
+    tables_dir: str,
+    start=None,
+    end=None,
+    aggregation: str = "hourly",
+    location_id: str | None = None,
+) -> DataFrame:
+    return fl.historical_demand(_fares(spark, tables_dir), start, end, aggregation, location_id)
+
+
+def transactions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.transactions_by_hour(_fares(spark, tables_dir))
+
+
+def approx_unique_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.approx_unique_riders(_t(spark, tables_dir, "fare_taps"))
+
+
+def location_history(
+    spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, days: int = 30
+) -> DataFrame:
+    fares = _fares(spark, tables_dir)
+    return fl.location_history(
+        fl.od_trips(fares), fl.station_congestion(fl.passenger_flows(fares)), as_of, days
+    )
+
+
+# --- ping and fare profiles ---------------------------------------------------
+
+
+def hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.hourly_metrics(_pings(spark, tables_dir))
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.hourly_profile(_pings(spark, tables_dir))
+
+
+def weekend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.weekend_profile(_pings(spark, tables_dir))
+
+
+def rush_hour_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.rush_hour_comparison(_pings(spark, tables_dir))
+
+
+def occupancy_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.occupancy_matrix(_pings(spark, tables_dir))
+
+
+def route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.route_performance(_pings(spark, tables_dir))
+
+
+def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.top_routes(pr.route_performance(_pings(spark, tables_dir)))
+
+
+def speed_histogram(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
+    return pr.histogram(spark, pr.route_performance(_pings(spark, tables_dir)), "avg_speed", bins)
+
+
+def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.speed_outliers(_pings(spark, tables_dir))
+
+
+def stop_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.stop_activity(_t(spark, tables_dir, "gate_counts"), _t(spark, tables_dir, "stops"))
+
+
+def busiest_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.busiest_stops(stop_activity(spark, tables_dir))
+
+
+def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.weekday_profile(_fares(spark, tables_dir), _pings(spark, tables_dir))
+
+
+def monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.monthly_profile(_fares(spark, tables_dir), _pings(spark, tables_dir))
+
+
+def weather_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.weather_ridership(_t(spark, tables_dir, "weather_obs"), _fares(spark, tables_dir))
+
+
+def peak_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.peak_periods(_pings(spark, tables_dir), _fares(spark, tables_dir))
+
+
+def mobility_insights(
+    spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, days: int = 30
+) -> DataFrame:
+    return pr.mobility_insights(
+        lookback(_pings(spark, tables_dir), "ts", as_of, days),
+        lookback(_t(spark, tables_dir, "fare_taps"), "ts", as_of, days),
+        _t(spark, tables_dir, "stops"),
+    )
+
+
+# --- features -----------------------------------------------------------------
+
+
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ft.calendar_features(_pings(spark, tables_dir))
+
+
+def cyclical_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ft.cyclical_features(_pings(spark, tables_dir))
+
+
+def assign_daypart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ft.assign_daypart(_pings(spark, tables_dir))
+
+
+def demand_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ft.demand_factors(_t(spark, tables_dir, "weather_obs"))
+
+
+def traffic_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ft.traffic_factors(_t(spark, tables_dir, "weather_obs"))
+
+
+def weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ft.weather_impact(_pings(spark, tables_dir), _t(spark, tables_dir, "weather_obs"))
+
+
+# --- time series --------------------------------------------------------------
+
+
+def rolling_zscore(spark: SparkSession, tables_dir: str, metric: str = "occupancy_level") -> DataFrame:
+    return tsr.rolling_zscore(_pings(spark, tables_dir), metric=metric)
+
+
+def occupancy_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tsr.occupancy_anomalies(_pings(spark, tables_dir))
+
+
+def ridership_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tsr.ridership_anomalies(_fares(spark, tables_dir))
+
+
+def anomaly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tsr.anomaly_features(_pings(spark, tables_dir))
+
+
+def scale_features(
+    spark: SparkSession, tables_dir: str, split: str = TRAIN_SPLIT_AT, stats_path: str | None = None
+) -> DataFrame:
+    """Scale speed and occupancy with statistics fitted on rows before ``split``.
+
+    With ``stats_path`` the fitted statistics are written there (Parquet) and
+    read back, so later scoring jobs apply exactly the same scaling.
+    """
+    pings = _pings(spark, tables_dir)
+    stats = tsr.fit_scalers(pings.where(pings.ts < F.lit(split).cast("timestamp")))
+    if stats_path:
+        stats.write.mode("overwrite").parquet(stats_path)
+        stats = spark.read.parquet(stats_path)
+    return tsr.apply_scalers(pings, stats)
+
+
+def segment_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tsr.segment_travel_times(_pings(spark, tables_dir))
+
+
+def stop_connectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tsr.stop_connectivity(tsr.segment_travel_times(_pings(spark, tables_dir)))
+
+
+# --- alerts -------------------------------------------------------------------
+
+
+def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return al.alert_counts(_t(spark, tables_dir, "anomaly_alerts"))
+
+
+def recent_anomalies(
+    spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, hours: int = 24, min_severity=None
+) -> DataFrame:
+    return al.recent_anomalies(_t(spark, tables_dir, "anomaly_alerts"), as_of, hours, min_severity)
+
+
+def active_anomalies(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return al.active_anomalies(_t(spark, tables_dir, "anomaly_alerts"), as_of)
+
+
+def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return al.anomaly_report(_t(spark, tables_dir, "anomaly_alerts"))

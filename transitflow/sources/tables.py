@@ -51,3 +51,13 @@ def lookback(df: DataFrame, ts_col: str, as_of, days: int) -> DataFrame:
     """Rows with ``ts_col >= as_of - days`` and no upper bound."""
     start = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
     return df.where(F.col(ts_col) >= start)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count runs on the (already reduced) side itself; above the limit the
+    DataFrame is returned unchanged and the join shuffles both sides.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
