@@ -14,6 +14,7 @@ from transitflow.operators import congestion as cg
 from transitflow.operators import dedupe as dd
 from transitflow.operators import features as ft
 from transitflow.operators import flows as fl
+from transitflow.operators import ingest as ing
 from transitflow.operators import profiles as pr
 from transitflow.operators import timeseries as tsr
 from transitflow.plans.defaults import REPORT_AS_OF, RUSH_REPORT_AS_OF, TRAIN_SPLIT_AT
@@ -291,3 +292,60 @@ def active_anomalies(spark: SparkSession, tables_dir: str, as_of: str = REPORT_A
 
 def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.anomaly_report(_t(spark, tables_dir, "anomaly_alerts"))
+
+
+# --- device ingest ------------------------------------------------------------
+
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "device_messages")
+
+
+def route_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.route_topics(_messages(spark, tables_dir))
+
+
+def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.decode_messages(_messages(spark, tables_dir))
+
+
+def normalize_gps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.normalize_gps(ing.decode(_messages(spark, tables_dir)))
+
+
+def normalize_vehicle_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.normalize_vehicle_sensors(ing.decode(_messages(spark, tables_dir)))
+
+
+def normalize_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.normalize_sensors(ing.decode(_messages(spark, tables_dir)))
+
+
+def normalize_ais(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.normalize_ais(ing.decode(_messages(spark, tables_dir)))
+
+
+def normalize_turnstiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.normalize_turnstiles(ing.decode(_messages(spark, tables_dir)))
+
+
+def normalize_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.normalize_weather(ing.decode(_messages(spark, tables_dir)))
+
+
+def normalize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.normalize_events(ing.decode(_messages(spark, tables_dir)))
+
+
+def device_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.device_ingest(_messages(spark, tables_dir))
+
+
+def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.encode_messages(_messages(spark, tables_dir))
+
+
+def validate_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.validate_pings(_pings(spark, tables_dir), _t(spark, tables_dir, "vehicles")).select(
+        "ping_id", "valid", "violations"
+    )
