@@ -2,7 +2,7 @@
 
 A plain ``lead``/``lag`` over ``Window.partitionBy(key)`` puts a whole series
 in one task, and one card or vehicle may hold a large share of all rows.
-Here the series is cut into time buckets (days by default): the window runs
+Here the series is cut into time buckets (hours by default): the window runs
 per (key, bucket), and only the edge rows of each bucket are patched with the
 first (or last) row of the neighbouring non-empty bucket of the same key.
 That patch works on one row per key-bucket, so no task sees a whole series.
@@ -35,14 +35,15 @@ def with_neighbour(
     """Add ``<prefix><col>`` holding ``col`` of the next (or previous) row.
 
     ``order`` must be a total order within a key whose first column is a
-    timestamp; ``bucket`` must not decrease along it (default: its date).
+    timestamp; ``bucket`` must not decrease along it (default: its hour, so
+    one task holds at most an hour of one key).
     Keys may be null; null keys form their own series.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     prefix = prefix if prefix is not None else f"{direction}_"
     keys, order, cols = list(keys), list(order), list(cols)
-    bucket = bucket if bucket is not None else F.to_date(F.col(order[0]))
+    bucket = bucket if bucket is not None else F.date_trunc("hour", F.col(order[0]))
     b = df.withColumn("_bkt", bucket)
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
     shift = F.lead if direction == "next" else F.lag

@@ -15,6 +15,7 @@ from transitflow.operators import dedupe as dd
 from transitflow.operators import features as ft
 from transitflow.operators import flows as fl
 from transitflow.operators import ingest as ing
+from transitflow.operators import live as lv
 from transitflow.operators import profiles as pr
 from transitflow.operators import timeseries as tsr
 from transitflow.plans.defaults import REPORT_AS_OF, RUSH_REPORT_AS_OF, TRAIN_SPLIT_AT
@@ -349,3 +350,28 @@ def validate_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.validate_pings(_pings(spark, tables_dir), _t(spark, tables_dir, "vehicles")).select(
         "ping_id", "valid", "violations"
     )
+
+
+# --- live state (batch forms) ----------------------------------------------------
+
+
+def vehicle_status(spark: SparkSession, tables_dir: str, route_id: str | None = None) -> DataFrame:
+    return lv.vehicle_status(
+        lv.latest_vehicle_positions(_pings(spark, tables_dir)), _t(spark, tables_dir, "vehicles"), route_id
+    )
+
+
+def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lv.fleet_summary(_t(spark, tables_dir, "vehicles"), lv.latest_vehicle_positions(_pings(spark, tables_dir)))
+
+
+def stop_status(
+    spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, zone: str | None = None
+) -> DataFrame:
+    return lv.stop_status(
+        _t(spark, tables_dir, "stops"),
+        lv.station_occupancy(_t(spark, tables_dir, "gate_counts")),
+        fl.station_congestion(fl.passenger_flows(_fares(spark, tables_dir))),
+        as_of,
+        zone,
+    )

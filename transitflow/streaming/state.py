@@ -1,0 +1,157 @@
+"""Keyed live state on streams with ``applyInPandasWithState``.
+
+State is one small record per key (the latest row, or a running counter),
+kept in Spark's checkpointed state store and shuffled by key only.  Keys
+expire by event time: each key carries an event-time timeout at
+``last event + ttl``, and when the watermark passes it the key is removed and
+a tombstone row (``expired`` true) is emitted so sinks can drop it too.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
+
+
+def _clean(values, fields):
+    """Python values for a state or output record: NaN to None, ints back to int."""
+    out = []
+    for v, f in zip(values, fields):
+        if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
+            out.append(None)
+        elif f.dataType.typeName() in ("integer", "long"):
+            out.append(int(v))
+        elif f.dataType.typeName() == "timestamp":
+            out.append(pd.Timestamp(v).to_pydatetime())
+        else:
+            out.append(v.item() if hasattr(v, "item") else v)
+    return tuple(out)
+
+
+def _ms(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1_000_000)
+
+
+def _timeout_at(state, event_ms: int, ttl_s: int) -> None:
+    wm = state.getCurrentWatermarkMs()
+    state.setTimeoutTimestamp(max(event_ms + ttl_s * 1000, wm + 1))
+
+
+def latest_state(
+    events: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    ttl_s: int,
+    watermark_delay: str = "10 minutes",
+) -> DataFrame:
+    """Per key, the latest row by ``order`` (first column: event time).
+
+    Emits the key's current row whenever it changes, and a tombstone when the
+    key has seen no event for ``ttl_s`` of event time.
+    """
+    order, columns = list(order), list(columns)
+    ts = order[0]
+    carried = [c for c in dict.fromkeys(order + columns) if c != key]
+    fields = [f for f in events.schema.fields if f.name in carried]
+    by_name = {f.name: f for f in fields}
+    state_schema = StructType([by_name[c] for c in carried])
+    out_schema = StructType(
+        [events.schema[key], *[by_name[c] for c in carried], StructField("expired", BooleanType())]
+    )
+
+    def step(key_value, batches, state):
+        if state.hasTimedOut:
+            last = state.get
+            state.remove()
+            row = dict(zip(carried, last))
+            yield pd.DataFrame([{key: key_value[0], **row, "expired": True}])
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf[pdf[ts].notna()]
+        if pdf.empty:
+            return
+        best = pdf.sort_values(order, kind="mergesort").iloc[-1]
+        cand = _clean([best[c] for c in carried], state_schema.fields)
+        if state.exists:
+            cur = state.get
+            cur_key = tuple(cur[carried.index(c)] for c in order)
+            cand_key = tuple(best[c] for c in order)
+            if tuple(pd.Timestamp(v) if i == 0 else v for i, v in enumerate(cur_key)) >= tuple(
+                pd.Timestamp(v) if i == 0 else v for i, v in enumerate(cand_key)
+            ):
+                cand = _clean(list(cur), state_schema.fields)
+        state.update(cand)
+        _timeout_at(state, _ms(cand[carried.index(ts)]), ttl_s)
+        row = dict(zip(carried, cand))
+        yield pd.DataFrame([{key: key_value[0], **row, "expired": False}])
+
+    # ``watermark_delay`` None: the events already carry a watermark on ``ts``.
+    marked = events if watermark_delay is None else events.withWatermark(ts, watermark_delay)
+    return marked.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "update", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def session_counter_state(
+    events: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: str,
+    delta: str,
+    idle_s: int,
+    floor_at_zero: bool,
+    watermark_delay: str | None = "10 minutes",
+) -> DataFrame:
+    """Per key, a running total of ``delta`` that restarts from 0 after
+    ``idle_s`` seconds without an event, optionally never below zero.
+
+    Rows of a micro-batch are applied in event-time order; the key expires
+    (tombstone) once the watermark is ``idle_s`` past its last event, when the
+    counter would restart anyway.
+    """
+    state_schema = StructType(
+        [StructField("value", LongType()), StructField("last_ts", TimestampType())]
+    )
+    out_schema = StructType(
+        [
+            events.schema[key],
+            StructField("value", LongType()),
+            StructField("last_ts", TimestampType()),
+            StructField("expired", BooleanType()),
+        ]
+    )
+    idle = pd.Timedelta(seconds=idle_s)
+
+    def step(key_value, batches, state):
+        if state.hasTimedOut:
+            value, last = state.get
+            state.remove()
+            yield pd.DataFrame([{key: key_value[0], "value": value, "last_ts": last, "expired": True}])
+            return
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values([ts, tiebreak], kind="mergesort")
+        value, last = (state.get if state.exists else (0, None))
+        last = None if last is None else pd.Timestamp(last)
+        for t, d in zip(pdf[ts], pdf[delta]):
+            t = pd.Timestamp(t)
+            if last is None or t - last > idle:
+                value = 0
+            value = value + int(d)
+            if floor_at_zero and value < 0:
+                value = 0
+            last = t if last is None or t > last else last
+        state.update((int(value), last.to_pydatetime()))
+        _timeout_at(state, _ms(last), idle_s)
+        yield pd.DataFrame(
+            [{key: key_value[0], "value": int(value), "last_ts": last, "expired": False}]
+        )
+
+    # ``watermark_delay`` None: the events already carry a watermark on ``ts``.
+    marked = events if watermark_delay is None else events.withWatermark(ts, watermark_delay)
+    return marked.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "update", GroupStateTimeout.EventTimeTimeout
+    )
