@@ -448,3 +448,81 @@ def weighted_shortest_paths(edges: DataFrame, weight: str, max_rounds: int = 10_
         if changed.limit(1).count() == 0:
             break
     return best
+
+
+def modularity(edges: DataFrame, communities: DataFrame) -> DataFrame:
+    """Per graph: Q = sum_c (L_c / m - (D_c / 2m)^2) for undirected edges."""
+    adj = adjacency(edges)
+    m = adj.groupBy("graph").agg((F.count(F.lit(1)) / 2).alias("m"))
+    c = communities.select("graph", "node_id", "community")
+    deg = adj.groupBy("graph", F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("k"))
+    dc = c.join(deg, ["graph", "node_id"], "left").groupBy("graph", "community").agg(F.sum(F.coalesce("k", F.lit(0))).alias("D"))
+    inner = (
+        adj.join(c.withColumnRenamed("node_id", "src").withColumnRenamed("community", "cs"), ["graph", "src"])
+        .join(c.withColumnRenamed("node_id", "dst").withColumnRenamed("community", "cd"), ["graph", "dst"])
+        .where(F.col("cs") == F.col("cd"))
+        .groupBy("graph", F.col("cs").alias("community"))
+        .agg((F.count(F.lit(1)) / 2).alias("L"))
+    )
+    per = dc.join(inner, ["graph", "community"], "left").join(m, "graph")
+    return per.groupBy("graph").agg(
+        F.sum(F.coalesce("L", F.lit(0.0)) / F.col("m") - F.pow(F.col("D") / (2 * F.col("m")), 2)).alias("modularity")
+    )
+
+
+def louvain_communities(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50, seed: int = 7) -> DataFrame:
+    """Communities by modularity (the local-moving phase of Louvain, Blondel
+    et al. 2008, on one graph).
+
+    Each round, half of the nodes (by a seeded hash that alternates between
+    rounds) may move to the neighbouring community with the best modularity
+    gain, so neighbours do not swap back and forth; a round is kept only if
+    the graph's modularity rises.  Stops when no round improves it.
+    """
+    adj = _cut(adjacency(edges))
+    m_row = adj.agg((F.count(F.lit(1)) / 2).alias("m")).first()
+    m = float(m_row["m"] or 0.0)
+    comm = _cut(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
+    if m == 0:
+        return comm
+    deg = _cut(adj.groupBy("graph", F.col("src").alias("node_id")).agg(F.count(F.lit(1)).cast("double").alias("k")))
+    best_q = modularity(edges, comm).first()["modularity"]
+    stale = 0
+    for rnd in range(max_rounds):
+        ck = comm.join(deg, ["graph", "node_id"], "left").withColumn("k", F.coalesce("k", F.lit(0.0)))
+        tot = ck.groupBy("graph", "community").agg(F.sum("k").alias("tot"))
+        links = (
+            adj.join(comm.withColumnRenamed("node_id", "dst").withColumnRenamed("community", "c"), ["graph", "dst"])
+            .groupBy("graph", F.col("src").alias("node_id"), "c")
+            .agg(F.count(F.lit(1)).cast("double").alias("kic"))
+        )
+        own = ck.select("graph", "node_id", F.col("community").alias("c"), "k")
+        opts = (
+            links.join(ck.select("graph", "node_id", "k", F.col("community").alias("own")), ["graph", "node_id"])
+            .unionByName(own.select("graph", "node_id", "c", F.lit(0.0).alias("kic"), "k", F.col("c").alias("own")), allowMissingColumns=True)
+            .groupBy("graph", "node_id", "c", "k", "own")
+            .agg(F.sum("kic").alias("kic"))
+            .join(tot.withColumnRenamed("community", "c"), ["graph", "c"], "left")
+        )
+        tot_ex = F.coalesce("tot", F.lit(0.0)) - F.when(F.col("c") == F.col("own"), F.col("k")).otherwise(0.0)
+        gain = F.col("kic") / m - tot_ex * F.col("k") / (2 * m * m)
+        scored = opts.withColumn("gain", gain)
+        best = scored.groupBy("graph", "node_id").agg(
+            F.max_by(F.struct("c", "gain"), F.struct("gain", F.col("c") == F.col("own"), F.col("c"))).alias("b"),
+            F.max(F.when(F.col("c") == F.col("own"), F.col("gain"))).alias("own_gain"),
+        )
+        movable = F.abs(F.xxhash64("node_id", F.lit(seed + rnd))) % 2 == 0
+        proposal = comm.join(best, ["graph", "node_id"], "left").select(
+            "graph",
+            "node_id",
+            F.when(movable & (F.col("b.gain") > F.col("own_gain") + 1e-12), F.col("b.c")).otherwise(F.col("community")).alias("community"),
+        )
+        proposal = _cut(proposal)
+        q = modularity(edges, proposal).first()["modularity"]
+        if q is not None and q > best_q + 1e-12:
+            comm, best_q, stale = proposal, q, 0
+        else:
+            stale += 1
+            if stale >= 2:
+                break
+    return comm

@@ -274,3 +274,16 @@ def fastest_paths(spark: SparkSession, tables_dir: str, requests=None) -> DataFr
         req = spark.createDataFrame(list(requests), "origin string, destination string")
         out = out.join(req, ["origin", "destination"], "left_semi")
     return out
+
+
+def detect_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base-graph nodes with their community and the partition's modularity."""
+    nodes, edges = _graphs(spark, tables_dir, only_base=True)
+    nodes = nodes.where(F.col("graph") == "base")
+    edges = edges.where(F.col("graph") == "base")
+    comm = gr.louvain_communities(nodes, edges)
+    sizes = comm.groupBy("graph", "community").agg(F.count(F.lit(1)).alias("community_size"))
+    q = gr.modularity(edges, comm)
+    return comm.join(sizes, ["graph", "community"]).join(q, "graph", "left").select(
+        "node_id", "community", "community_size", "modularity"
+    )
