@@ -124,3 +124,16 @@ def anomaly_report(alerts: DataFrame) -> DataFrame:
             "peak_weekdays",
         )
     )
+
+ANOMALY_REPORT_SQL = """
+WITH a AS (SELECT model_name AS m, detected_at FROM anomaly_alerts
+           UNION ALL SELECT 'all', detected_at FROM anomaly_alerts),
+h AS (SELECT m, list(h ORDER BY n DESC, h) AS peak FROM (
+        SELECT m, CAST(hour(detected_at) AS INTEGER) AS h, count(*) AS n FROM a GROUP BY 1, 2) GROUP BY 1),
+d AS (SELECT m, list(d ORDER BY n DESC, d) AS peak FROM (
+        SELECT m, CAST(isodow(detected_at) - 1 AS INTEGER) AS d, count(*) AS n FROM a GROUP BY 1, 2) GROUP BY 1)
+SELECT a.m AS model_name, count(*) AS alerts, 100.0 * count(*) / (SELECT count(*) FROM anomaly_alerts) AS rate_pct,
+       min(detected_at) AS first_detected, max(detected_at) AS last_detected,
+       any_value(h.peak)[1:3] AS peak_hours, any_value(d.peak)[1:3] AS peak_weekdays
+FROM a JOIN h ON h.m = a.m JOIN d ON d.m = a.m GROUP BY a.m
+"""

@@ -310,3 +310,65 @@ def congestion_forecast(
     return with_band(out).withColumn("severity", severity_band("predicted")).select(
         "route_id", "step", "time_point", "predicted", "lower", "upper", "severity", "method"
     )
+
+
+_FARES_ONCE = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at) AS rn FROM fare_taps) WHERE rn = 1)"
+
+# DuckDB reference queries.
+GRAPH_SNAPSHOTS_SQL = f"""
+WITH f AS {_FARES_ONCE},
+span AS (SELECT date_trunc('hour', min(ts)) AS lo, date_trunc('hour', max(ts)) AS hi FROM f),
+n AS (SELECT stop_id, CAST(row_number() OVER (ORDER BY stop_id) - 1 AS INTEGER) AS node_index
+      FROM (SELECT DISTINCT stop_id FROM stops)),
+h AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM span),
+c AS (SELECT stop_id, date_trunc('hour', ts) AS hour,
+             count(*) FILTER (WHERE transaction_type = 'tap_in') AS ti,
+             count(*) FILTER (WHERE transaction_type = 'tap_out') AS tout FROM f GROUP BY ALL)
+SELECT h.hour, n.node_index, n.stop_id, coalesce(c.ti, 0) AS tap_ins, coalesce(c.tout, 0) AS tap_outs
+FROM n CROSS JOIN h LEFT JOIN c ON c.stop_id = n.stop_id AND c.hour = h.hour
+"""
+
+MAKE_SEQUENCES_SQL = f"""
+WITH g AS ({GRAPH_SNAPSHOTS_SQL}),
+w AS (SELECT stop_id, hour, list(tap_ins) OVER (PARTITION BY stop_id ORDER BY hour
+             ROWS BETWEEN CURRENT ROW AND 29 FOLLOWING) AS v,
+             row_number() OVER (PARTITION BY stop_id ORDER BY hour) - 1 AS i FROM g),
+s AS (SELECT *, count(*) OVER (PARTITION BY stop_id) AS samples FROM w WHERE len(v) = 30)
+SELECT stop_id, CAST(i AS INTEGER) AS sample_index, hour AS start_hour, v[1:24] AS inputs, v[25:30] AS targets,
+       CASE WHEN i < floor(0.8 * samples) THEN 'train' ELSE 'validation' END AS split
+FROM s
+"""
+
+BASELINE_FORECAST_SQL = f"""
+WITH d AS (SELECT stop_id, date_trunc('hour', ts) AS p, count(*) AS demand FROM {_FARES_ONCE}
+           WHERE transaction_type = 'tap_in' GROUP BY 1, 2),
+b AS (SELECT stop_id, avg(demand) AS base FROM d WHERE p < TIMESTAMPTZ '2025-03-31 00:00:00+00' GROUP BY 1),
+s AS (SELECT stop_id FROM stops UNION SELECT stop_id FROM fare_taps WHERE stop_id IS NOT NULL),
+x AS (SELECT s.stop_id, coalesce(b.base, 100.0) AS base, g.step,
+             TIMESTAMPTZ '2025-03-31 00:00:00+00' + g.step * INTERVAL 1 HOUR AS time_point
+      FROM s LEFT JOIN b ON b.stop_id = s.stop_id CROSS JOIN range(1, 25) g(step))
+SELECT stop_id, CAST(step AS INTEGER) AS step, time_point,
+       base * CASE WHEN hour(time_point) BETWEEN 7 AND 9 THEN 1.8 WHEN hour(time_point) BETWEEN 17 AND 19 THEN 2.0
+                   WHEN hour(time_point) BETWEEN 10 AND 16 THEN 1.0 ELSE 0.3 END AS predicted
+FROM x
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH d AS (SELECT stop_id, date_trunc('hour', ts) AS p, count(*) AS demand FROM {_FARES_ONCE}
+           WHERE transaction_type = 'tap_in' GROUP BY 1, 2),
+b AS (SELECT stop_id, avg(demand) AS base FROM d WHERE p < TIMESTAMPTZ '2025-03-30 00:00:00+00' GROUP BY 1),
+x AS (SELECT s.stop_id, coalesce(b.base, 100.0) AS base,
+             TIMESTAMPTZ '2025-03-30 00:00:00+00' + g.step * INTERVAL 1 HOUR AS time_point
+      FROM stops s LEFT JOIN b ON b.stop_id = s.stop_id CROSS JOIN range(1, 25) g(step)),
+p AS (SELECT x.stop_id, base * CASE WHEN hour(time_point) BETWEEN 7 AND 9 THEN 1.8
+                                    WHEN hour(time_point) BETWEEN 17 AND 19 THEN 2.0
+                                    WHEN hour(time_point) BETWEEN 10 AND 16 THEN 1.0 ELSE 0.3 END AS predicted,
+             CAST(coalesce(g.tap_ins, 0) AS DOUBLE) AS actual
+      FROM x LEFT JOIN ({GRAPH_SNAPSHOTS_SQL}) g ON g.stop_id = x.stop_id AND g.hour = x.time_point)
+SELECT 'demand' AS target, count(*) AS pairs, avg(abs(actual - predicted)) AS mae,
+       avg((actual - predicted) ^ 2) AS mse, sqrt(avg((actual - predicted) ^ 2)) AS rmse,
+       CASE WHEN sum((actual - (SELECT avg(actual) FROM p)) ^ 2) > 1e-12
+            THEN 1 - sum((actual - predicted) ^ 2) / sum((actual - (SELECT avg(actual) FROM p)) ^ 2) END AS r2,
+       100 * avg(abs((actual - predicted) / (actual + 1e-8))) AS mape
+FROM p
+"""

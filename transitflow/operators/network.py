@@ -141,3 +141,73 @@ def graph_tables(base: DataFrame, temporal: DataFrame, stops: DataFrame) -> tupl
         stops.select(F.lit("base").alias("graph"), F.col("stop_id").alias("node_id"))
     ).distinct()
     return nodes, edges
+
+
+# DuckDB reference queries.
+ROUTE_CONNECTIONS_SQL = """
+WITH p AS (SELECT ping_id, vehicle_id, route_id, ts, stop_sequence, CAST(speed AS DOUBLE) AS speed, occupancy_level,
+                  lead(ts) OVER w AS nts, lead(stop_sequence) OVER w AS nseq
+           FROM gps_pings WHERE route_id IS NOT NULL
+           WINDOW w AS (PARTITION BY vehicle_id, route_id ORDER BY ts, ping_id))
+SELECT p.ping_id, p.vehicle_id, p.route_id,
+       r.stop_ids[p.stop_sequence] AS from_stop, r.stop_ids[p.nseq] AS to_stop,
+       (epoch_us(nts) - epoch_us(ts)) / 1e6 AS travel_time, p.speed, p.occupancy_level, p.ts
+FROM p JOIN routes r ON r.route_id = p.route_id
+WHERE p.stop_sequence IS NOT NULL AND p.nseq IS NOT NULL AND p.nts > p.ts
+  AND p.stop_sequence BETWEEN 1 AND len(r.stop_ids) AND p.nseq BETWEEN 1 AND len(r.stop_ids)
+"""
+
+BASE_NETWORK_SQL = f"""
+SELECT least(from_stop, to_stop) AS node_a, greatest(from_stop, to_stop) AS node_b,
+       list_sort(list(DISTINCT route_id)) AS routes, avg(travel_time) AS travel_time, count(*) AS connections
+FROM ({ROUTE_CONNECTIONS_SQL}) c WHERE from_stop <> to_stop GROUP BY 1, 2
+"""
+
+TEMPORAL_NETWORKS_SQL = """
+WITH g AS (SELECT *, CASE WHEN hour(ts) >= 7 AND hour(ts) < 10 THEN 'morning_rush'
+                          WHEN hour(ts) >= 10 AND hour(ts) < 16 THEN 'midday'
+                          WHEN hour(ts) >= 16 AND hour(ts) < 20 THEN 'evening_rush' ELSE 'night' END AS graph
+           FROM gps_pings WHERE route_id IS NOT NULL),
+p AS (SELECT *, lead(ts) OVER w AS nts, lead(stop_sequence) OVER w AS nseq FROM g
+      WINDOW w AS (PARTITION BY graph, vehicle_id, route_id ORDER BY ts, ping_id)),
+c AS (SELECT p.graph, p.vehicle_id, p.route_id, p.ts, p.ping_id,
+             r.stop_ids[p.stop_sequence] AS f, r.stop_ids[p.nseq] AS t,
+             (epoch_us(nts) - epoch_us(p.ts)) / 1e6 AS travel_time
+      FROM p JOIN routes r ON r.route_id = p.route_id
+      WHERE p.stop_sequence IS NOT NULL AND p.nseq IS NOT NULL AND p.nts > p.ts
+        AND p.stop_sequence BETWEEN 1 AND len(r.stop_ids) AND p.nseq BETWEEN 1 AND len(r.stop_ids)),
+k AS (SELECT * FROM c WHERE f <> t AND f IN (SELECT stop_id FROM stops) AND t IN (SELECT stop_id FROM stops))
+SELECT graph, least(f, t) AS node_a, greatest(f, t) AS node_b,
+       arg_max(route_id, (vehicle_id, route_id, ts, ping_id)) AS route_id,
+       arg_max(travel_time, (vehicle_id, route_id, ts, ping_id)) AS travel_time,
+       count(*) AS connections
+FROM k GROUP BY 1, 2, 3
+"""
+
+
+
+GRAPH_SUMMARY_SQL = f"""
+WITH e AS (SELECT 'base' AS graph, node_a, node_b FROM ({BASE_NETWORK_SQL}) b
+           UNION ALL SELECT graph, node_a, node_b FROM ({TEMPORAL_NETWORKS_SQL}) t),
+n AS (SELECT graph, node_a AS node_id FROM e UNION SELECT graph, node_b FROM e
+      UNION SELECT 'base', stop_id FROM stops),
+nc AS (SELECT graph, count(*) AS nodes FROM n GROUP BY 1),
+ec AS (SELECT graph, count(*) AS edges FROM e GROUP BY 1)
+SELECT nc.graph, nc.nodes, coalesce(ec.edges, 0) AS edges,
+       CASE WHEN nodes < 2 THEN 0.0 ELSE 2.0 * coalesce(edges, 0) / (nodes * (nodes - 1)) END AS density,
+       2.0 * coalesce(edges, 0) / nodes AS avg_degree
+FROM nc LEFT JOIN ec USING (graph)
+"""
+
+DEGREE_CENTRALITY_SQL = f"""
+WITH e AS (SELECT 'base' AS graph, node_a, node_b FROM ({BASE_NETWORK_SQL}) b
+           UNION ALL SELECT graph, node_a, node_b FROM ({TEMPORAL_NETWORKS_SQL}) t),
+n AS (SELECT graph, node_a AS node_id FROM e UNION SELECT graph, node_b FROM e
+      UNION SELECT 'base', stop_id FROM stops),
+d AS (SELECT graph, x AS node_id, count(*) AS degree FROM
+        (SELECT graph, node_a AS x FROM e UNION ALL SELECT graph, node_b FROM e) GROUP BY 1, 2),
+nc AS (SELECT graph, count(*) AS n FROM n GROUP BY 1)
+SELECT n.graph, n.node_id, coalesce(d.degree, 0) AS degree,
+       CASE WHEN nc.n <= 1 THEN 0.0 ELSE coalesce(d.degree, 0) / (nc.n - 1) END AS degree_centrality
+FROM n JOIN nc USING (graph) LEFT JOIN d ON d.graph = n.graph AND d.node_id = n.node_id
+"""

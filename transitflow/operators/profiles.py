@@ -390,3 +390,86 @@ def mobility_insights(pings: DataFrame, fares: DataFrame, stops: DataFrame) -> D
             (F.col("rush_occupancy") > 1.5 * F.col("avg_occupancy")).alias("rush_overcrowding"),
         )
     )
+
+
+_FARES_ONCE = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at) AS rn FROM fare_taps) WHERE rn = 1)"
+
+WEEKDAY_PROFILE_SQL = f"""
+WITH t AS (SELECT CAST(isodow(ts) - 1 AS INTEGER) AS weekday, count(*) AS transactions FROM {_FARES_ONCE} GROUP BY 1),
+p AS (SELECT CAST(isodow(ts) - 1 AS INTEGER) AS weekday, avg(CAST(speed AS DOUBLE)) AS avg_speed,
+             avg(CAST(occupancy_level AS DOUBLE)) AS avg_occupancy FROM gps_pings GROUP BY 1)
+SELECT coalesce(t.weekday, p.weekday) AS weekday, t.transactions, p.avg_speed, p.avg_occupancy
+FROM t FULL JOIN p ON t.weekday = p.weekday
+"""
+
+MONTHLY_PROFILE_SQL = f"""
+WITH t AS (SELECT CAST(month(ts) AS INTEGER) AS month, count(*) AS transactions FROM {_FARES_ONCE} GROUP BY 1),
+p AS (SELECT CAST(month(ts) AS INTEGER) AS month, avg(CAST(occupancy_level AS DOUBLE)) AS avg_occupancy FROM gps_pings GROUP BY 1)
+SELECT coalesce(t.month, p.month) AS month, t.transactions, p.avg_occupancy
+FROM t FULL JOIN p ON t.month = p.month
+"""
+
+WEATHER_RIDERSHIP_SQL = f"""
+WITH w AS (SELECT CAST(ts AS DATE) AS date, avg(CAST(temperature AS DOUBLE)) AS avg_temperature,
+                  sum(CAST(precipitation AS DOUBLE)) AS total_precipitation,
+                  avg(CAST(wind_speed AS DOUBLE)) AS avg_wind_speed FROM weather_obs GROUP BY 1),
+c AS (SELECT date, weather_condition AS condition FROM (
+        SELECT CAST(ts AS DATE) AS date, weather_condition, count(*) AS n,
+               row_number() OVER (PARTITION BY CAST(ts AS DATE) ORDER BY count(*) DESC, weather_condition) AS r
+        FROM weather_obs WHERE weather_condition IS NOT NULL GROUP BY 1, 2) WHERE r = 1),
+t AS (SELECT CAST(ts AS DATE) AS date, count(*) AS transactions FROM {_FARES_ONCE} GROUP BY 1)
+SELECT w.date, w.avg_temperature, w.total_precipitation, w.avg_wind_speed, c.condition, t.transactions
+FROM w LEFT JOIN c USING (date) JOIN t USING (date)
+"""
+
+PEAK_PERIODS_SQL = f"""
+SELECT
+  (SELECT CAST(h AS INTEGER) FROM (SELECT hour(ts) AS h, avg(occupancy_level) AS v FROM gps_pings
+     WHERE occupancy_level IS NOT NULL GROUP BY 1) ORDER BY v DESC, h LIMIT 1) AS peak_occupancy_hour,
+  (SELECT CAST(d AS INTEGER) FROM (SELECT isodow(ts) - 1 AS d, avg(occupancy_level) AS v FROM gps_pings
+     WHERE occupancy_level IS NOT NULL GROUP BY 1) ORDER BY v DESC, d LIMIT 1) AS peak_occupancy_weekday,
+  (SELECT CAST(h AS INTEGER) FROM (SELECT hour(ts) AS h, count(*) AS v FROM {_FARES_ONCE} GROUP BY 1)
+     ORDER BY v DESC, h LIMIT 1) AS peak_activity_hour
+"""
+
+MOBILITY_INSIGHTS_SQL = """
+WITH p AS (SELECT * FROM gps_pings WHERE ts >= TIMESTAMPTZ '2025-03-31 00:00:00+00' - INTERVAL 30 DAY),
+f AS (SELECT * FROM fare_taps WHERE ts >= TIMESTAMPTZ '2025-03-31 00:00:00+00' - INTERVAL 30 DAY),
+a AS (SELECT count(DISTINCT vehicle_id) AS vehicles, count(DISTINCT route_id) AS routes,
+             avg(CAST(occupancy_level AS DOUBLE)) AS avg_occupancy, avg(CAST(speed AS DOUBLE)) AS avg_speed,
+             avg(CAST(occupancy_level AS DOUBLE)) FILTER (WHERE hour(ts) IN (7, 8, 9, 17, 18, 19)) AS rush FROM p)
+SELECT a.vehicles, a.routes, (SELECT count(*) FROM stops) AS stops, (SELECT count(*) FROM f) AS transactions,
+  (SELECT CAST(h AS INTEGER) FROM (SELECT hour(ts) AS h, avg(occupancy_level) AS v FROM p
+     WHERE occupancy_level IS NOT NULL GROUP BY 1) ORDER BY v DESC, h LIMIT 1) AS peak_hour,
+  (SELECT CAST(d AS INTEGER) FROM (SELECT isodow(ts) - 1 AS d, count(*) AS v FROM f GROUP BY 1)
+     ORDER BY v DESC, d LIMIT 1) AS peak_weekday,
+  a.avg_occupancy, a.avg_speed, a.avg_occupancy > 70 AS high_occupancy, a.avg_speed < 20 AS low_speed,
+  a.rush > 1.5 * a.avg_occupancy AS rush_overcrowding
+FROM a
+"""
+
+TOP_ROUTES_SQL = f"""
+WITH r AS ({ROUTE_PERFORMANCE_SQL})
+SELECT 'speed_top5' AS ranking, CAST(rank AS INTEGER) AS rank, route_id, value FROM (
+  SELECT route_id, avg_speed AS value, row_number() OVER (ORDER BY avg_speed DESC NULLS LAST, route_id) AS rank FROM r)
+  WHERE rank <= 5
+UNION ALL
+SELECT 'occupancy_top5', CAST(rank AS INTEGER), route_id, value FROM (
+  SELECT route_id, avg_occupancy AS value, row_number() OVER (ORDER BY avg_occupancy DESC NULLS LAST, route_id) AS rank FROM r)
+  WHERE rank <= 5
+UNION ALL
+SELECT 'occupancy_top10', CAST(rank AS INTEGER), route_id, value FROM (
+  SELECT route_id, avg_occupancy AS value, row_number() OVER (ORDER BY avg_occupancy DESC NULLS LAST, route_id) AS rank FROM r)
+  WHERE rank <= 10
+"""
+
+SPEED_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT avg_speed AS v FROM ({ROUTE_PERFORMANCE_SQL}) WHERE avg_speed IS NOT NULL),
+b AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v),
+c AS (SELECT least(CAST(floor((v - lo) / ((hi - lo) / 20)) AS INTEGER) + 1, 20) AS bin, count(*) AS n
+      FROM v, b GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * (hi - lo) / 20 AS lower, lo + g.bin * (hi - lo) / 20 AS upper,
+       coalesce(c.n, 0) AS count
+FROM range(1, 21) g(bin) CROSS JOIN b LEFT JOIN c ON c.bin = g.bin
+"""
