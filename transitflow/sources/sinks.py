@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 EXPORT_FORMATS = ("csv", "json", "parquet")
 
+# Text exports keep microseconds and the zone offset of timestamps.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_table(df: DataFrame, path: str, mode: str = "append", date_col: str | None = None) -> None:
     """Write a result table; with ``date_col`` it is partitioned by that
@@ -28,16 +31,21 @@ def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise ValueError(f"format must be one of {EXPORT_FORMATS}")
     w = df.write.mode("errorifexists")
     if fmt == "csv":
-        w.option("header", "true").csv(path)
+        w.option("header", "true").option("timestampFormat", TEXT_TIMESTAMP_FORMAT).csv(path)
     elif fmt == "json":
-        w.json(path)
+        w.option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
     else:
         w.parquet(path)
 
 
 def read_export(spark, path: str, fmt: str, schema) -> DataFrame:
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", "true").csv(path)
+        return (
+            spark.read.schema(schema)
+            .option("header", "true")
+            .option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
+            .csv(path)
+        )
     if fmt == "json":
-        return spark.read.schema(schema).json(path)
+        return spark.read.schema(schema).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
     return spark.read.schema(schema).parquet(path)
