@@ -405,11 +405,19 @@ def eigenvector_centrality(
     )
 
 
-def weighted_shortest_paths(edges: DataFrame, weight: str, max_rounds: int = 10_000, eps: float = 1e-9) -> DataFrame:
-    """Least total weight between all connected node pairs (Bellman-Ford
-    relaxation joins from every source at once), with the fewest hops among
-    paths within ``eps`` of the least weight.  ``edges`` are undirected
-    (node_a, node_b, weight)."""
+def weighted_shortest_paths(
+    edges: DataFrame, weight: str, max_rounds: int = 10_000, eps: float = 1e-9, cut_every: int = 4
+) -> DataFrame:
+    """Least total weight between all connected node pairs, with the fewest
+    hops among paths within ``eps`` of the least weight.  ``edges`` are
+    undirected (node_a, node_b, weight), weights positive.
+
+    Bellman-Ford from every source at once: each round extends only the
+    pairs improved in the previous round by one edge, reduces those
+    candidates per pair, and merges the improvements into the current best
+    (an anti-join plus a union of the improved pairs).  The round ends when
+    nothing improves.
+    """
     e = edges.where(F.col("node_a") != F.col("node_b"))
     arcs = _cut(
         e.select(F.col("node_a").alias("u"), F.col("node_b").alias("w"), F.col(weight).alias("wt"))
@@ -417,36 +425,41 @@ def weighted_shortest_paths(edges: DataFrame, weight: str, max_rounds: int = 10_
         .groupBy("u", "w")
         .agg(F.min("wt").alias("wt"))
     )
-    best = _cut(
-        arcs.select(F.col("u").alias("s"), F.col("w").alias("t"), F.col("wt").alias("dist"), F.lit(1).alias("hops"))
-        .groupBy("s", "t")
-        .agg(F.min("dist").alias("dist"), F.min("hops").alias("hops"))
-    )
+
+    def reduce(c: DataFrame) -> DataFrame:
+        m = c.groupBy("s", "t").agg(F.min("dist").alias("mind"))
+        return (
+            c.join(m, ["s", "t"])
+            .where(F.col("dist") <= F.col("mind") + eps)
+            .groupBy("s", "t")
+            .agg(F.min("mind").alias("dist"), F.min("hops").alias("hops"))
+        )
+
+    best = _cut(reduce(arcs.select(F.col("u").alias("s"), F.col("w").alias("t"), F.col("wt").alias("dist"), F.lit(1).alias("hops"))))
     changed = best
-    for _ in range(max_rounds):
+    for rnd in range(max_rounds):
         cand = (
             changed.join(arcs.withColumnRenamed("u", "t"), "t")
             .select("s", F.col("w").alias("t"), (F.col("dist") + F.col("wt")).alias("dist"), (F.col("hops") + 1).alias("hops"))
             .where(F.col("s") != F.col("t"))
         )
-        allc = best.unionByName(cand)
-        mins = allc.groupBy("s", "t").agg(F.min("dist").alias("mind"))
-        merged = (
-            allc.join(mins, ["s", "t"])
-            .where(F.col("dist") <= F.col("mind") + eps)
-            .groupBy("s", "t")
-            .agg(F.min("mind").alias("dist"), F.min("hops").alias("hops"))
-        )
-        merged = _cut(merged)
+        c = reduce(cand)
         old = best.select("s", "t", F.col("dist").alias("od"), F.col("hops").alias("oh"))
-        changed = _cut(
-            merged.join(old, ["s", "t"], "left")
-            .where(F.col("od").isNull() | (F.col("dist") < F.col("od") - eps) | (F.col("hops") != F.col("oh")))
-            .select("s", "t", "dist", "hops")
+        cmp = c.join(old, ["s", "t"], "left")
+        better = F.col("od").isNull() | (F.col("dist") < F.col("od") - eps)
+        tie_fewer = (F.abs(F.col("dist") - F.col("od")) <= eps) & (F.col("hops") < F.col("oh"))
+        improved = cmp.where(better | tie_fewer).select(
+            "s",
+            "t",
+            F.when(better, F.col("dist")).otherwise(F.least("dist", "od")).alias("dist"),
+            "hops",
         )
-        best = merged
+        changed = _cut(improved)
         if changed.limit(1).count() == 0:
             break
+        best = best.join(changed.select("s", "t"), ["s", "t"], "left_anti").unionByName(changed)
+        if (rnd + 1) % cut_every == 0:
+            best = _cut(best)
     return best
 
 
