@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitflow.functions.calendar import cyclical_columns
-from transitflow.operators.sequence import with_neighbour
+from transitflow.operators.sequence import previous_sums, with_neighbour
 
 
 def _z(value: Column, mean: Column, std: Column) -> Column:
@@ -90,6 +90,14 @@ SELECT route_id, stop_sequence, 'inbound' AS direction,
 """
 
 
+def _stats_from_sums(prefix: str = "prev_") -> tuple[Column, Column]:
+    """Mean and sample std (null below two values) from count, sum and sum of squares."""
+    n, sm, sq = F.col(f"{prefix}count"), F.col(f"{prefix}sum"), F.col(f"{prefix}sumsq")
+    mean = F.when(n > 0, sm / n)
+    var = F.greatest((sq - sm * sm / n) / (n - 1), F.lit(0.0))
+    return mean, F.when(n >= 2, F.sqrt(var))
+
+
 def rolling_zscore(
     df: DataFrame,
     metric: str = "occupancy_level",
@@ -99,17 +107,16 @@ def rolling_zscore(
     window_size: int = 24,
     threshold: float = 3.0,
 ) -> DataFrame:
-    """z-score of each row against the previous ``window_size`` rows of its key."""
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(-window_size, -1)
-    m = F.col(metric).cast("double")
-    out = df.select(
-        id_col,
-        key,
-        order[0],
-        m.alias("metric"),
-        F.avg(m).over(w).alias("rolling_mean"),
-        F.stddev_samp(m).over(w).alias("rolling_std"),
-    )
+    """z-score of each row against the previous ``window_size`` rows of its key.
+
+    The frame sums come from ``previous_sums``, which windows per (key, hour)
+    and adds the carried tail of earlier hours, so a busy vehicle's series is
+    spread over many tasks.
+    """
+    base = df.select(id_col, key, *[c for c in order if c not in (id_col, key)], F.col(metric).cast("double").alias("metric"))
+    prev = previous_sums(base, [key], list(order), "metric", window_size)
+    mean, std = _stats_from_sums()
+    out = prev.select(id_col, key, order[0], "metric", mean.alias("rolling_mean"), std.alias("rolling_std"))
     out = out.withColumn("z_score", _z(F.col("metric"), F.col("rolling_mean"), F.col("rolling_std")))
     az = F.abs("z_score")
     return out.withColumns(
@@ -136,19 +143,20 @@ def zscore_alerts(scored: DataFrame, model_name: str = "rolling_zscore") -> Data
 def occupancy_anomalies(pings: DataFrame, window_size: int = 10, threshold: float = 3.0) -> DataFrame:
     """Rows more than ``threshold`` sample stds from the previous ``window_size``
     readings; rows with a short or incomplete history are not scored."""
-    w = Window.partitionBy("vehicle_id").orderBy("ts", "ping_id").rowsBetween(-window_size, -1)
-    occ = F.col("occupancy_level").cast("double")
-    s = pings.select(
+    base = pings.select("ping_id", "vehicle_id", "ts", "occupancy_level", F.col("occupancy_level").cast("double").alias("occ"))
+    prev = previous_sums(base, ["vehicle_id"], ["ts", "ping_id"], "occ", window_size)
+    mean, std = _stats_from_sums()
+    s = prev.select(
         "ping_id",
         "vehicle_id",
         "occupancy_level",
-        F.count(F.lit(1)).over(w).alias("n"),
-        F.count("occupancy_level").over(w).alias("nn"),
-        F.avg(occ).over(w).alias("rolling_mean"),
-        F.stddev_samp(occ).over(w).alias("rolling_std"),
+        F.col("prev_rows").alias("rows"),
+        F.col("prev_count").alias("nn"),
+        mean.alias("rolling_mean"),
+        std.alias("rolling_std"),
     )
     s = s.where(
-        (F.col("n") == window_size)
+        (F.col("rows") == window_size)
         & (F.col("nn") == window_size)
         & (F.col("rolling_std") != 0)
         & F.col("occupancy_level").isNotNull()
@@ -190,8 +198,14 @@ def anomaly_features(
     key: str = "vehicle_id",
     order=("ts", "ping_id"),
 ) -> DataFrame:
-    """Rolling mean/std/z, lags and cyclical time per row, gaps filled
-    backward then forward within the key."""
+    """Rolling mean/std/z over the current row and up to w-1 before it, lags,
+    and cyclical time per row; derived gaps are filled backward, then forward,
+    within the key.
+
+    All frames are bounded or running frames over one (key, ts, id) sort, so
+    Spark evaluates them incrementally in one pass; the backward fill is a
+    running frame in reversed order.
+    """
     keep = ["ping_id", key] + [c for c in order if c not in ("ping_id", key)]
     base = pings.select(*keep, *[F.col(f).cast("double").alias(f) for f in features])
     ordered = Window.partitionBy(key).orderBy(*order)
@@ -211,15 +225,11 @@ def anomaly_features(
             derived[f"{f}_lag_{k}"] = F.lag(f, k).over(ordered)
             names.append(f"{f}_lag_{k}")
     with_derived = base.withColumns(derived)
-    ahead = ordered.rowsBetween(0, Window.unboundedFollowing)
-    behind = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    filled = with_derived.withColumns(
-        {
-            n: F.coalesce(
-                F.first(n, ignorenulls=True).over(ahead), F.last(n, ignorenulls=True).over(behind)
-            )
-            for n in names
-        }
+    reverse = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    forward = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    filled = with_derived.withColumns({f"_nx_{n}": F.last(n, ignorenulls=True).over(reverse) for n in names})
+    filled = filled.withColumns(
+        {n: F.coalesce(F.col(f"_nx_{n}"), F.last(n, ignorenulls=True).over(forward)) for n in names}
     )
     cyc = cyclical_columns(order[0], with_month=False)
     return filled.select("ping_id", key, *names, *[c.alias(n) for n, c in cyc.items()])
@@ -311,3 +321,42 @@ def stop_connectivity(segments: DataFrame) -> DataFrame:
     return out.withColumn("direction", F.lit("outbound")).select(*cols).unionByName(
         inb.withColumn("direction", F.lit("inbound")).select(*cols)
     )
+
+
+def _anomaly_features_sql() -> str:
+    feats = ("speed", "occupancy_level")
+    sel, wins = [], []
+    for w in (6, 12, 24):
+        wins.append(f"w{w} AS (w ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)")
+    names = []
+    for f in feats:
+        for w in (6, 12, 24):
+            std = f"CASE WHEN count({f}) OVER w{w} = 1 THEN 0.0 ELSE stddev_samp({f}) OVER w{w} END"
+            sel.append(f"avg({f}) OVER w{w} AS {f}_mean_{w}")
+            sel.append(f"{std} AS {f}_std_{w}")
+            sel.append(f"({f} - avg({f}) OVER w{w}) / ({std} + 1e-8) AS {f}_z_{w}")
+            names += [f"{f}_mean_{w}", f"{f}_std_{w}", f"{f}_z_{w}"]
+        for k in (1, 2, 6, 12):
+            sel.append(f"lag({f}, {k}) OVER w AS {f}_lag_{k}")
+            names.append(f"{f}_lag_{k}")
+    fill = ",\n       ".join(
+        f"coalesce(first_value({n} IGNORE NULLS) OVER fa, last_value({n} IGNORE NULLS) OVER fb) AS {n}" for n in names
+    )
+    return f"""
+WITH b AS (SELECT ping_id, vehicle_id, ts, CAST(speed AS DOUBLE) AS speed,
+                  CAST(occupancy_level AS DOUBLE) AS occupancy_level FROM gps_pings),
+d AS (SELECT ping_id, vehicle_id, ts, {", ".join(sel)}
+      FROM b WINDOW w AS (PARTITION BY vehicle_id ORDER BY ts, ping_id), {", ".join(wins)})
+SELECT ping_id, vehicle_id,
+       {fill},
+       sin(2 * pi() * hour(ts) / 24) AS hour_sin, cos(2 * pi() * hour(ts) / 24) AS hour_cos,
+       sin(2 * pi() * (isodow(ts) - 1) / 7) AS dow_sin, cos(2 * pi() * (isodow(ts) - 1) / 7) AS dow_cos,
+       CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN hour(ts) IN (7, 8, 9, 17, 18, 19) THEN 1 ELSE 0 END AS is_rush_hour
+FROM d WINDOW fa AS (PARTITION BY vehicle_id ORDER BY ts, ping_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+              fb AS (PARTITION BY vehicle_id ORDER BY ts, ping_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+# DuckDB reference query for ``anomaly_features`` over ``gps_pings``.
+ANOMALY_FEATURES_SQL = _anomaly_features_sql()
