@@ -215,7 +215,8 @@ def shortest_path_levels(nodes: DataFrame, edges: DataFrame, sources: DataFrame
         if step.limit(1).count() == 0:
             break
         levels.append(step)
-        visited = _cut(visited.unionByName(step.select("graph", "s", "v")))
+        # A union of checkpointed levels: wide but shallow, so no new checkpoint.
+        visited = visited.unionByName(step.select("graph", "s", "v"))
         frontier = step
     return levels
 

@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.operators.graph import adjacency
+from transitflow.session import checkpoint_dir
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def propagate(nodes: DataFrame, edges: DataFrame, features: list[str], hops: int = 3) -> DataFrame:
@@ -25,12 +31,12 @@ def propagate(nodes: DataFrame, edges: DataFrame, features: list[str], hops: int
     nd = nodes.join(deg, "node_id", "left").select("node_id", (F.coalesce("d", F.lit(0)) + 1).alias("d"))
     loops = nd.select(F.col("node_id").alias("src"), F.col("node_id").alias("dst"))
     arcs = adj.unionByName(loops)
-    w = (
+    w = _cut(
         arcs.join(nd.select(F.col("node_id").alias("src"), F.col("d").alias("ds")), "src")
         .join(nd.select(F.col("node_id").alias("dst"), F.col("d").alias("dd")), "dst")
         .select("src", "dst", (1.0 / F.sqrt(F.col("ds") * F.col("dd"))).alias("w"))
     )
-    cur = nodes.select("node_id", F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features]).alias("x"))
+    cur = _cut(nodes.select("node_id", F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features]).alias("x")))
     out = cur.select("node_id", F.col("x").alias("x0"))
     k = len(features)
     for h in range(1, hops + 1):
@@ -40,14 +46,15 @@ def propagate(nodes: DataFrame, edges: DataFrame, features: list[str], hops: int
             .agg(*[F.sum(F.col("w") * F.col("x")[i]).alias(f"v{i}") for i in range(k)])
             .select("node_id", F.array(*[F.col(f"v{i}") for i in range(k)]).alias("x"))
         )
-        cur = nxt
+        cur = _cut(nxt)
         out = out.join(cur.withColumnRenamed("x", f"x{h}"), "node_id", "left")
-    return out.select("node_id", F.flatten(F.array(*[F.col(f"x{h}") for h in range(hops + 1)])).alias("graph_features"))
+    return _cut(out.select("node_id", F.flatten(F.array(*[F.col(f"x{h}") for h in range(hops + 1)])).alias("graph_features")))
 
 
 def fit_and_predict(rows: DataFrame, feature_col: str, label: str, train_col: str = "is_train", reg: float = 1e-2) -> DataFrame:
     """Standardised ridge regression fitted on training rows, applied to all."""
-    data = rows.withColumn("_f", array_to_vector(F.col(feature_col))).withColumn("label", F.col(label).cast("double"))
+    # Fitting passes over the rows several times; keep them materialised.
+    data = rows.withColumn("_f", array_to_vector(F.col(feature_col))).withColumn("label", F.col(label).cast("double")).cache()
     pipe = Pipeline(
         stages=[
             StandardScaler(inputCol="_f", outputCol="_fs", withMean=True, withStd=True),
