@@ -211,3 +211,56 @@ SELECT n.graph, n.node_id, coalesce(d.degree, 0) AS degree,
        CASE WHEN nc.n <= 1 THEN 0.0 ELSE coalesce(d.degree, 0) / (nc.n - 1) END AS degree_centrality
 FROM n JOIN nc USING (graph) LEFT JOIN d ON d.graph = n.graph AND d.node_id = n.node_id
 """
+
+
+def stop_arrivals(pings: DataFrame, routes: DataFrame) -> DataFrame:
+    """A vehicle arrives at a route stop on the first ping of each run of
+    pings with that stop sequence (per vehicle and route, in time order)."""
+    p = pings.where(F.col("route_id").isNotNull()).select("ping_id", "vehicle_id", "route_id", "ts", "stop_sequence")
+    prev = with_neighbour(p, ["vehicle_id", "route_id"], ["ts", "ping_id"], ["stop_sequence"], "prev")
+    arrivals = prev.where(
+        F.col("stop_sequence").isNotNull()
+        & (F.col("prev_stop_sequence").isNull() | (F.col("prev_stop_sequence") != F.col("stop_sequence")))
+    )
+    r = broadcast_if_small(routes.select("route_id", "stop_ids"), ROUTE_BROADCAST_ROWS)
+    return arrivals.join(r, "route_id").select(
+        "ping_id", "vehicle_id", "route_id", _stop_at(F.col("stop_ids"), F.col("stop_sequence")).alias("stop_id"), "ts"
+    ).where(F.col("stop_id").isNotNull())
+
+
+def headway_regularity(arrivals: DataFrame, max_headway_s: int = 7200) -> DataFrame:
+    """Per route stop: arrivals, and the mean, spread and coefficient of
+    variation of the gaps between successive arrivals (gaps above
+    ``max_headway_s`` are service breaks and are left out)."""
+    gaps = with_neighbour(arrivals, ["route_id", "stop_id"], ["ts", "ping_id"], ["ts"], "prev")
+    g = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
+    gaps = gaps.withColumn("headway", F.when(F.col("prev_ts").isNotNull() & (g <= max_headway_s), g))
+    out = gaps.groupBy("route_id", "stop_id").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count("headway").alias("headways"),
+        F.avg("headway").alias("avg_headway_s"),
+        F.stddev_samp("headway").alias("std_headway_s"),
+    )
+    return out.withColumn(
+        "headway_cv", F.when(F.col("avg_headway_s") > 0, F.col("std_headway_s") / F.col("avg_headway_s"))
+    )
+
+
+# DuckDB reference query for ``headway_regularity`` over ``gps_pings`` and ``routes``.
+HEADWAY_REGULARITY_SQL = """
+WITH p AS (SELECT ping_id, vehicle_id, route_id, ts, stop_sequence,
+                  lag(stop_sequence) OVER (PARTITION BY vehicle_id, route_id ORDER BY ts, ping_id) AS prev_seq
+           FROM gps_pings WHERE route_id IS NOT NULL),
+a AS (SELECT p.ping_id, p.route_id, r.stop_ids[p.stop_sequence] AS stop_id, p.ts
+      FROM p JOIN routes r ON r.route_id = p.route_id
+      WHERE p.stop_sequence IS NOT NULL AND (p.prev_seq IS NULL OR p.prev_seq <> p.stop_sequence)
+        AND p.stop_sequence BETWEEN 1 AND len(r.stop_ids)),
+g AS (SELECT route_id, stop_id,
+             (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY route_id, stop_id ORDER BY ts, ping_id))) / 1e6 AS gap
+      FROM a),
+h AS (SELECT route_id, stop_id, CASE WHEN gap <= 7200 THEN gap END AS headway FROM g)
+SELECT route_id, stop_id, count(*) AS arrivals, count(headway) AS headways, avg(headway) AS avg_headway_s,
+       stddev_samp(headway) AS std_headway_s,
+       CASE WHEN avg(headway) > 0 THEN stddev_samp(headway) / avg(headway) END AS headway_cv
+FROM h GROUP BY 1, 2
+"""
