@@ -64,7 +64,7 @@ def reconstruction_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = detector_features(spark, tables_dir)
     key = feats.select(F.col("ping_id").alias("row_id"), F.col("vehicle_id").alias("entity"), "ts")
-    return _out(an.sequence_anomalies(_rows(feats.select("ping_id", "speed", "occupancy_level").join(feats.select("ping_id", *DETECTOR_FEATURES[2:]), "ping_id")), key, len(DETECTOR_FEATURES)))
+    return _out(an.sequence_anomalies(_rows(feats), key, len(DETECTOR_FEATURES)))
 
 
 def _detections(spark: SparkSession, tables_dir: str, feats: DataFrame) -> DataFrame:
