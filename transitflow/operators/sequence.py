@@ -305,3 +305,64 @@ def previous_sums(
 
 def _last_dyn(arr: Column, m: Column) -> Column:
     return F.when(F.size(arr) > m, F.slice(arr, -m, m)).otherwise(arr)
+
+
+def _field_as_v(name: str):
+    return lambda s: F.struct(s[name].alias("v"))
+
+
+def bucket_tails(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], depth: int) -> DataFrame:
+    """Per (key, bucket ``_bkt``): for each value column, the last ``depth``
+    values of the key before the bucket (``_carry_<v>``, oldest first) and
+    the bucket's first value (``_c0_<v>``), from the per-bucket table only."""
+    keys, order, values = list(keys), list(order), list(values)
+    tails = df.groupBy(*keys, "_bkt").agg(
+        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values]))).alias("_all")
+    )
+    tails = tails.select(
+        *keys,
+        "_bkt",
+        *[_last(F.transform("_all", _field_as_v(v)), depth).alias(f"_t_{v}") for v in values],
+    )
+    wb = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(-depth, -1)
+    return tails.select(
+        *keys,
+        "_bkt",
+        *[_last(F.flatten(F.collect_list(f"_t_{v}").over(wb)), depth).alias(f"_carry_{v}") for v in values],
+    )
+
+
+def fill_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill nulls of ``columns`` from the next non-null value later in the
+    key's order, then from the previous one.  Running frames per
+    (key, ``_bkt``) find values inside the bucket; a scan over the per-bucket
+    table of first and last non-null values supplies the rest."""
+    keys, order, columns = list(keys), list(order), list(columns)
+    fwd = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rev = (
+        Window.partitionBy(*keys, "_bkt")
+        .orderBy(*[F.col(c).desc() for c in order])
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    b = df.withColumns({f"_nx_{c}": F.last(c, ignorenulls=True).over(rev) for c in columns})
+    b = b.withColumns({f"_pv_{c}": F.last(c, ignorenulls=True).over(fwd) for c in columns})
+    ends = df.groupBy(*keys, "_bkt").agg(
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_bf_{c}") for c in columns],
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_bl_{c}") for c in columns],
+    )
+    later = Window.partitionBy(*keys).orderBy(F.col("_bkt").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(
+        *keys,
+        "_bkt",
+        *[F.last(f"_bf_{c}", ignorenulls=True).over(later).alias(f"_ln_{c}") for c in columns],
+        *[F.last(f"_bl_{c}", ignorenulls=True).over(earlier).alias(f"_ep_{c}") for c in columns],
+    )
+    j = b.alias("x").join(
+        ends.alias("e"), _null_safe_on(b.alias("x"), ends.alias("e"), keys) & (F.col("x._bkt") == F.col("e._bkt")), "left"
+    )
+    filled = {
+        c: F.coalesce(F.col(f"x._nx_{c}"), F.col(f"e._ln_{c}"), F.col(f"x._pv_{c}"), F.col(f"e._ep_{c}")) for c in columns
+    }
+    others = [c for c in df.columns if c not in columns]
+    return j.select(*[F.col(f"x.{c}") for c in others], *[v.alias(k) for k, v in filled.items()]).select(*df.columns)

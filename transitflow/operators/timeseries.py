@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitflow.functions.calendar import cyclical_columns
-from transitflow.operators.sequence import previous_sums, with_neighbour
+from transitflow.operators.sequence import bucket_tails, fill_gaps, previous_sums, with_neighbour
 
 
 def _z(value: Column, mean: Column, std: Column) -> Column:
@@ -202,39 +202,85 @@ def anomaly_features(
     and cyclical time per row; derived gaps are filled backward, then forward,
     within the key.
 
-    All frames are bounded or running frames over one (key, ts, id) sort, so
-    Spark evaluates them incrementally in one pass; the backward fill is a
-    running frame in reversed order.
+    Work is split by (vehicle, hour): frame sums run inside each bucket on
+    values shifted by the bucket's first value (for stable variances), the
+    first rows of a bucket add suffix sums of the carried tail of earlier
+    hours, lags reach into that tail, and gap filling scans bucket ends.  No
+    task holds a whole vehicle series.
     """
+    order = list(order)
     keep = ["ping_id", key] + [c for c in order if c not in ("ping_id", key)]
-    base = pings.select(*keep, *[F.col(f).cast("double").alias(f) for f in features])
-    ordered = Window.partitionBy(key).orderBy(*order)
-    derived: dict[str, Column] = {}
+    depth = max(max(windows) - 1, max(lags))
+    base = pings.select(*keep, *[F.col(f).cast("double").alias(f) for f in features]).withColumn(
+        "_bkt", F.date_trunc("hour", F.col(order[0]))
+    )
+    carry = bucket_tails(base, [key], order, list(features), depth)
+    ordered = Window.partitionBy(key, "_bkt").orderBy(*order)
+    x = base.withColumn("_rank", F.row_number().over(ordered))
+    firsts = x.groupBy(key, "_bkt").agg(
+        *[F.min_by(f, F.when(F.col(f).isNotNull(), F.struct(*order))).alias(f"_c0_{f}") for f in features]
+    )
+    ms = F.sequence(F.lit(1), F.lit(depth))
+
+    def suffix(arr: Column, fn) -> Column:
+        return F.transform(
+            ms, lambda m: F.aggregate(_last_n(arr, m), F.lit(0.0), lambda acc, s: acc + fn(s["v"]))
+        )
+
+    cols = []
+    for f in features:
+        c0 = F.coalesce(F.col(f"_c0_{f}"), F.lit(0.0))
+        arr = F.col(f"_carry_{f}")
+        cols += [
+            suffix(arr, lambda v: F.when(v.isNotNull(), 1.0).otherwise(0.0)).alias(f"_sc_{f}"),
+            suffix(arr, lambda v, c0=c0: F.coalesce(v - c0, F.lit(0.0))).alias(f"_ss_{f}"),
+            suffix(arr, lambda v, c0=c0: F.coalesce((v - c0) * (v - c0), F.lit(0.0))).alias(f"_sq_{f}"),
+            F.transform(arr, lambda s: s["v"]).alias(f"_cv_{f}"),
+        ]
+    per_bucket = carry.join(firsts, [key, "_bkt"]).select(key, "_bkt", *[f"_c0_{f}" for f in features], *cols)
+    x = x.join(per_bucket, [key, "_bkt"], "left")
     names: list[str] = []
     for f in features:
+        c0 = F.coalesce(F.col(f"_c0_{f}"), F.lit(0.0))
+        xs = F.col(f) - c0
         for wsz in windows:
             fr = ordered.rowsBetween(1 - wsz, 0)
-            mean = F.avg(f).over(fr)
-            cnt = F.count(f).over(fr)
-            std = F.when(cnt == 1, F.lit(0.0)).otherwise(F.stddev_samp(f).over(fr))
-            derived[f"{f}_mean_{wsz}"] = mean
-            derived[f"{f}_std_{wsz}"] = std
-            derived[f"{f}_z_{wsz}"] = (F.col(f) - mean) / (std + 1e-8)
+            need = (F.lit(wsz) - F.col("_rank")).cast("int")
+
+            def extra(arr: str, need=need) -> Column:
+                return F.when(need > 0, F.coalesce(F.try_element_at(F.col(arr), need), F.lit(0.0))).otherwise(0.0)
+
+            n = F.count(f).over(fr) + extra(f"_sc_{f}")
+            sm = F.coalesce(F.sum(xs).over(fr), F.lit(0.0)) + extra(f"_ss_{f}")
+            sq = F.coalesce(F.sum(xs * xs).over(fr), F.lit(0.0)) + extra(f"_sq_{f}")
+            x = x.withColumns({f"_n_{f}_{wsz}": n, f"_s_{f}_{wsz}": sm, f"_q_{f}_{wsz}": sq})
+            nn, ss, qq = F.col(f"_n_{f}_{wsz}"), F.col(f"_s_{f}_{wsz}"), F.col(f"_q_{f}_{wsz}")
+            mean = F.when(nn > 0, c0 + ss / nn)
+            var = F.greatest((qq - ss * ss / nn) / (nn - 1), F.lit(0.0))
+            x = x.withColumns(
+                {
+                    f"{f}_mean_{wsz}": mean,
+                    f"{f}_std_{wsz}": F.when(nn == 1, F.lit(0.0)).when(nn >= 2, F.sqrt(var)),
+                }
+            ).withColumn(f"{f}_z_{wsz}", (F.col(f) - F.col(f"{f}_mean_{wsz}")) / (F.col(f"{f}_std_{wsz}") + 1e-8))
             names += [f"{f}_mean_{wsz}", f"{f}_std_{wsz}", f"{f}_z_{wsz}"]
         for k in lags:
-            derived[f"{f}_lag_{k}"] = F.lag(f, k).over(ordered)
+            back = (F.lit(k) - F.col("_rank") + 1).cast("int")
+            from_carry = F.when(F.size(f"_cv_{f}") >= back, F.try_element_at(F.col(f"_cv_{f}"), -back))
+            x = x.withColumn(
+                f"{f}_lag_{k}", F.when(F.col("_rank") > k, F.lag(f, k).over(ordered)).otherwise(from_carry)
+            )
             names.append(f"{f}_lag_{k}")
-    with_derived = base.withColumns(derived)
-    reverse = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
-    forward = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    filled = with_derived.withColumns({f"_nx_{n}": F.last(n, ignorenulls=True).over(reverse) for n in names})
-    filled = filled.withColumns(
-        {n: F.coalesce(F.col(f"_nx_{n}"), F.last(n, ignorenulls=True).over(forward)) for n in names}
-    )
+    derived = x.select(key, "_bkt", *[c for c in keep if c != key], *names)
+    filled = fill_gaps(derived, [key], order, names)
     cyc = cyclical_columns(order[0], with_month=False)
     return filled.select("ping_id", key, *names, *[c.alias(n) for n, c in cyc.items()])
 
 
+def _last_n(arr: Column, m: Column) -> Column:
+    return F.when(F.size(arr) > m, F.slice(arr, -m, m)).otherwise(arr)
+
+
 def fit_scalers(rows: DataFrame, features=("speed", "occupancy_level")) -> DataFrame:
     """One row per feature: min, max, mean and population std of the non-null
     training values (a single global aggregate)."""
