@@ -197,12 +197,14 @@ def anomaly_features(
     lags=(1, 2, 6, 12),
     key: str = "vehicle_id",
     order=("ts", "ping_id"),
+    bucket_unit: str = "hour",
 ) -> DataFrame:
     """Rolling mean/std/z over the current row and up to w-1 before it, lags,
     and cyclical time per row; derived gaps are filled backward, then forward,
     within the key.
 
-    Work is split by (vehicle, hour): frame sums run inside each bucket on
+    Work is split by (vehicle, ``bucket_unit``), an hour by default, so a
+    vehicle's series never sits in one task ('day' suits sparse feeds): frame sums run inside each bucket on
     values shifted by the bucket's first value (for stable variances), the
     first rows of a bucket add suffix sums of the carried tail of earlier
     hours, lags reach into that tail, and gap filling scans bucket ends.  No
@@ -212,7 +214,7 @@ def anomaly_features(
     keep = ["ping_id", key] + [c for c in order if c not in ("ping_id", key)]
     depth = max(max(windows) - 1, max(lags))
     base = pings.select(*keep, *[F.col(f).cast("double").alias(f) for f in features]).withColumn(
-        "_bkt", F.date_trunc("hour", F.col(order[0]))
+        "_bkt", F.date_trunc(bucket_unit, F.col(order[0]))
     )
     carry = bucket_tails(base, [key], order, list(features), depth)
     ordered = Window.partitionBy(key, "_bkt").orderBy(*order)
@@ -227,6 +229,7 @@ def anomaly_features(
             ms, lambda m: F.aggregate(_last_n(arr, m), F.lit(0.0), lambda acc, s: acc + fn(s["v"]))
         )
 
+    carry = carry.join(firsts, [key, "_bkt"], "left")
     cols = []
     for f in features:
         c0 = F.coalesce(F.col(f"_c0_{f}"), F.lit(0.0))
@@ -237,23 +240,42 @@ def anomaly_features(
             suffix(arr, lambda v, c0=c0: F.coalesce((v - c0) * (v - c0), F.lit(0.0))).alias(f"_sq_{f}"),
             F.transform(arr, lambda s: s["v"]).alias(f"_cv_{f}"),
         ]
-    per_bucket = carry.join(firsts, [key, "_bkt"]).select(key, "_bkt", *[f"_c0_{f}" for f in features], *cols)
-    x = x.join(per_bucket, [key, "_bkt"], "left")
+    # In-bucket window sums and lags first, on narrow rows; the carried
+    # arrays join afterwards so no sort has to move them.
+    x = x.join(firsts, [key, "_bkt"], "left")
+    partial: list[str] = []
+    for f in features:
+        xs = F.col(f) - F.coalesce(F.col(f"_c0_{f}"), F.lit(0.0))
+        for wsz in windows:
+            fr = ordered.rowsBetween(1 - wsz, 0)
+            x = x.withColumns(
+                {
+                    f"_in_n_{f}_{wsz}": F.count(f).over(fr),
+                    f"_in_s_{f}_{wsz}": F.coalesce(F.sum(xs).over(fr), F.lit(0.0)),
+                    f"_in_q_{f}_{wsz}": F.coalesce(F.sum(xs * xs).over(fr), F.lit(0.0)),
+                }
+            )
+            partial += [f"_in_n_{f}_{wsz}", f"_in_s_{f}_{wsz}", f"_in_q_{f}_{wsz}"]
+        for k in lags:
+            x = x.withColumn(f"_in_lag_{f}_{k}", F.lag(f, k).over(ordered))
+            partial.append(f"_in_lag_{f}_{k}")
+    x = x.join(carry.select(key, "_bkt", *cols), [key, "_bkt"], "left")
     names: list[str] = []
     for f in features:
         c0 = F.coalesce(F.col(f"_c0_{f}"), F.lit(0.0))
-        xs = F.col(f) - c0
         for wsz in windows:
-            fr = ordered.rowsBetween(1 - wsz, 0)
             need = (F.lit(wsz) - F.col("_rank")).cast("int")
 
             def extra(arr: str, need=need) -> Column:
                 return F.when(need > 0, F.coalesce(F.try_element_at(F.col(arr), need), F.lit(0.0))).otherwise(0.0)
 
-            n = F.count(f).over(fr) + extra(f"_sc_{f}")
-            sm = F.coalesce(F.sum(xs).over(fr), F.lit(0.0)) + extra(f"_ss_{f}")
-            sq = F.coalesce(F.sum(xs * xs).over(fr), F.lit(0.0)) + extra(f"_sq_{f}")
-            x = x.withColumns({f"_n_{f}_{wsz}": n, f"_s_{f}_{wsz}": sm, f"_q_{f}_{wsz}": sq})
+            x = x.withColumns(
+                {
+                    f"_n_{f}_{wsz}": F.col(f"_in_n_{f}_{wsz}") + extra(f"_sc_{f}"),
+                    f"_s_{f}_{wsz}": F.col(f"_in_s_{f}_{wsz}") + extra(f"_ss_{f}"),
+                    f"_q_{f}_{wsz}": F.col(f"_in_q_{f}_{wsz}") + extra(f"_sq_{f}"),
+                }
+            )
             nn, ss, qq = F.col(f"_n_{f}_{wsz}"), F.col(f"_s_{f}_{wsz}"), F.col(f"_q_{f}_{wsz}")
             mean = F.when(nn > 0, c0 + ss / nn)
             var = F.greatest((qq - ss * ss / nn) / (nn - 1), F.lit(0.0))
@@ -268,7 +290,7 @@ def anomaly_features(
             back = (F.lit(k) - F.col("_rank") + 1).cast("int")
             from_carry = F.when(F.size(f"_cv_{f}") >= back, F.try_element_at(F.col(f"_cv_{f}"), -back))
             x = x.withColumn(
-                f"{f}_lag_{k}", F.when(F.col("_rank") > k, F.lag(f, k).over(ordered)).otherwise(from_carry)
+                f"{f}_lag_{k}", F.when(F.col("_rank") > k, F.col(f"_in_lag_{f}_{k}")).otherwise(from_carry)
             )
             names.append(f"{f}_lag_{k}")
     derived = x.select(key, "_bkt", *[c for c in keep if c != key], *names)
