@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transitflow.operators import anomaly as an
 from transitflow.operators import timeseries as tsr
 from transitflow.plans.defaults import TRAIN_SPLIT_AT
+from transitflow.session import checkpoint_dir
 from transitflow.sources.tables import read_table
 
 # Features the detectors use: current speed and occupancy, their 24-ping
@@ -21,7 +22,7 @@ def detector_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = pings.select(
         "ping_id", "ts", F.col("speed").cast("double").alias("speed_raw"), F.col("occupancy_level").cast("double").alias("occ_raw")
     )
-    return feats.join(raw, "ping_id").select(
+    out = feats.join(raw, "ping_id").select(
         "ping_id",
         "vehicle_id",
         "ts",
@@ -32,6 +33,10 @@ def detector_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "hour_sin",
         "hour_cos",
     )
+    # Detectors scan these rows several times (scaling, sampling, scoring,
+    # thresholds); materialise them once in the shared checkpoint folder.
+    checkpoint_dir(spark)
+    return out.checkpoint(eager=True)
 
 
 def _rows(feats: DataFrame) -> DataFrame:
