@@ -96,11 +96,16 @@ def _counted(
             "source", "source_size", F.coalesce("given", F.lit(0.0)).alias("weight")
         )
     targets = mixing_targets(weighted, total_share, most_repeats)
+    sized = rows.select(
+        "row",
+        source.alias("of"),
+        word_count(text).alias("size"),
+        _uniform(F.xxhash64(F.lit(seed), F.col(f"row.`{id_col}`"), text)).alias("chance"),
+    )
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    chance = _uniform(F.xxhash64(F.lit(seed), F.col(f"row.`{id_col}`"), text))
-    copies = F.floor(rate) + F.when(chance < rate - F.floor(rate), 1).otherwise(0)
-    return rows.join(targets, source.eqNullSafe(F.col("source"))).select(
-        "row", word_count(text).alias("size"), "source_size", "target", copies.cast("int").alias("copies")
+    copies = F.floor(rate) + F.when(F.col("chance") < rate - F.floor(rate), 1).otherwise(0)
+    return sized.join(targets, F.col("of").eqNullSafe(F.col("source"))).select(
+        "row", "size", "source_size", "target", copies.cast("int").alias("copies")
     )
 
 
