@@ -80,6 +80,7 @@ def _copy_groups(
             F.coalesce(F.max_by("last_row", "id"), F.max("last_row")).alias("keep_row"),
         )
     )
+    groups = stored(groups, "groups")  # as plain rows, a join can split a hot group
     alone = F.col("n").isNull()
     return hashed.join(groups, F.col("rival") & (F.col("text_sha256") == F.col("shared")), "left").select(
         "row",
