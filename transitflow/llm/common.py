@@ -27,6 +27,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_members(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str, bits: int = 2**27) -> DataFrame:
+    """``rows`` without most of those whose key is not among the wanted ones.
+
+    An exact join should follow.  It then shuffles few rows that find no
+    partner.  The wanted keys travel as one bitmap of at most ``bits`` bits (16
+    MB), which bounds the broadcast at any input size; a crowded bitmap only
+    lets more rows through.
+    """
+    place = lambda k: F.pmod(F.xxhash64(k), F.lit(bits))
+    bitmaps = (
+        wanted.select(place(wanted_key).alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    )
+    position = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("bitmap", (position / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return (
+        rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place(key)) == F.col("bucket"))
+        .where(F.getbit(byte, (position % 8).cast("int")) == 1)
+        .drop("bucket", "bitmap")
+    )
+
+
 def packed(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, safe from names used beside it."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm.common import packed, stored, unpacked
+from transitflow.llm.common import likely_members, packed, stored, unpacked
 from transitflow.llm.components import component_roots
 from transitflow.sources.tables import read_table
 
@@ -230,7 +230,7 @@ def _classes(
         "node", "root", "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
     )
     paired = (
-        worded.select("row_no", text.alias("text"))
+        likely_members(worded.select("row_no", text.alias("text")), "row_no", candidates, "node")
         .join(placed, F.col("row_no") == F.col("node"))
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select(
