@@ -27,6 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_within(df: DataFrame, most_bytes: int = 32 * 2**20) -> DataFrame:
+    """A small result, marked for broadcast if its rows as JSON stay within
+    ``most_bytes``; otherwise the join that follows shuffles both sides."""
+    small = stored(df, "small")
+    size = small.select(F.sum(F.octet_length(F.to_json(packed(small))))).first()[0] or 0
+    return F.broadcast(small) if size <= most_bytes else small
+
+
 def likely_members(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str, bits: int = 2**27) -> DataFrame:
     """``rows`` without most of those whose key is not among the wanted ones.
 

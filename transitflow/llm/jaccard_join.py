@@ -63,7 +63,7 @@ def ngram_hashes(texts: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     grams = words.copy()
     for i in range(1, n):
         grams *= ODD
-        grams[: len(words) - i] += words[i:]
+        grams[: max(len(words) - i, 0)] += words[i:]
     whole = np.zeros(len(words), bool)
     whole[: max(len(words) - n + 1, 0)] = owner[n - 1 :] == owner[: max(len(words) - n + 1, 0)]
     short = np.flatnonzero((count > 0) & (count < n))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitflow.llm.common import packed, unpacked, word_count
+from transitflow.llm.common import broadcast_within, packed, unpacked, word_count
 from transitflow.sources.tables import read_table
 
 
@@ -95,7 +95,7 @@ def _counted(
         weighted = sizes.join(given, F.col("source").eqNullSafe(F.col("named")), "left").select(
             "source", "source_size", F.coalesce("given", F.lit(0.0)).alias("weight")
         )
-    targets = mixing_targets(weighted, total_share, most_repeats)
+    targets = broadcast_within(mixing_targets(weighted, total_share, most_repeats))
     sized = rows.select(
         "row",
         source.alias("of"),

@@ -71,7 +71,8 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, most_chars_per_token: f
         found += [
             (*m.span(), "random")
             for m in CANDIDATE.finditer(text, start, end)
-            if not KNOWN.fullmatch(m[0]) and chars_per_token(m[0], encoding) <= most_chars_per_token
+            if not (KNOWN.fullmatch(m[0]) or ACCESS.search(m[0]) or HEX.search(m[0]))
+            and chars_per_token(m[0], encoding) <= most_chars_per_token
         ]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -37,7 +37,7 @@ ORDINARY = (
 )
 # Words near a hit that report or quote it, and words that address someone.
 REPORTS = frozenset("called calling mean meaning quote quoted quotes said say saying says term word words wrote".split())
-ADDRESSES = frozenset("he her him she they them u ur ya you your youre yours yourself".split())
+ADDRESSES = frozenset("u ur ya you your youre yours yourself".split())
 QUOTES = "\"'«»“”„‘’`"
 
 
@@ -226,7 +226,7 @@ def context_score(text: str, start: int, end: int, spotter: Spotter, window: int
     word = text[start:end].lower()
     score = 1.0 if word in spotter.terms or word.startswith(spotter.stems) else 0.5
     before, after = text[max(0, start - window) : start], text[end : end + window]
-    words = re.findall(r"\w+", (before.partition(" ")[2] + " ; " + after.rpartition(" ")[0]).lower().replace("'", ""))
+    words = re.findall(r"\w+", f"{before} ; {after}".lower().replace("'", ""))
     if (before[-1:] in QUOTES and before and after[:1] in QUOTES and after) or not REPORTS.isdisjoint(words):
         score *= 0.5
     if not ADDRESSES.isdisjoint(words):
