@@ -134,3 +134,58 @@ def test_floored_counter_matches_loop(spark):
             x = max(0, x + (c if d == "entry" else -c))
         want[stop] = x
     assert got == want
+
+
+def _arrivals(spark, scratch, name, schema, batches):
+    """Land a table whose rows arrive in the given micro-batches, running the
+    job after each."""
+    tables, wd = os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    for rows in batches:
+        df = spark.createDataFrame(rows, schema).withColumn("ts", F.to_timestamp("ts"))
+        df.coalesce(1).write.mode("append").parquet(os.path.join(tables, f"{name}.parquet"))
+        yield tables, wd
+
+
+def test_late_gate_counts_are_counted(spark, scratch_dir):
+    batches = [
+        [(1, "S1", "entry", 5, "2025-03-03 10:00:00"), (2, "S2", "entry", 1, "2025-03-03 10:45:00")],
+        [(3, "S1", "entry", 7, "2025-03-03 10:20:00")],
+    ]
+    schema = "gate_event_id long, stop_id string, direction string, count int, ts string"
+    for tables, wd in _arrivals(spark, scratch_dir, "gate_counts", schema, batches):
+        got = {r["stop_id"]: r["occupancy"] for r in streams.station_occupancy(spark, tables, wd=wd).collect()}
+    assert got == {"S1": 12, "S2": 1}
+
+
+def test_late_weather_is_current_within_its_lifetime(spark, scratch_dir):
+    measures = "temperature double, humidity double, precipitation double, wind_speed double"
+    row = lambda i, zone, ts: (i, zone, 20.0, 50.0, 0.0, 5.0, "clear", ts)
+    batches = [[row(1, "zone_a", "2025-03-03 10:30:00")], [row(2, "zone_b", "2025-03-03 10:15:00")]]
+    schema = f"obs_id long, location string, {measures}, weather_condition string, ts string"
+    for tables, wd in _arrivals(spark, scratch_dir, "weather_obs", schema, batches):
+        got = {r["location"] for r in streams.current_weather(spark, tables, wd=wd).collect()}
+    assert got == {"zone_a", "zone_b"}
+
+
+@pytest.mark.parametrize("as_of", [None, "2025-03-10 12:00:00"])
+def test_live_state_equals_batch_at_any_time(spark, odd, as_of):
+    read = lambda name: spark.read.parquet(os.path.join(odd, f"{name}.parquet"))
+    pairs = [
+        (streams.latest_vehicle_positions, lv.latest_vehicle_positions, read("gps_pings"), "vehicle_id"),
+        (streams.station_occupancy, lv.station_occupancy, read("gate_counts"), "stop_id"),
+        (streams.live_passenger_count, lv.live_passenger_count, dd.fare_store(read("fare_taps")), "stop_id"),
+    ]
+    for stream, batch, rows, key in pairs:
+        _same(stream(spark, odd, as_of=as_of), batch(rows, as_of=as_of), [key])
+
+
+def test_a_fare_sent_again_with_another_date_is_stored_once(spark, scratch_dir):
+    columns = "card_id stop_id route_id vehicle_id transaction_type passenger_category".split()
+    schema = "transaction_id string, " + ", ".join(f"{c} string" for c in columns) + ", amount decimal(10,2), ts string"
+    batches = [[("t1", *"cabde", "adult", None, "2025-03-03 10:00:00")], [("t1", *"cabde", "adult", None, "2025-03-04 10:00:00")]]
+    tables, wd = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "work")
+    for rows in batches:
+        df = spark.createDataFrame(rows, schema).withColumn("ts", F.to_timestamp("ts")).withColumn("received_at", F.col("ts"))
+        df.write.mode("append").parquet(os.path.join(tables, "fare_taps.parquet"))
+        stored = streams.fare_store(spark, tables, wd=wd).collect()
+    assert [r["ts"].day for r in stored] == [3]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from transitflow.session import checkpoint_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def materialised(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -82,8 +82,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Min-label propagation over edges plus pointer jumping (a node adopts its
     label's label), iterated to a fixed point.
     """
-    adj = _cut(adjacency(edges))
-    labels = _cut(nodes.select("graph", "node_id", F.col("node_id").alias("label")))
+    adj = materialised(adjacency(edges))
+    labels = materialised(nodes.select("graph", "node_id", F.col("node_id").alias("label")))
     for _ in range(max_rounds):
         spread = (
             adj.join(labels.withColumnRenamed("node_id", "src"), ["graph", "src"])
@@ -96,7 +96,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = spread.join(hop, ["graph", "label"], "left").select(
             "graph", "node_id", F.least("label", F.coalesce("label2", "label")).alias("label")
         )
-        jumped = _cut(jumped)
+        jumped = materialised(jumped)
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), ["graph", "node_id"])
             .where(F.col("label") != F.col("old"))
@@ -188,9 +188,9 @@ def shortest_path_levels(nodes: DataFrame, edges: DataFrame, sources: DataFrame
     counts shortest s-v paths; level 0 holds the sources.  Each level is one
     join of the frontier with the adjacency, minus visited pairs.
     """
-    adj = _cut(adjacency(edges))
+    adj = materialised(adjacency(edges))
     src = sources if sources is not None else nodes
-    frontier = _cut(
+    frontier = materialised(
         src.select(
             "graph",
             F.col("node_id").alias("s"),
@@ -211,7 +211,7 @@ def shortest_path_levels(nodes: DataFrame, edges: DataFrame, sources: DataFrame
             .join(visited, ["graph", "s", "v"], "left_anti")
             .select("graph", "s", "v", F.lit(depth).alias("d"), "sigma")
         )
-        step = _cut(step)
+        step = materialised(step)
         if step.limit(1).count() == 0:
             break
         levels.append(step)
@@ -253,7 +253,7 @@ def betweenness_centrality(nodes: DataFrame, edges: DataFrame, levels, scale: Da
     ``scale`` (graph, factor) multiplies the dependency sums, used when only a
     sample of sources was searched.
     """
-    adj = _cut(adjacency(edges))
+    adj = materialised(adjacency(edges))
     deeper = levels[-1].select("graph", "s", "v", "sigma", F.lit(0.0).alias("delta"))
     deps = [deeper]
     for lv in reversed(levels[1:-1]):
@@ -269,7 +269,7 @@ def betweenness_centrality(nodes: DataFrame, edges: DataFrame, levels, scale: Da
         cur = lv.join(contrib, ["graph", "s", "v"], "left").select(
             "graph", "s", "v", "sigma", F.coalesce("delta", F.lit(0.0)).alias("delta")
         )
-        deeper = _cut(cur)
+        deeper = materialised(cur)
         deps.append(deeper)
     total = None
     for dp in deps:
@@ -318,7 +318,7 @@ def _walk_powers(adj: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     one = adj.select("graph", "src", "dst", F.lit(1.0).alias("w")).unionByName(
         nodes.select("graph", F.col("node_id").alias("src"), F.col("node_id").alias("dst"), F.lit(1.0).alias("w"))
     )
-    one = _cut(one)
+    one = materialised(one)
     powers = [one.withColumn("j", F.lit(1))]
     cur = one
     for j in range(2, steps + 1):
@@ -328,12 +328,12 @@ def _walk_powers(adj: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
             .groupBy(F.col("p.graph").alias("graph"), F.col("p.src").alias("src"), F.col("q.dst").alias("dst"))
             .agg(F.sum(F.col("p.w") * F.col("q.w")).alias("w"))
         )
-        cur = _cut(nxt)
+        cur = materialised(nxt)
         powers.append(cur.withColumn("j", F.lit(j)))
     out = powers[0]
     for p in powers[1:]:
         out = out.unionByName(p)
-    return _cut(out)
+    return materialised(out)
 
 
 def eigenvector_centrality(
@@ -351,11 +351,11 @@ def eigenvector_centrality(
     """
     spark: SparkSession = nodes.sparkSession
     adj = adjacency(edges)
-    n = _cut(nodes.groupBy("graph").agg(F.count(F.lit(1)).alias("n")))
+    n = materialised(nodes.groupBy("graph").agg(F.count(F.lit(1)).alias("n")))
     sizes = {r["graph"]: r["n"] for r in n.collect()}
     J = max(1, steps_per_round)
     powers = _walk_powers(adj, nodes, J)
-    x = _cut(nodes.join(n, "graph").select("graph", "node_id", (1.0 / F.col("n")).alias("x")))
+    x = materialised(nodes.join(n, "graph").select("graph", "node_id", (1.0 / F.col("n")).alias("x")))
     done_at: dict[str, int] = {}
     results: list[DataFrame] = []
     active = set(sizes)
@@ -372,7 +372,7 @@ def eigenvector_centrality(
         z = y.join(norm, ["graph", "j"]).select(
             "graph", "j", "node_id", (F.col("y") / F.when(F.col("norm") == 0, 1.0).otherwise(F.col("norm"))).alias("z")
         )
-        z = _cut(z.unionByName(xa.select("graph", F.lit(0).alias("j"), "node_id", F.col("x").alias("z"))))
+        z = materialised(z.unionByName(xa.select("graph", F.lit(0).alias("j"), "node_id", F.col("x").alias("z"))))
         prev = z.select("graph", (F.col("j") + 1).alias("j"), "node_id", F.col("z").alias("zp"))
         change = (
             z.where(F.col("j") >= 1)
@@ -389,7 +389,7 @@ def eigenvector_centrality(
             done_at[g] = k + j
             results.append(z.where((F.col("graph") == g) & (F.col("j") == j)).select("graph", "node_id", F.col("z").alias("x")))
         active -= set(first)
-        x = _cut(z.where(F.col("j") == J).select("graph", "node_id", F.col("z").alias("x")))
+        x = materialised(z.where(F.col("j") == J).select("graph", "node_id", F.col("z").alias("x")))
         k += J
     ok = spark.createDataFrame([(g, True) for g in sorted(done_at)] or [("", False)], "graph string, converged boolean")
     if results:
@@ -420,7 +420,7 @@ def weighted_shortest_paths(
     nothing improves.
     """
     e = edges.where(F.col("node_a") != F.col("node_b"))
-    arcs = _cut(
+    arcs = materialised(
         e.select(F.col("node_a").alias("u"), F.col("node_b").alias("w"), F.col(weight).alias("wt"))
         .unionByName(e.select(F.col("node_b").alias("u"), F.col("node_a").alias("w"), F.col(weight).alias("wt")))
         .groupBy("u", "w")
@@ -436,7 +436,7 @@ def weighted_shortest_paths(
             .agg(F.min("mind").alias("dist"), F.min("hops").alias("hops"))
         )
 
-    best = _cut(reduce(arcs.select(F.col("u").alias("s"), F.col("w").alias("t"), F.col("wt").alias("dist"), F.lit(1).alias("hops"))))
+    best = materialised(reduce(arcs.select(F.col("u").alias("s"), F.col("w").alias("t"), F.col("wt").alias("dist"), F.lit(1).alias("hops"))))
     changed = best
     for rnd in range(max_rounds):
         cand = (
@@ -455,12 +455,12 @@ def weighted_shortest_paths(
             F.when(better, F.col("dist")).otherwise(F.least("dist", "od")).alias("dist"),
             "hops",
         )
-        changed = _cut(improved)
+        changed = materialised(improved)
         if changed.limit(1).count() == 0:
             break
         best = best.join(changed.select("s", "t"), ["s", "t"], "left_anti").unionByName(changed)
         if (rnd + 1) % cut_every == 0:
-            best = _cut(best)
+            best = materialised(best)
     return best
 
 
@@ -493,13 +493,13 @@ def louvain_communities(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50
     gain, so neighbours do not swap back and forth; a round is kept only if
     the graph's modularity rises.  Stops when no round improves it.
     """
-    adj = _cut(adjacency(edges))
+    adj = materialised(adjacency(edges))
     m_row = adj.agg((F.count(F.lit(1)) / 2).alias("m")).first()
     m = float(m_row["m"] or 0.0)
-    comm = _cut(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
+    comm = materialised(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
     if m == 0:
         return comm
-    deg = _cut(adj.groupBy("graph", F.col("src").alias("node_id")).agg(F.count(F.lit(1)).cast("double").alias("k")))
+    deg = materialised(adj.groupBy("graph", F.col("src").alias("node_id")).agg(F.count(F.lit(1)).cast("double").alias("k")))
     best_q = modularity(edges, comm).first()["modularity"]
     stale = 0
     for rnd in range(max_rounds):
@@ -531,7 +531,7 @@ def louvain_communities(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50
             "node_id",
             F.when(movable & (F.col("b.gain") > F.col("own_gain") + 1e-12), F.col("b.c")).otherwise(F.col("community")).alias("community"),
         )
-        proposal = _cut(proposal)
+        proposal = materialised(proposal)
         q = modularity(edges, proposal).first()["modularity"]
         if q is not None and q > best_q + 1e-12:
             comm, best_q, stale = proposal, q, 0

@@ -123,8 +123,7 @@ def forecast_congestion(
     if not 1 <= horizon <= 48:
         raise ValueError("horizon must be within 1..48")
     congestion = cg.route_congestion(_t(spark, tables_dir, "gps_pings"))
-    ids = _t(spark, tables_dir, "routes").select("route_id").unionByName(congestion.select("route_id"))
-    return fc.congestion_forecast(congestion, ids, as_of, horizon, routes)
+    return fc.congestion_forecast(congestion, congestion.select("route_id"), as_of, horizon, routes)
 
 
 # --- spatial and dispatch ---------------------------------------------------------

@@ -25,6 +25,7 @@ def _base(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _graphs(spark: SparkSession, d: str, only_base: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges, built once: metrics read them many times over."""
     stops = _t(spark, d, "stops")
     base = _base(spark, d)
     if only_base:
@@ -33,7 +34,8 @@ def _graphs(spark: SparkSession, d: str, only_base: bool = False) -> tuple[DataF
         )
     else:
         temporal = nw.temporal_networks(_t(spark, d, "gps_pings"), _t(spark, d, "routes"), stops)
-    return nw.graph_tables(base, temporal, stops)
+    nodes, edges = nw.graph_tables(base, temporal, stops)
+    return gr.materialised(nodes), gr.materialised(edges)
 
 
 def route_connections(spark: SparkSession, tables_dir: str) -> DataFrame:

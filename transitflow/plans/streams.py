@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from transitflow.functions.calendar import day_of_week, is_weekend
 from transitflow.operators import ingest as ing
-from transitflow.operators.dedupe import FARE_COLUMNS
-from transitflow.sources.tables import read_table
+from transitflow.operators import live as lv
+from transitflow.operators.dedupe import FARE_COLUMNS, first_arrival
 from transitflow.streaming.flows import (
     congestion_partials,
     flow_partials,
@@ -28,88 +28,58 @@ from transitflow.streaming.flows import (
 from transitflow.streaming.runner import drain, work_dir
 from transitflow.streaming.sinks import read_batches, table_exists, write_batch
 from transitflow.streaming.sources import read_table_stream
-from transitflow.streaming.state import latest_state, session_counter_state
 
 
 def _dir(spark: SparkSession, name: str, given: str | None) -> str:
     return given or work_dir(spark, name)
 
 
-def _run_foreach(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def _run_foreach(stream: DataFrame, handler, checkpoint: str) -> None:
     q = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .start()
     )
     drain(q)
 
 
-def _changelog_view(spark: SparkSession, path: str, key: str, schema) -> DataFrame:
-    """Current rows of a keyed changelog: each key's row of the last batch,
-    dropped when that row is a tombstone."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c not in (key, "batch_id")]
-    cur = (
-        log.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
-        .select(key, "_r.*")
-    )
-    return cur.where(~F.col("expired")).drop("expired")
-
-
-def _latest_job(
-    spark: SparkSession,
-    stream: DataFrame,
-    key: str,
-    order: list[str],
-    columns: list[str],
-    ttl_s: int,
-    name: str,
-    wd: str | None,
-) -> DataFrame:
+def _landed(spark: SparkSession, stream: DataFrame, name: str, wd: str | None, reduce=lambda df: df) -> DataFrame:
+    """What each micro-batch left after ``reduce``, as one table.
+
+    Every row counts, however late it arrives: batches are only combined when
+    the state is read.
+    """
     base = _dir(spark, name, wd)
-    states = latest_state(stream, key, order, columns, ttl_s)
+    state = os.path.join(base, "state")
 
     def handler(df, batch_id):
-        write_batch(df, os.path.join(base, "state"), batch_id)
+        write_batch(reduce(df), state, batch_id)
 
-    _run_foreach(states, handler, os.path.join(base, "checkpoint"), mode="update")
-    return _changelog_view(spark, os.path.join(base, "state"), key, states.schema)
+    _run_foreach(stream, handler, os.path.join(base, "checkpoint"))
+    if not table_exists(spark, state):
+        return spark.createDataFrame([], stream.schema)
+    return read_batches(spark, state).select(*stream.columns)
 
 
-def _age_ok(df: DataFrame, ts: str, as_of_df: DataFrame, ttl_s: int) -> DataFrame:
-    age = F.unix_micros("_as_of") - F.unix_micros(ts)
-    return df.crossJoin(F.broadcast(as_of_df)).where(age <= ttl_s * 1_000_000).drop("_as_of")
+def _latest_rows(key: str, order: list[str]):
+    """Keeps each key's latest row of a micro-batch."""
 
+    def reduce(df: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*df.columns), F.struct(*order))
+        return df.where(F.col("ts").isNotNull()).groupBy(F.col(key).alias("_key")).agg(row.alias("_row")).select("_row.*")
 
-def _as_of(rows: DataFrame, as_of, ts: str = "ts") -> DataFrame:
-    if as_of is not None:
-        return rows.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("_as_of"))
-    return rows.agg(F.max(ts).alias("_as_of"))
+    return reduce
 
 
 def latest_vehicle_positions(
     spark: SparkSession, tables_dir: str, ttl_s: int = 300, as_of=None, wd: str | None = None
 ) -> DataFrame:
     """Live map state: each vehicle's latest ping, dropped after ``ttl_s``."""
-    stream = read_table_stream(spark, tables_dir, "gps_pings").select(
-        "vehicle_id",
-        "ping_id",
-        "route_id",
-        F.col("latitude").cast("double").alias("latitude"),
-        F.col("longitude").cast("double").alias("longitude"),
-        F.col("speed").cast("double").alias("speed"),
-        F.col("heading").cast("double").alias("heading"),
-        "occupancy_level",
-        "ts",
+    pings = read_table_stream(spark, tables_dir, "gps_pings").select(
+        "vehicle_id", "ping_id", "route_id", "latitude", "longitude", "speed", "heading", "occupancy_level", "ts"
     )
-    cols = ["route_id", "latitude", "longitude", "speed", "heading", "occupancy_level"]
-    cur = _latest_job(spark, stream, "vehicle_id", ["ts", "ping_id"], cols, ttl_s, "vehicles", wd)
-    cut = _as_of(read_table(spark, tables_dir, "gps_pings"), as_of)
-    return _age_ok(cur, "ts", cut, ttl_s).select("vehicle_id", *cols, "ts")
+    latest = _landed(spark, pings, "vehicles", wd, _latest_rows("vehicle_id", ["ts", "ping_id"]))
+    return lv.latest_vehicle_positions(latest, ttl_s, as_of)
 
 
 def _decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,66 +89,33 @@ def _decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_vessel_positions(
     spark: SparkSession, tables_dir: str, ttl_s: int = 300, as_of=None, wd: str | None = None
 ) -> DataFrame:
-    stream = ing.normalize_ais(_decoded_stream(spark, tables_dir)).where(F.col("ts").isNotNull())
-    cols = ["latitude", "longitude", "speed_over_ground", "heading", "destination", "eta"]
-    cur = _latest_job(spark, stream, "vessel_id", ["ts", "msg_offset"], cols, ttl_s, "vessels", wd)
-    rows = ing.normalize_ais(ing.decode(read_table(spark, tables_dir, "device_messages")))
-    return _age_ok(cur, "ts", _as_of(rows, as_of), ttl_s).select("vessel_id", *cols, "ts")
+    """Each vessel's latest position, dropped after ``ttl_s``."""
+    stream = ing.normalize_ais(_decoded_stream(spark, tables_dir))
+    latest = _landed(spark, stream, "vessels", wd, _latest_rows("vessel_id", ["ts", "msg_offset"]))
+    return lv.latest_vessel_positions(latest, ttl_s, as_of)
 
 
 def _sensor_rows(decoded: DataFrame) -> DataFrame:
     cols = ["msg_offset", "sensor_id", "sensor_type", "location_id", "value", "unit", "ts"]
-    return (
-        ing.normalize_vehicle_sensors(decoded)
-        .select(*cols)
-        .unionByName(ing.normalize_sensors(decoded).select(*cols))
-        .where(F.col("ts").isNotNull())
-    )
+    return ing.normalize_vehicle_sensors(decoded).select(*cols).unionByName(ing.normalize_sensors(decoded).select(*cols))
 
 
 def latest_sensor_readings(
     spark: SparkSession, tables_dir: str, ttl_s: int = 600, types=None, as_of=None, wd: str | None = None
 ) -> DataFrame:
+    """Each sensor's latest reading, dropped after ``ttl_s``."""
     stream = _sensor_rows(_decoded_stream(spark, tables_dir))
-    cols = ["sensor_type", "location_id", "value", "unit"]
-    cur = _latest_job(spark, stream, "sensor_id", ["ts", "msg_offset"], cols, ttl_s, "sensors", wd)
-    rows = _sensor_rows(ing.decode(read_table(spark, tables_dir, "device_messages")))
-    out = _age_ok(cur, "ts", _as_of(rows, as_of), ttl_s).select("sensor_id", *cols, "ts")
-    return out if types is None else out.where(F.col("sensor_type").isin(list(types)))
+    latest = _landed(spark, stream, "sensors", wd, _latest_rows("sensor_id", ["ts", "msg_offset"]))
+    return lv.latest_sensor_readings(latest, ttl_s, types, as_of)
 
 
 def current_weather(
     spark: SparkSession, tables_dir: str, ttl_s: int = 1800, as_of=None, wd: str | None = None
 ) -> DataFrame:
-    measures = ["temperature", "humidity", "precipitation", "wind_speed"]
-    stream = read_table_stream(spark, tables_dir, "weather_obs").select(
-        "location", "obs_id", *[F.col(c).cast("double").alias(c) for c in measures], "weather_condition", "ts"
-    )
-    cols = measures + ["weather_condition"]
-    cur = _latest_job(spark, stream, "location", ["ts", "obs_id"], cols, ttl_s, "weather", wd)
-    cut = _as_of(read_table(spark, tables_dir, "weather_obs"), as_of)
-    return _age_ok(cur, "ts", cut, ttl_s).select("location", *cols, "ts")
-
-
-def _counter_job(
-    spark: SparkSession,
-    stream: DataFrame,
-    key: str,
-    tiebreak: str,
-    idle_s: int,
-    floor: bool,
-    name: str,
-    wd,
-    watermark_delay: str | None = "10 minutes",
-) -> DataFrame:
-    base = _dir(spark, name, wd)
-    states = session_counter_state(stream, key, "ts", tiebreak, "delta", idle_s, floor, watermark_delay)
-
-    def handler(df, batch_id):
-        write_batch(df, os.path.join(base, "state"), batch_id)
-
-    _run_foreach(states, handler, os.path.join(base, "checkpoint"), mode="update")
-    return _changelog_view(spark, os.path.join(base, "state"), key, states.schema)
+    """Each zone's latest observation, dropped after ``ttl_s``."""
+    stream = read_table_stream(spark, tables_dir, "weather_obs")
+    latest = _landed(spark, stream, "weather", wd, _latest_rows("location", ["ts", "obs_id"]))
+    return lv.current_weather(latest, ttl_s, as_of)
 
 
 def live_passenger_count(
@@ -186,43 +123,22 @@ def live_passenger_count(
 ) -> DataFrame:
     """Per stop: +1 per tap-in, -1 per tap-out, restarting after an idle hour.
 
-    Repeats of a transaction id are dropped within the stream (first arrival
-    kept) before they reach the counter."""
-    fares = read_table_stream(spark, tables_dir, "fare_taps")
-    # One watermark on event time serves both the de-duplication (re-sent
-    # copies carry the same event time) and the counter's expiry.
-    taps = (
-        fares.withWatermark("ts", "10 minutes")
-        .dropDuplicatesWithinWatermark(["transaction_id"])
-        .where(F.col("stop_id").isNotNull() & F.col("transaction_type").isin("tap_in", "tap_out"))
-        .select(
-            "stop_id",
-            "ts",
-            "transaction_id",
-            F.when(F.col("transaction_type") == "tap_in", 1).otherwise(-1).cast("long").alias("delta"),
-        )
-    )
-    cur = _counter_job(spark, taps, "stop_id", "transaction_id", idle_s, False, "taps", wd, None)
-    cut = _as_of(read_table(spark, tables_dir, "fare_taps"), as_of)
-    return _age_ok(cur, "last_ts", cut, idle_s).select(
-        "stop_id", F.col("value").alias("passenger_count"), "last_ts"
+    Of repeats of a transaction id the first arrival counts."""
+    stream = read_table_stream(spark, tables_dir, "fare_taps").select(
+        "transaction_id", "stop_id", "transaction_type", "ts", "received_at"
     )
+    once = lambda df: first_arrival(df, "transaction_id", "received_at")
+    return lv.live_passenger_count(once(_landed(spark, stream, "taps", wd, once)), idle_s, as_of)
 
 
 def station_occupancy(
     spark: SparkSession, tables_dir: str, idle_s: int = 3600, as_of=None, wd: str | None = None
 ) -> DataFrame:
-    gates = read_table_stream(spark, tables_dir, "gate_counts").select(
-        "stop_id",
-        "ts",
-        "gate_event_id",
-        F.when(F.col("direction") == "entry", F.col("count")).otherwise(-F.col("count")).cast("long").alias("delta"),
-    )
-    cur = _counter_job(spark, gates, "stop_id", "gate_event_id", idle_s, True, "gates", wd)
-    cut = _as_of(read_table(spark, tables_dir, "gate_counts"), as_of)
-    return _age_ok(cur, "last_ts", cut, idle_s).select(
-        "stop_id", F.col("value").alias("occupancy"), "last_ts"
+    """People in each station from its gate counts, restarting after an idle hour."""
+    stream = read_table_stream(spark, tables_dir, "gate_counts").select(
+        "gate_event_id", "stop_id", "direction", "count", "ts"
     )
+    return lv.station_occupancy(_landed(spark, stream, "gates", wd), idle_s, as_of)
 
 
 def stream_route_congestion(spark: SparkSession, tables_dir: str, wd: str | None = None) -> DataFrame:

@@ -9,6 +9,14 @@ EXPORT_FORMATS = ("csv", "json", "parquet")
 
 # Text exports keep microseconds and the zone offset of timestamps.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# CSV keeps blanks at the ends of a text, quotes and line breaks.
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampFormat": TEXT_TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append", date_col: str | None = None) -> None:
@@ -31,7 +39,7 @@ def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise ValueError(f"format must be one of {EXPORT_FORMATS}")
     w = df.write.mode("errorifexists")
     if fmt == "csv":
-        w.option("header", "true").option("timestampFormat", TEXT_TIMESTAMP_FORMAT).csv(path)
+        w.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         w.option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
     else:
@@ -41,10 +49,7 @@ def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_export(spark, path: str, fmt: str, schema) -> DataFrame:
     if fmt == "csv":
         return (
-            spark.read.schema(schema)
-            .option("header", "true")
-            .option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
-            .csv(path)
+            spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
         )
     if fmt == "json":
         return spark.read.schema(schema).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)

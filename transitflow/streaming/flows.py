@@ -72,29 +72,30 @@ def windowed_route_congestion(pings: DataFrame, watermark_delay: str = "10 minut
     )
 
 
-def new_fares(spark: SparkSession, batch: DataFrame, store_path: str, batch_id: int) -> DataFrame:
+def new_fares(spark: SparkSession, batch: DataFrame, store_path: str, batch_id: int, buckets: int = 64) -> DataFrame:
     """Fares of one micro-batch not yet stored: first arrival per id within the
     batch, minus ids already in earlier batches of the store.  The store is
-    partitioned by event date, so the anti-join reads only the dates the
-    batch touches."""
+    partitioned by a hash of the id, so an id is recognised whatever else has
+    changed in a copy that is sent again."""
     fresh = first_arrival(batch.select(*FARE_COLUMNS), "transaction_id", "received_at").withColumn(
-        "date", F.to_date("ts")
+        "bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
     )
     if not table_exists(spark, store_path):
         return fresh
-    stored = read_batches(spark, store_path, before=batch_id).select("transaction_id", "date")
+    stored = read_batches(spark, store_path, before=batch_id).select("transaction_id", "bucket")
     # Joining on the partition column lets dynamic partition pruning skip
-    # stored dates the batch does not touch.
-    return fresh.join(stored, ["transaction_id", "date"], "left_anti")
+    # buckets the batch does not touch.
+    return fresh.join(stored, ["transaction_id", "bucket"], "left_anti")
 
 
 def store_fare_batch(spark: SparkSession, batch: DataFrame, store_path: str, batch_id: int) -> DataFrame:
     fresh = new_fares(spark, batch, store_path, batch_id).persist()
     (
-        fresh.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        fresh.repartition("bucket")
+        .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "batch_id")
+        .partitionBy("bucket", "batch_id")
         .parquet(store_path)
     )
     return fresh
