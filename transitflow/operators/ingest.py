@@ -7,6 +7,8 @@ the whole ingest is one narrow stage per micro-batch: no shuffle, no state.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,10 +193,12 @@ def normalize_ais(d: DataFrame) -> DataFrame:
     )
 
 
-def normalize_turnstiles(d: DataFrame) -> DataFrame:
+def normalize_turnstiles(d: DataFrame, counted_only: bool = True) -> DataFrame:
+    """Turnstile passages; a count that is null in the message makes a row
+    only without ``counted_only``."""
     count = default_if_absent("count", as_int("count"), 1)
     rows = _feed(d, F.col("pattern") == "station/+/turnstile").where(
-        raw("direction").isNotNull() & count.isNotNull()
+        raw("direction").isNotNull() & (count.isNotNull() | F.lit(not counted_only))
     )
     return rows.select(
         "msg_offset",
@@ -367,7 +371,7 @@ FEEDS = {
     "vehicle_sensors": normalize_vehicle_sensors,
     "sensors": normalize_sensors,
     "ais": normalize_ais,
-    "turnstiles": normalize_turnstiles,
+    "turnstiles": partial(normalize_turnstiles, counted_only=False),
     "weather": normalize_weather,
     "events": normalize_events,
 }

@@ -19,6 +19,7 @@ from transitflow.operators import live as lv
 from transitflow.operators import profiles as pr
 from transitflow.operators import timeseries as tsr
 from transitflow.plans.defaults import REPORT_AS_OF, RUSH_REPORT_AS_OF, TRAIN_SPLIT_AT
+from transitflow.sources.sinks import published
 from transitflow.sources.tables import lookback, read_table
 
 
@@ -26,9 +27,10 @@ def _pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "gps_pings")
 
 
-def route_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per route and minute: mean speed and occupancy, pings and a score."""
-    return cg.route_congestion(_pings(spark, tables_dir))
+def route_congestion(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per route and minute: mean speed and occupancy, pings and a score,
+    written to the congestion table."""
+    return published(cg.route_congestion(_pings(spark, tables_dir)), "route_congestion", out)
 
 
 def congestion_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,16 +89,20 @@ def event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- fare flows ---------------------------------------------------------------
 
 
-def passenger_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.passenger_flows(_fares(spark, tables_dir))
+def passenger_flows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Taps per stop, route, hour and category, written to the stop-flow table."""
+    return published(fl.passenger_flows(_fares(spark, tables_dir)), "passenger_flows", out)
 
 
 def station_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fl.station_congestion(fl.passenger_flows(_fares(spark, tables_dir)))
 
 
-def od_trips(spark: SparkSession, tables_dir: str, max_duration_s: int = 3 * 3600) -> DataFrame:
-    return fl.od_trips(_fares(spark, tables_dir), max_duration_s)
+def od_trips(
+    spark: SparkSession, tables_dir: str, max_duration_s: int = 3 * 3600, out: str | None = None
+) -> DataFrame:
+    """Journeys from tap-in to tap-out, written to the passenger-flow table."""
+    return published(fl.od_trips(_fares(spark, tables_dir), max_duration_s), "od_trips", out)
 
 
 def od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,8 +240,13 @@ def weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- time series --------------------------------------------------------------
 
 
-def rolling_zscore(spark: SparkSession, tables_dir: str, metric: str = "occupancy_level") -> DataFrame:
-    return tsr.rolling_zscore(_pings(spark, tables_dir), metric=metric)
+def rolling_zscore(
+    spark: SparkSession, tables_dir: str, metric: str = "occupancy_level", alerts_out: str | None = None
+) -> DataFrame:
+    """z-score of every ping; flagged pings are written to the anomaly table."""
+    scored = tsr.rolling_zscore(_pings(spark, tables_dir), metric=metric)
+    published(tsr.zscore_alerts(scored), "zscore_alerts", alerts_out)
+    return scored
 
 
 def occupancy_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,14 +353,16 @@ def device_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.device_ingest(_messages(spark, tables_dir))
 
 
-def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.encode_messages(_messages(spark, tables_dir))
+def encode_messages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Broker records of all ok messages, written to one folder per topic."""
+    return published(ing.encode_messages(_messages(spark, tables_dir)), "broker", out, ("kafka_topic",))
 
 
-def validate_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.validate_pings(_pings(spark, tables_dir), _t(spark, tables_dir, "vehicles")).select(
-        "ping_id", "valid", "violations"
-    )
+def validate_pings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Violated rules of every ping.  The pings are written in two parts:
+    ``valid=true`` is the clean table and ``valid=false`` the quarantine."""
+    checked = ing.validate_pings(_pings(spark, tables_dir), _t(spark, tables_dir, "vehicles"))
+    return published(checked, "validated_pings", out, ("valid",)).select("ping_id", "valid", "violations")
 
 
 # --- live state (batch forms) ----------------------------------------------------

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitflow.session import checkpoint_dir
+
 EXPORT_FORMATS = ("csv", "json", "parquet")
 
 # Text exports keep microseconds and the zone offset of timestamps.
@@ -33,6 +38,16 @@ def write_table(df: DataFrame, path: str, mode: str = "append", date_col: str |
     w.parquet(path)
 
 
+def published(df: DataFrame, name: str, out: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a result table and return it as stored.
+
+    ``out`` is the table's folder; a rerun replaces what it holds.  By default
+    each run gets a folder of its own under the shared checkpoint folder."""
+    path = out or os.path.join(checkpoint_dir(df.sparkSession), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` as CSV (with header), JSON lines or Parquet into ``path``."""
     if fmt not in EXPORT_FORMATS:
