@@ -3,7 +3,29 @@ cartesian products, and no Python evaluation in the SQL-only operators."""
 
 import pytest
 
+from transitflow.operators import congestion, dedupe, flows, ingest
 from transitflow.plans import jobs, model_jobs, network_jobs
+from transitflow.sources.tables import read_table
+
+
+# These jobs write a table and return it, so the plans to look at are those of
+# what they write.
+
+
+def route_congestion(spark, d):
+    return congestion.route_congestion(read_table(spark, d, "gps_pings"))
+
+
+def passenger_flows(spark, d):
+    return flows.passenger_flows(dedupe.fare_store(read_table(spark, d, "fare_taps")))
+
+
+def od_trips(spark, d):
+    return flows.od_trips(dedupe.fare_store(read_table(spark, d, "fare_taps")))
+
+
+def validate_pings(spark, d):
+    return ingest.validate_pings(read_table(spark, d, "gps_pings"), read_table(spark, d, "vehicles"))
 
 
 def plan(df) -> str:
@@ -13,14 +35,14 @@ def plan(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [
-        jobs.route_congestion,
-        jobs.passenger_flows,
-        jobs.od_trips,
+        route_congestion,
+        passenger_flows,
+        od_trips,
         jobs.hourly_metrics,
         jobs.weather_impact,
         jobs.rolling_zscore,
         jobs.anomaly_features,
-        jobs.validate_pings,
+        validate_pings,
         network_jobs.route_connections,
         model_jobs.nearby_demand,
         model_jobs.event_impact,
@@ -34,7 +56,7 @@ def test_no_cartesian_or_python(spark, sf001, job):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    p = plan(jobs.route_congestion(spark, sf001))
+    p = plan(route_congestion(spark, sf001))
     scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
     read = scan.split("ReadSchema: ")[1]
     for col in ("route_id", "speed", "occupancy_level", "ts"):

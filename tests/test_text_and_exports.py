@@ -12,15 +12,18 @@ from transitflow.sources.sinks import export, read_export
 from transitflow.sources.tables import read_table
 
 
-@given(st.text(alphabet="ab \n", max_size=400), st.integers(5, 60))
-def test_chunks_cover_the_text_in_order(text, size):
+@given(st.text(alphabet="aaa \n", max_size=400), st.integers(5, 60))
+def test_chunks_cover_the_text_in_order(shape, size):
+    # Every letter differs, so each chunk has one place in the text.
+    text = "".join(chr(0x4E00 + i) if c == "a" else c for i, c in enumerate(shape))
     overlap = size // 5
-    begin = covered = 0
+    covered = 0
     for chunk in split_text(text, size, overlap):
-        assert 1 <= len(chunk) <= size
-        at = text.find(chunk, max(begin, covered - overlap))
-        assert at >= 0 and not text[covered:at].strip()
-        begin, covered = at, max(covered, at + len(chunk))
+        assert 1 <= len(chunk) <= size and chunk == chunk.strip()
+        begin = text.index(chunk)
+        assert begin >= covered - overlap and not text[covered:begin].strip()
+        assert begin + len(chunk) > covered
+        covered = begin + len(chunk)
     assert not text[covered:].strip()
 
 
