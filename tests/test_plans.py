@@ -65,7 +65,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
         assert col not in read
 
 
-def test_time_filter_is_pushed_to_scan(spark, sf001):
-    p = plan(jobs.mobility_insights(spark, sf001))
+@pytest.mark.parametrize(
+    "job", [jobs.mobility_insights, jobs.recent_congestion, jobs.congestion_history], ids=lambda j: j.__name__
+)
+def test_time_filter_is_pushed_to_scan(spark, sf001, job):
+    p = plan(job(spark, sf001))
     scans = [line for line in p.splitlines() if "FileScan parquet" in line and "gps_pings" in line]
     assert scans and all("GreaterThanOrEqual(ts" in s for s in scans)

@@ -36,3 +36,16 @@ def test_every_ok_message_is_encoded_and_stored(spark):
     messages = messages.withColumn("received_at", F.to_timestamp("received_at"))
     ok = ing.device_ingest(messages).where("status = 'ok'").count()
     assert ing.encode_messages(messages).count() == ok == ing.split_feeds(messages)["turnstiles"].count()
+
+
+def test_notices_are_merged_into_stored_events(spark, odd, scratch_dir):
+    notices = spark.read.parquet(os.path.join(odd, "event_notices.parquet"))
+    middle = notices.agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0]
+    notices.where(F.col("received_at") <= F.lit(middle)).write.parquet(os.path.join(scratch_dir, "event_notices.parquet"))
+    stored, merged = os.path.join(scratch_dir, "stored"), os.path.join(scratch_dir, "merged")
+    earlier = jobs.event_upsert(spark, scratch_dir, out=stored)
+    now = jobs.event_upsert(spark, odd, stored=stored, out=merged)
+    anew = jobs.event_upsert(spark, odd)
+    assert now.exceptAll(anew).count() == anew.exceptAll(now).count() == 0 < earlier.count()
+    again = jobs.event_upsert(spark, odd, stored=merged)
+    assert again.exceptAll(anew).count() == 0

@@ -2,12 +2,15 @@
 
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from transitflow.operators import sequence as sq
 
 
-def test_previous_values_equal_plain_history(spark):
+@pytest.mark.parametrize("after", [False, True])
+def test_frames_over_overlapping_buckets_equal_plain_history(spark, after):
     rnd = random.Random(21)
     rows = []
     # A hot key with most rows, sparse keys with gaps of hours and days,
@@ -19,9 +22,13 @@ def test_previous_values_equal_plain_history(spark):
         rows.append((k, t, i, v))
     df = spark.createDataFrame(rows, "k string, t long, id long, v double").withColumn("ts", F.timestamp_seconds("t"))
     for n in (1, 3, 24):
-        got = {r.id: r.previous for r in sq.previous_values(df, ["k"], ["ts", "id"], "v", n).collect()}
+        frame = Window.partitionBy("k", "_bucket").orderBy("ts", "id").rowsBetween(*((1, n) if after else (-n, -1)))
+        near = F.transform(F.collect_list(F.struct("v")).over(frame), lambda s: s["v"])
+        cut = sq.with_overlap(df, ["k"], ["ts", "id"], n, unit="hour", after=after).withColumn("near", near)
+        got = {r.id: r.near for r in cut.where("NOT _copy").collect()}
+        assert len(got) == len(rows)
         for key in ("hot", "k1", "k2", None):
             seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
             for j, r in enumerate(seq):
-                want = [x[3] for x in seq[max(0, j - n):j]]
+                want = [x[3] for x in (seq[j + 1 : j + 1 + n] if after else seq[max(0, j - n) : j])]
                 assert got[r[2]] == want, (n, key, j)

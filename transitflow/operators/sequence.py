@@ -6,6 +6,7 @@ Here the series is cut into time buckets (hours by default): the window runs
 per (key, bucket), and only the edge rows of each bucket are patched with the
 first (or last) row of the neighbouring non-empty bucket of the same key.
 That patch works on one row per key-bucket, so no task sees a whole series.
+Longer frames get copies of the rows around each bucket instead.
 """
 
 from __future__ import annotations
@@ -80,289 +81,72 @@ def with_neighbour(
     return inner.unionByName(patched).drop("_bkt", "_edge")
 
 
-def _last(arr: Column, n: int) -> Column:
-    """The last ``n`` elements (all of them when there are fewer)."""
-    return F.when(F.size(arr) > n, F.slice(arr, -n, n)).otherwise(arr)
-
-
-def previous_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    n: int,
-    out: str = "previous",
-    bucket: Column | None = None,
+def with_overlap(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, unit: str = "day", after: bool = False
 ) -> DataFrame:
-    """Add ``out``: the values of ``value`` in the up to ``n`` rows before each
-    row of its key (oldest first, nulls kept), without one task per key.
-
-    Rows are windowed per (key, bucket); the first rows of a bucket take the
-    rest of their frame from a carried tail: the last ``n`` values of the
-    key before the bucket.  The tail is built on the per-bucket table (one
-    row per key and bucket): each bucket's own last ``n`` values, gathered
-    over the ``n`` preceding buckets, which always hold enough values.
-    """
-    keys, order = list(keys), list(order)
-    bucket = bucket if bucket is not None else F.date_trunc("hour", F.col(order[0]))
-    b = df.withColumn("_bkt", bucket)
-    w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
-    b = b.withColumn("_in", F.collect_list(F.struct(F.col(value).alias("v"))).over(w.rowsBetween(-n, -1)))
-    tails = b.groupBy(*keys, "_bkt").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("v")))),
-            lambda s: F.struct(s["v"].alias("v")),
-        ).alias("_all")
-    ).select(*keys, "_bkt", _last(F.col("_all"), n).alias("_tail"))
-    wb = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(-n, -1)
-    carry = tails.select(
-        *keys,
-        "_bkt",
-        F.flatten(F.collect_list("_tail").over(wb)).alias("_carry"),
-    )
-    j = b.alias("x").join(
-        carry.alias("c"), _null_safe_on(b.alias("x"), carry.alias("c"), keys) & (F.col("x._bkt") == F.col("c._bkt")), "left"
-    )
-    full = F.concat(F.coalesce(F.col("c._carry"), F.array().cast("array<struct<v:" + df.schema[value].dataType.simpleString() + ">>")), F.col("x._in"))
-    last_n = _last(full, n)
-    return j.select(*[F.col(f"x.{c}") for c in df.columns], F.transform(last_n, lambda s: s["v"]).alias(out))
-
-
-def _last(arr: Column, n: int) -> Column:
-    """The last ``n`` elements (all of them when there are fewer)."""
-    return F.when(F.size(arr) > n, F.slice(arr, -n, n)).otherwise(arr)
+    """Cut each key's series into buckets and copy into every bucket the up to
+    ``n`` rows of the key that precede it (or follow it, with ``after``).
 
-
-def previous_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    n: int,
-    out: str = "previous",
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Add ``out``: the values of ``value`` in the up to ``n`` rows before each
-    row of its key (oldest first, nulls kept), without one task per key.
-
-    Rows are windowed per (key, bucket); the first rows of a bucket take the
-    rest of their frame from a carried tail: the last ``n`` values of the
-    key before the bucket.  The tail is built on the per-bucket table (one
-    row per key and bucket): each bucket's own last ``n`` values, gathered
-    over the ``n`` preceding buckets, which always hold enough values.
+    Adds ``_bucket`` and ``_copy``.  Frames of up to ``n`` rows back (or ahead)
+    are then whole within (key, ``_bucket``); drop the copies once they are
+    evaluated.  ``order`` must be a total order that starts with a timestamp.
+    Keys may be null; null keys form their own series.
     """
-    keys, order = list(keys), list(order)
-    bucket = bucket if bucket is not None else F.date_trunc("hour", F.col(order[0]))
-    b = df.withColumn("_bkt", bucket)
-    w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
-    b = b.withColumn("_in", F.collect_list(F.struct(F.col(value).alias("v"))).over(w.rowsBetween(-n, -1)))
-    tails = b.groupBy(*keys, "_bkt").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("v")))),
-            lambda s: F.struct(s["v"].alias("v")),
-        ).alias("_all")
-    ).select(*keys, "_bkt", _last(F.col("_all"), n).alias("_tail"))
-    wb = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(-n, -1)
-    carry = tails.select(
-        *keys,
-        "_bkt",
-        F.flatten(F.collect_list("_tail").over(wb)).alias("_carry"),
+    towards = (lambda c: F.col(c).asc()) if after else (lambda c: F.col(c).desc())
+    rows = df.withColumn("_bucket", F.date_trunc(unit, F.col(order[0])))
+    inward = Window.partitionBy(*keys, "_bucket").orderBy(*map(towards, order))
+    edges = (
+        rows.withColumn("_place", F.row_number().over(inward))
+        .where(F.col("_place") <= n)
+        .groupBy(*keys, "_bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("_place", F.struct(*df.columns).alias("row")))).alias("edge"))
     )
-    j = b.alias("x").join(
-        carry.alias("c"), _null_safe_on(b.alias("x"), carry.alias("c"), keys) & (F.col("x._bkt") == F.col("c._bkt")), "left"
+    # From each bucket, the neighbours in the order in which they are met.
+    around = Window.partitionBy(*keys).orderBy(towards("_bucket")).rowsBetween(1, n)
+    copies = (
+        edges.select("_bucket", F.flatten(F.collect_list("edge").over(around)).alias("near"))
+        .select("_bucket", F.explode(F.slice("near", 1, n)).alias("near"))
+        .select("near.row.*", "_bucket", F.lit(True).alias("_copy"))
     )
-    full = F.concat(F.coalesce(F.col("c._carry"), F.array().cast("array<struct<v:" + df.schema[value].dataType.simpleString() + ">>")), F.col("x._in"))
-    last_n = _last(full, n)
-    return j.select(*[F.col(f"x.{c}") for c in df.columns], F.transform(last_n, lambda s: s["v"]).alias(out))
+    return rows.withColumn("_copy", F.lit(False)).unionByName(copies)
 
 
-def fill_gaps(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    bucket: Column | None = None,
-) -> DataFrame:
+def fill_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Fill nulls of ``columns`` from the next non-null value later in the
-    key's order, then from the previous non-null value.
+    key's order, then from the previous one.
 
-    Within each (key, bucket) the nearest values come from bounded windows;
-    values from other buckets come from a scan over the per-bucket table of
-    first and last non-null values (one row per key and bucket).
+    ``df`` has ``_bucket``.  Running frames find values inside the bucket; a
+    scan over one row per key and bucket supplies the rest.
     """
-    keys, order, columns = list(keys), list(order), list(columns)
-    bucket = bucket if bucket is not None else F.date_trunc("hour", F.col(order[0]))
-    b = df.withColumn("_bkt", bucket)
-    # Running frames only (evaluated incrementally): the next non-null value
-    # is the running last non-null in reversed order.
-    fwd = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rev = (
-        Window.partitionBy(*keys, "_bkt")
-        .orderBy(*[F.col(c).desc() for c in order])
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    b = b.withColumns({f"_nx_{c}": F.last(c, ignorenulls=True).over(rev) for c in columns})
-    b = b.withColumns({f"_pv_{c}": F.last(c, ignorenulls=True).over(fwd) for c in columns})
-    ends = b.groupBy(*keys, "_bkt").agg(
-        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_bf_{c}") for c in columns],
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_bl_{c}") for c in columns],
-    )
-    later = Window.partitionBy(*keys).orderBy(F.col("_bkt").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    groups = [*keys, "_bucket"]
+    forth = Window.partitionBy(*groups).orderBy(*order)
+    back = Window.partitionBy(*groups).orderBy(*[F.col(c).desc() for c in order])
+    running = (Window.unboundedPreceding, 0)
+    b = df.withColumns(
+        {f"_next_{c}": F.last(c, ignorenulls=True).over(back.rowsBetween(*running)) for c in columns}
+        | {"_ends": F.row_number().over(back) == 1}
+    ).withColumns(
+        {f"_prev_{c}": F.last(c, ignorenulls=True).over(forth.rowsBetween(*running)) for c in columns}
+        | {"_begins": F.row_number().over(forth) == 1}
+    )
+    ends = b.groupBy(*groups).agg(
+        F.max(F.when(F.col("_begins"), F.struct(*[f"_next_{c}" for c in columns]))).alias("first"),
+        F.max(F.when(F.col("_ends"), F.struct(*[f"_prev_{c}" for c in columns]))).alias("last"),
+    )
+    buckets = Window.partitionBy(*keys)
+    later = buckets.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = buckets.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.select(
-        *keys,
-        "_bkt",
-        *[F.last(f"_bf_{c}", ignorenulls=True).over(later).alias(f"_ln_{c}") for c in columns],
-        *[F.last(f"_bl_{c}", ignorenulls=True).over(earlier).alias(f"_ep_{c}") for c in columns],
-    )
-    j = b.alias("x").join(
-        ends.alias("e"), _null_safe_on(b.alias("x"), ends.alias("e"), keys) & (F.col("x._bkt") == F.col("e._bkt")), "left"
+        *groups,
+        *[F.last(f"first._next_{c}", ignorenulls=True).over(later).alias(f"_later_{c}") for c in columns],
+        *[F.last(f"last._prev_{c}", ignorenulls=True).over(earlier).alias(f"_earlier_{c}") for c in columns],
     )
+    same = F.lit(True)
+    for c in groups:
+        same = same & F.col(f"x.{c}").eqNullSafe(F.col(f"e.{c}"))
     filled = {
-        c: F.coalesce(F.col(f"x._nx_{c}"), F.col(f"e._ln_{c}"), F.col(f"x._pv_{c}"), F.col(f"e._ep_{c}")) for c in columns
+        c: F.coalesce(f"x._next_{c}", f"e._later_{c}", f"x._prev_{c}", f"e._earlier_{c}") for c in columns
     }
-    others = [c for c in df.columns if c not in columns]
-    return j.select(*[F.col(f"x.{c}") for c in others], *[v.alias(k) for k, v in filled.items()]).select(*df.columns)
-
-
-def previous_sums(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    n: int,
-    prefix: str = "prev_",
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Add ``<prefix>rows``, ``<prefix>count``, ``<prefix>sum`` and
-    ``<prefix>sumsq``: the number of rows, non-null values, and the sum and
-    sum of squares of ``value`` over the up to ``n`` rows before each row of
-    its key.
-
-    Rows are windowed per (key, bucket) with native frame aggregates; the
-    first rows of a bucket add the remainder from the carried tail of earlier
-    buckets, whose suffix sums are computed once per bucket (see
-    ``previous_values``), so each row costs O(1) and no task holds a whole
-    key.
-    """
-    keys, order = list(keys), list(order)
-    bucket = bucket if bucket is not None else F.date_trunc("hour", F.col(order[0]))
-    v = F.col(value).cast("double")
-    b = df.withColumn("_bkt", bucket)
-    frame = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(-n, -1)
-    b = b.withColumns(
-        {
-            "_in_rows": F.count(F.lit(1)).over(frame),
-            "_in_cnt": F.count(v).over(frame),
-            "_in_sum": F.sum(v).over(frame),
-            "_in_sq": F.sum(v * v).over(frame),
-        }
-    )
-    tails = b.groupBy(*keys, "_bkt").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], v.alias("v")))),
-            lambda s: F.struct(s["v"].alias("v")),
-        ).alias("_all")
-    ).select(*keys, "_bkt", _last(F.col("_all"), n).alias("_tail"))
-    wb = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(-n, -1)
-    carry = tails.select(*keys, "_bkt", _last(F.flatten(F.collect_list("_tail").over(wb)), n).alias("_carry"))
-    # Suffix aggregates of the carried values: entry m covers the last m.
-    ms = F.sequence(F.lit(1), F.lit(n))
-
-    def suffix(fn):
-        return F.transform(
-            ms,
-            lambda m: F.aggregate(
-                _last_dyn(F.col("_carry"), m), F.lit(0.0), lambda acc, s: acc + fn(s["v"])
-            ),
-        )
-
-    carry = carry.select(
-        *keys,
-        "_bkt",
-        F.transform(ms, lambda m: F.least(m, F.size("_carry"))).alias("_c_rows"),
-        suffix(lambda x: F.when(x.isNotNull(), 1.0).otherwise(0.0)).alias("_c_cnt"),
-        suffix(lambda x: F.coalesce(x, F.lit(0.0))).alias("_c_sum"),
-        suffix(lambda x: F.coalesce(x * x, F.lit(0.0))).alias("_c_sq"),
-    )
-    j = b.alias("x").join(
-        carry.alias("c"), _null_safe_on(b.alias("x"), carry.alias("c"), keys) & (F.col("x._bkt") == F.col("c._bkt")), "left"
-    )
-    need = (F.lit(n) - F.col("x._in_rows")).cast("int")
-
-    def extra(arr: str) -> Column:
-        return F.when(need > 0, F.coalesce(F.try_element_at(F.col(f"c.{arr}"), need), F.lit(0))).otherwise(F.lit(0))
-
-    cnt = F.col("x._in_cnt") + extra("_c_cnt").cast("long")
-    return j.select(
-        *[F.col(f"x.{c}") for c in df.columns],
-        (F.col("x._in_rows") + extra("_c_rows")).cast("long").alias(f"{prefix}rows"),
-        cnt.alias(f"{prefix}count"),
-        F.when(cnt > 0, F.coalesce(F.col("x._in_sum"), F.lit(0.0)) + extra("_c_sum")).alias(f"{prefix}sum"),
-        F.when(cnt > 0, F.coalesce(F.col("x._in_sq"), F.lit(0.0)) + extra("_c_sq")).alias(f"{prefix}sumsq"),
-    )
-
-
-def _last_dyn(arr: Column, m: Column) -> Column:
-    return F.when(F.size(arr) > m, F.slice(arr, -m, m)).otherwise(arr)
-
-
-def _field_as_v(name: str):
-    return lambda s: F.struct(s[name].alias("v"))
-
-
-def bucket_tails(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], depth: int) -> DataFrame:
-    """Per (key, bucket ``_bkt``): for each value column, the last ``depth``
-    values of the key before the bucket (``_carry_<v>``, oldest first) and
-    the bucket's first value (``_c0_<v>``), from the per-bucket table only."""
-    keys, order, values = list(keys), list(order), list(values)
-    tails = df.groupBy(*keys, "_bkt").agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values]))).alias("_all")
-    )
-    tails = tails.select(
-        *keys,
-        "_bkt",
-        *[_last(F.transform("_all", _field_as_v(v)), depth).alias(f"_t_{v}") for v in values],
-    )
-    wb = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(-depth, -1)
-    return tails.select(
-        *keys,
-        "_bkt",
-        *[_last(F.flatten(F.collect_list(f"_t_{v}").over(wb)), depth).alias(f"_carry_{v}") for v in values],
+    return b.alias("x").join(ends.alias("e"), same, "left").select(
+        *[filled[c].alias(c) if c in filled else F.col(f"x.{c}") for c in df.columns]
     )
-
-
-def fill_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Fill nulls of ``columns`` from the next non-null value later in the
-    key's order, then from the previous one.  Running frames per
-    (key, ``_bkt``) find values inside the bucket; a scan over the per-bucket
-    table of first and last non-null values supplies the rest."""
-    keys, order, columns = list(keys), list(order), list(columns)
-    fwd = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rev = (
-        Window.partitionBy(*keys, "_bkt")
-        .orderBy(*[F.col(c).desc() for c in order])
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    b = df.withColumns({f"_nx_{c}": F.last(c, ignorenulls=True).over(rev) for c in columns})
-    b = b.withColumns({f"_pv_{c}": F.last(c, ignorenulls=True).over(fwd) for c in columns})
-    ends = df.groupBy(*keys, "_bkt").agg(
-        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_bf_{c}") for c in columns],
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_bl_{c}") for c in columns],
-    )
-    later = Window.partitionBy(*keys).orderBy(F.col("_bkt").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.select(
-        *keys,
-        "_bkt",
-        *[F.last(f"_bf_{c}", ignorenulls=True).over(later).alias(f"_ln_{c}") for c in columns],
-        *[F.last(f"_bl_{c}", ignorenulls=True).over(earlier).alias(f"_ep_{c}") for c in columns],
-    )
-    j = b.alias("x").join(
-        ends.alias("e"), _null_safe_on(b.alias("x"), ends.alias("e"), keys) & (F.col("x._bkt") == F.col("e._bkt")), "left"
-    )
-    filled = {
-        c: F.coalesce(F.col(f"x._nx_{c}"), F.col(f"e._ln_{c}"), F.col(f"x._pv_{c}"), F.col(f"e._ep_{c}")) for c in columns
-    }
-    others = [c for c in df.columns if c not in columns]
-    return j.select(*[F.col(f"x.{c}") for c in others], *[v.alias(k) for k, v in filled.items()]).select(*df.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitflow.functions.calendar import cyclical_columns
-from transitflow.operators.sequence import bucket_tails, fill_gaps, previous_sums, with_neighbour
+from transitflow.operators.sequence import fill_gaps, with_neighbour, with_overlap
 
 
 def _z(value: Column, mean: Column, std: Column) -> Column:
@@ -90,12 +90,22 @@ SELECT route_id, stop_sequence, 'inbound' AS direction,
 """
 
 
-def _stats_from_sums(prefix: str = "prev_") -> tuple[Column, Column]:
-    """Mean and sample std (null below two values) from count, sum and sum of squares."""
-    n, sm, sq = F.col(f"{prefix}count"), F.col(f"{prefix}sum"), F.col(f"{prefix}sumsq")
-    mean = F.when(n > 0, sm / n)
-    var = F.greatest((sq - sm * sm / n) / (n - 1), F.lit(0.0))
-    return mean, F.when(n >= 2, F.sqrt(var))
+def _history(df: DataFrame, key: str, order: tuple[str, ...], value: str, n: int) -> DataFrame:
+    """Add what the up to ``n`` rows before each row of its key hold: their
+    number, non-null values, mean and sample std (null below two values)."""
+    before = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(-n, -1)
+    return (
+        with_overlap(df, [key], order, n)
+        .withColumns(
+            {
+                "rows": F.count(F.lit(1)).over(before),
+                "present": F.count(value).over(before),
+                "rolling_mean": F.avg(value).over(before),
+                "rolling_std": F.stddev_samp(value).over(before),
+            }
+        )
+        .where(~F.col("_copy"))
+    )
 
 
 def rolling_zscore(
@@ -109,14 +119,13 @@ def rolling_zscore(
 ) -> DataFrame:
     """z-score of each row against the previous ``window_size`` rows of its key.
 
-    The frame sums come from ``previous_sums``, which windows per (key, hour)
-    and adds the carried tail of earlier hours, so a busy vehicle's series is
-    spread over many tasks.
+    Windows run per key and day, so a busy vehicle's series is spread over
+    many tasks.
     """
     base = df.select(id_col, key, *[c for c in order if c not in (id_col, key)], F.col(metric).cast("double").alias("metric"))
-    prev = previous_sums(base, [key], list(order), "metric", window_size)
-    mean, std = _stats_from_sums()
-    out = prev.select(id_col, key, order[0], "metric", mean.alias("rolling_mean"), std.alias("rolling_std"))
+    out = _history(base, key, order, "metric", window_size).select(
+        id_col, key, order[0], "metric", "rolling_mean", "rolling_std"
+    )
     out = out.withColumn("z_score", _z(F.col("metric"), F.col("rolling_mean"), F.col("rolling_std")))
     az = F.abs("z_score")
     return out.withColumns(
@@ -144,20 +153,9 @@ def occupancy_anomalies(pings: DataFrame, window_size: int = 10, threshold: floa
     """Rows more than ``threshold`` sample stds from the previous ``window_size``
     readings; rows with a short or incomplete history are not scored."""
     base = pings.select("ping_id", "vehicle_id", "ts", "occupancy_level", F.col("occupancy_level").cast("double").alias("occ"))
-    prev = previous_sums(base, ["vehicle_id"], ["ts", "ping_id"], "occ", window_size)
-    mean, std = _stats_from_sums()
-    s = prev.select(
-        "ping_id",
-        "vehicle_id",
-        "occupancy_level",
-        F.col("prev_rows").alias("rows"),
-        F.col("prev_count").alias("nn"),
-        mean.alias("rolling_mean"),
-        std.alias("rolling_std"),
-    )
-    s = s.where(
+    s = _history(base, "vehicle_id", ("ts", "ping_id"), "occ", window_size).where(
         (F.col("rows") == window_size)
-        & (F.col("nn") == window_size)
+        & (F.col("present") == window_size)
         & (F.col("rolling_std") != 0)
         & F.col("occupancy_level").isNotNull()
     ).withColumn("z_score", (F.col("occupancy_level") - F.col("rolling_mean")) / F.col("rolling_std"))
@@ -197,110 +195,40 @@ def anomaly_features(
     lags=(1, 2, 6, 12),
     key: str = "vehicle_id",
     order=("ts", "ping_id"),
-    bucket_unit: str = "hour",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rolling mean/std/z over the current row and up to w-1 before it, lags,
     and cyclical time per row; derived gaps are filled backward, then forward,
     within the key.
 
-    Work is split by (vehicle, ``bucket_unit``), an hour by default, so a
-    vehicle's series never sits in one task ('day' suits sparse feeds): frame sums run inside each bucket on
-    values shifted by the bucket's first value (for stable variances), the
-    first rows of a bucket add suffix sums of the carried tail of earlier
-    hours, lags reach into that tail, and gap filling scans bucket ends.  No
-    task holds a whole vehicle series.
+    Windows run per key and day, with copies of the rows before each day, so no
+    task holds a whole vehicle series.  ``keep`` names columns of ``order`` and
+    ``features`` (as double) to return as well.
     """
-    order = list(order)
-    keep = ["ping_id", key] + [c for c in order if c not in ("ping_id", key)]
-    depth = max(max(windows) - 1, max(lags))
-    base = pings.select(*keep, *[F.col(f).cast("double").alias(f) for f in features]).withColumn(
-        "_bkt", F.date_trunc(bucket_unit, F.col(order[0]))
-    )
-    carry = bucket_tails(base, [key], order, list(features), depth)
-    ordered = Window.partitionBy(key, "_bkt").orderBy(*order)
-    x = base.withColumn("_rank", F.row_number().over(ordered))
-    firsts = x.groupBy(key, "_bkt").agg(
-        *[F.min_by(f, F.when(F.col(f).isNotNull(), F.struct(*order))).alias(f"_c0_{f}") for f in features]
-    )
-    ms = F.sequence(F.lit(1), F.lit(depth))
-
-    def suffix(arr: Column, fn) -> Column:
-        return F.transform(
-            ms, lambda m: F.aggregate(_last_n(arr, m), F.lit(0.0), lambda acc, s: acc + fn(s["v"]))
-        )
-
-    carry = carry.join(firsts, [key, "_bkt"], "left")
-    cols = []
+    base = pings.select(key, *order, *[F.col(f).cast("double").alias(f) for f in features])
+    rows = with_overlap(base, [key], order, max(*windows, *lags) if lags else max(windows))
+    series = Window.partitionBy(key, "_bucket").orderBy(*order)
+    derived: dict[str, Column] = {}
     for f in features:
-        c0 = F.coalesce(F.col(f"_c0_{f}"), F.lit(0.0))
-        arr = F.col(f"_carry_{f}")
-        cols += [
-            suffix(arr, lambda v: F.when(v.isNotNull(), 1.0).otherwise(0.0)).alias(f"_sc_{f}"),
-            suffix(arr, lambda v, c0=c0: F.coalesce(v - c0, F.lit(0.0))).alias(f"_ss_{f}"),
-            suffix(arr, lambda v, c0=c0: F.coalesce((v - c0) * (v - c0), F.lit(0.0))).alias(f"_sq_{f}"),
-            F.transform(arr, lambda s: s["v"]).alias(f"_cv_{f}"),
-        ]
-    # In-bucket window sums and lags first, on narrow rows; the carried
-    # arrays join afterwards so no sort has to move them.
-    x = x.join(firsts, [key, "_bkt"], "left")
-    partial: list[str] = []
-    for f in features:
-        xs = F.col(f) - F.coalesce(F.col(f"_c0_{f}"), F.lit(0.0))
-        for wsz in windows:
-            fr = ordered.rowsBetween(1 - wsz, 0)
-            x = x.withColumns(
-                {
-                    f"_in_n_{f}_{wsz}": F.count(f).over(fr),
-                    f"_in_s_{f}_{wsz}": F.coalesce(F.sum(xs).over(fr), F.lit(0.0)),
-                    f"_in_q_{f}_{wsz}": F.coalesce(F.sum(xs * xs).over(fr), F.lit(0.0)),
-                }
-            )
-            partial += [f"_in_n_{f}_{wsz}", f"_in_s_{f}_{wsz}", f"_in_q_{f}_{wsz}"]
-        for k in lags:
-            x = x.withColumn(f"_in_lag_{f}_{k}", F.lag(f, k).over(ordered))
-            partial.append(f"_in_lag_{f}_{k}")
-    x = x.join(carry.select(key, "_bkt", *cols), [key, "_bkt"], "left")
-    names: list[str] = []
-    for f in features:
-        c0 = F.coalesce(F.col(f"_c0_{f}"), F.lit(0.0))
-        for wsz in windows:
-            need = (F.lit(wsz) - F.col("_rank")).cast("int")
-
-            def extra(arr: str, need=need) -> Column:
-                return F.when(need > 0, F.coalesce(F.try_element_at(F.col(arr), need), F.lit(0.0))).otherwise(0.0)
-
-            x = x.withColumns(
-                {
-                    f"_n_{f}_{wsz}": F.col(f"_in_n_{f}_{wsz}") + extra(f"_sc_{f}"),
-                    f"_s_{f}_{wsz}": F.col(f"_in_s_{f}_{wsz}") + extra(f"_ss_{f}"),
-                    f"_q_{f}_{wsz}": F.col(f"_in_q_{f}_{wsz}") + extra(f"_sq_{f}"),
-                }
+        for size in windows:
+            frame = series.rowsBetween(1 - size, 0)
+            derived[f"{f}_mean_{size}"] = F.avg(f).over(frame)
+            # One value has no spread.
+            derived[f"{f}_std_{size}"] = F.when(
+                F.count(f).over(frame) > 0, F.coalesce(F.stddev_samp(f).over(frame), F.lit(0.0))
             )
-            nn, ss, qq = F.col(f"_n_{f}_{wsz}"), F.col(f"_s_{f}_{wsz}"), F.col(f"_q_{f}_{wsz}")
-            mean = F.when(nn > 0, c0 + ss / nn)
-            var = F.greatest((qq - ss * ss / nn) / (nn - 1), F.lit(0.0))
-            x = x.withColumns(
-                {
-                    f"{f}_mean_{wsz}": mean,
-                    f"{f}_std_{wsz}": F.when(nn == 1, F.lit(0.0)).when(nn >= 2, F.sqrt(var)),
-                }
-            ).withColumn(f"{f}_z_{wsz}", (F.col(f) - F.col(f"{f}_mean_{wsz}")) / (F.col(f"{f}_std_{wsz}") + 1e-8))
-            names += [f"{f}_mean_{wsz}", f"{f}_std_{wsz}", f"{f}_z_{wsz}"]
+            derived[f"{f}_z_{size}"] = F.lit(None).cast("double")
         for k in lags:
-            back = (F.lit(k) - F.col("_rank") + 1).cast("int")
-            from_carry = F.when(F.size(f"_cv_{f}") >= back, F.try_element_at(F.col(f"_cv_{f}"), -back))
-            x = x.withColumn(
-                f"{f}_lag_{k}", F.when(F.col("_rank") > k, F.col(f"_in_lag_{f}_{k}")).otherwise(from_carry)
-            )
-            names.append(f"{f}_lag_{k}")
-    derived = x.select(key, "_bkt", *[c for c in keep if c != key], *names)
-    filled = fill_gaps(derived, [key], order, names)
-    cyc = cyclical_columns(order[0], with_month=False)
-    return filled.select("ping_id", key, *names, *[c.alias(n) for n, c in cyc.items()])
-
-
-def _last_n(arr: Column, m: Column) -> Column:
-    return F.when(F.size(arr) > m, F.slice(arr, -m, m)).otherwise(arr)
+            derived[f"{f}_lag_{k}"] = F.lag(f, k).over(series)
+    scores = {
+        f"{f}_z_{size}": (F.col(f) - F.col(f"{f}_mean_{size}")) / (F.col(f"{f}_std_{size}") + 1e-8)
+        for f in features
+        for size in windows
+    }
+    rows = rows.withColumns(derived).where(~F.col("_copy")).drop("_copy").withColumns(scores)
+    filled = fill_gaps(rows, [key], order, list(derived))
+    cyclical = cyclical_columns(order[0], with_month=False)
+    return filled.select("ping_id", key, *keep, *derived, *[c.alias(n) for n, c in cyclical.items()])
 
 
 def fit_scalers(rows: DataFrame, features=("speed", "occupancy_level")) -> DataFrame:

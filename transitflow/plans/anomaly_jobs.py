@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,33 +16,33 @@ from transitflow.sources.tables import read_table
 # Features the detectors use: current speed and occupancy, their 24-ping
 # z-scores, and the hour of day as a cycle.
 DETECTOR_FEATURES = ["speed", "occupancy_level", "speed_z_24", "occupancy_level_z_24", "hour_sin", "hour_cos"]
+DIMS = len(DETECTOR_FEATURES)
+# Rows that scalers and models of the reconstruction detector are fitted on.
+TRAINING = F.col("ts") < F.lit(TRAIN_SPLIT_AT).cast("timestamp")
 
 
 def detector_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pings = read_table(spark, tables_dir, "gps_pings")
-    feats = tsr.anomaly_features(pings)
-    raw = pings.select(
-        "ping_id", "ts", F.col("speed").cast("double").alias("speed_raw"), F.col("occupancy_level").cast("double").alias("occ_raw")
+    """Per ping: the detectors' features, with gaps in speed and occupancy
+    filled by their recent mean."""
+    derived = tsr.anomaly_features(
+        read_table(spark, tables_dir, "gps_pings"), keep=("ts", "speed", "occupancy_level")
     )
-    out = feats.join(raw, "ping_id").select(
+    out = derived.select(
         "ping_id",
         "vehicle_id",
         "ts",
-        F.coalesce("speed_raw", "speed_mean_6").alias("speed"),
-        F.coalesce("occ_raw", "occupancy_level_mean_6").alias("occupancy_level"),
-        "speed_z_24",
-        "occupancy_level_z_24",
-        "hour_sin",
-        "hour_cos",
+        F.coalesce("speed", "speed_mean_6").alias("speed"),
+        F.coalesce("occupancy_level", "occupancy_level_mean_6").alias("occupancy_level"),
+        *DETECTOR_FEATURES[2:],
     )
-    # Detectors scan these rows several times (scaling, sampling, scoring,
-    # thresholds); materialise them once in the shared checkpoint folder.
+    # Detectors scan these rows several times (scaling, sampling, scoring);
+    # materialise them once in the shared checkpoint folder.
     checkpoint_dir(spark)
-    return out.checkpoint(eager=True)
+    return out.checkpoint()
 
 
 def _rows(feats: DataFrame) -> DataFrame:
-    return an.feature_matrix(feats, DETECTOR_FEATURES)
+    return an.feature_matrix(feats.withColumn("entity", F.col("vehicle_id")), DETECTOR_FEATURES, keep=("entity", "ts"))
 
 
 def _out(det: DataFrame) -> DataFrame:
@@ -48,77 +50,67 @@ def _out(det: DataFrame) -> DataFrame:
 
 
 def isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = an.standardize(_rows(detector_features(spark, tables_dir)), len(DETECTOR_FEATURES))
-    return _out(an.isolation_forest(rows))
+    return _out(an.isolation_forest(an.standardize(_rows(detector_features(spark, tables_dir)), DIMS)))
 
 
 def one_class_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = an.standardize(_rows(detector_features(spark, tables_dir)), len(DETECTOR_FEATURES))
-    return _out(an.one_class_rff(rows, len(DETECTOR_FEATURES)))
-
-
-def _train_ids(feats: DataFrame) -> DataFrame:
-    return feats.where(F.col("ts") < F.lit(TRAIN_SPLIT_AT).cast("timestamp")).select(F.col("ping_id").alias("row_id"))
+    return _out(an.one_class_rff(an.standardize(_rows(detector_features(spark, tables_dir)), DIMS), DIMS))
 
 
 def reconstruction_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = detector_features(spark, tables_dir)
-    return _out(an.reconstruction_anomalies(_rows(feats), _train_ids(feats), len(DETECTOR_FEATURES)))
+    return _out(an.reconstruction_anomalies(_rows(detector_features(spark, tables_dir)), TRAINING, DIMS))
 
 
 def sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = detector_features(spark, tables_dir)
-    key = feats.select(F.col("ping_id").alias("row_id"), F.col("vehicle_id").alias("entity"), "ts")
-    return _out(an.sequence_anomalies(_rows(feats), key, len(DETECTOR_FEATURES)))
-
-
-def _detections(spark: SparkSession, tables_dir: str, feats: DataFrame) -> DataFrame:
-    dims = len(DETECTOR_FEATURES)
-    rows = _rows(feats).cache()
-    std = an.standardize(rows, dims).cache()
-    key = feats.select(F.col("ping_id").alias("row_id"), F.col("vehicle_id").alias("entity"), "ts")
-    parts = [
-        an.isolation_forest(std),
-        an.one_class_rff(std, dims),
-        an.reconstruction_anomalies(rows, _train_ids(feats), dims),
-        an.sequence_anomalies(rows, key, dims),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _out(an.sequence_anomalies(_rows(detector_features(spark, tables_dir)), DIMS))
+
+
+def _detections(feats: DataFrame) -> DataFrame:
+    rows = _rows(feats)
+    scaled = an.standardize(rows, DIMS)
+    return reduce(
+        DataFrame.unionByName,
+        [
+            an.isolation_forest(scaled),
+            an.one_class_rff(scaled, DIMS),
+            an.reconstruction_anomalies(rows, TRAINING, DIMS),
+            an.sequence_anomalies(rows, DIMS),
+        ],
+    )
 
 
 def ensemble_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = detector_features(spark, tables_dir).cache()
-    e = an.ensemble(_detections(spark, tables_dir, feats))
-    return e.select(F.col("row_id").alias("ping_id"), "vote_share", "ensemble_score", "methods", "is_anomaly")
+    votes = an.ensemble(_detections(detector_features(spark, tables_dir)))
+    return votes.select(F.col("row_id").alias("ping_id"), "vote_share", "ensemble_score", "methods", "is_anomaly")
 
 
 def classify_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = detector_features(spark, tables_dir).cache()
-    e = an.ensemble(_detections(spark, tables_dir, feats)).where(F.col("is_anomaly"))
-    return an.classify(e.select("row_id"), feats, DETECTOR_FEATURES).select(
-        F.col("row_id").alias("ping_id"), "anomaly_type"
-    )
+    feats = detector_features(spark, tables_dir)
+    flagged = an.ensemble(_detections(feats)).where("is_anomaly")
+    return an.classify(flagged, feats).select(F.col("row_id").alias("ping_id"), "anomaly_type")
 
 
 def anomaly_detection_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per method (and the ensemble): rows scored, rows flagged, flag rate,
     first and last flagged time, and the most common anomaly type."""
-    feats = detector_features(spark, tables_dir).cache()
-    det = _detections(spark, tables_dir, feats).cache()
-    ens = an.ensemble(det)
-    ens_rows = ens.select("row_id", F.lit("ensemble").alias("method"), F.col("ensemble_score").alias("score"), F.col("is_anomaly").cast("int").alias("flag"))
-    allrows = det.unionByName(ens_rows)
-    types = an.classify(ens.where(F.col("is_anomaly")).select("row_id"), feats, DETECTOR_FEATURES)
-    ts = feats.select(F.col("ping_id").alias("row_id"), "ts")
-    j = allrows.join(ts, "row_id").join(types, "row_id", "left")
-    return j.groupBy("method").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("flag").cast("long").alias("flagged"),
-        (100.0 * F.avg("flag")).alias("rate_pct"),
-        F.min(F.when(F.col("flag") == 1, F.col("ts"))).alias("first_flagged"),
-        F.max(F.when(F.col("flag") == 1, F.col("ts"))).alias("last_flagged"),
-        F.mode(F.when(F.col("flag") == 1, F.col("anomaly_type"))).alias("main_type"),
+    feats = detector_features(spark, tables_dir)
+    found = _detections(feats)
+    votes = an.ensemble(found).checkpoint()
+    decided = votes.select("row_id", F.lit("ensemble").alias("method"), F.col("is_anomaly").cast("int").alias("flag"))
+    flags = found.select("row_id", "method", "flag").unionByName(decided)
+    types = an.classify(votes.where("is_anomaly"), feats)
+    times = feats.select(F.col("ping_id").alias("row_id"), "ts")
+    flagged = F.col("flag") == 1
+    return (
+        flags.join(times, "row_id")
+        .join(types, "row_id", "left")
+        .groupBy("method")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("flag").cast("long").alias("flagged"),
+            (100.0 * F.avg("flag")).alias("rate_pct"),
+            F.min(F.when(flagged, F.col("ts"))).alias("first_flagged"),
+            F.max(F.when(flagged, F.col("ts"))).alias("last_flagged"),
+            F.mode(F.when(flagged, F.col("anomaly_type"))).alias("main_type"),
+        )
     )

@@ -40,15 +40,15 @@ def congestion_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_congestion(
     spark: SparkSession, tables_dir: str, as_of: str = RUSH_REPORT_AS_OF
 ) -> DataFrame:
-    return cg.recent_congestion(cg.route_congestion(_pings(spark, tables_dir)), as_of)
+    pings = cg.pings_behind(_pings(spark, tables_dir), as_of, "15 MINUTES")
+    return cg.recent_congestion(cg.route_congestion(pings), as_of)
 
 
 def congestion_history(
     spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, days: int = 7, routes=None
 ) -> DataFrame:
-    return cg.congestion_history(
-        cg.route_congestion(_pings(spark, tables_dir)), as_of, days, routes
-    )
+    pings = cg.pings_behind(_pings(spark, tables_dir), as_of, f"{int(days)} DAYS")
+    return cg.congestion_history(cg.route_congestion(pings), as_of, days, routes)
 
 
 def congestion_overview(
@@ -63,7 +63,7 @@ def congestion_overview(
 
 def status_bands(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     pings = _pings(spark, tables_dir)
-    return cg.status_bands(pings, cg.route_congestion(pings), as_of)
+    return cg.status_bands(pings, cg.route_congestion(cg.pings_behind(pings, as_of, "1 HOUR")), as_of)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,8 +82,21 @@ def fare_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fares(spark, tables_dir)
 
 
-def event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dd.event_upsert(_t(spark, tables_dir, "event_notices"))
+def event_upsert(
+    spark: SparkSession, tables_dir: str, stored: str | None = None, out: str | None = None
+) -> DataFrame:
+    """One current row per special event, written to the event table.
+
+    ``stored`` is the folder of an earlier event table: notices received after
+    its last one are merged into it, and the result goes to ``out``, another
+    folder."""
+    notices = _t(spark, tables_dir, "event_notices")
+    if stored is None:
+        return published(dd.event_upsert(notices), "events", out)
+    events = spark.read.parquet(stored)
+    last = events.agg(F.max("last_received_at").alias("last"))
+    new = notices.join(F.broadcast(last), F.col("last").isNull() | (F.col("received_at") > F.col("last"))).drop("last")
+    return published(dd.merge_events(events, new), "events", out)
 
 
 # --- fare flows ---------------------------------------------------------------

@@ -162,9 +162,10 @@ def _vehicle_state(spark: SparkSession, d: str) -> DataFrame:
     pings = _t(spark, d, "gps_pings")
     live = lv.latest_vehicle_positions(pings)
     near = nearby_demand(spark, d)
-    as_of = live.agg(F.max("ts").alias("t"))
-    congestion = cg.route_congestion(pings).crossJoin(F.broadcast(as_of)).where(
-        (F.col("minute") >= F.col("t") - F.expr("INTERVAL 1 HOUR")) & (F.col("minute") <= F.col("t"))
+    # The latest time is read first, so that it can prune the second scan.
+    latest = F.timestamp_micros(F.lit(live.agg(F.unix_micros(F.max("ts"))).first()[0]))
+    congestion = cg.route_congestion(cg.pings_behind(pings, latest, "1 HOUR")).where(
+        (F.col("minute") >= latest - F.expr("INTERVAL 1 HOUR")) & (F.col("minute") <= latest)
     ).groupBy("route_id").agg(F.avg("overall_congestion_score").alias("route_congestion"))
     total = _occupancy(spark, d).agg(F.coalesce(F.sum("occupancy"), F.lit(0)).alias("total_waiting"))
     return (
