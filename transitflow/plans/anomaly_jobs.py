@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.operators import anomaly as an
@@ -17,8 +17,6 @@ from transitflow.sources.tables import read_table
 # z-scores, and the hour of day as a cycle.
 DETECTOR_FEATURES = ["speed", "occupancy_level", "speed_z_24", "occupancy_level_z_24", "hour_sin", "hour_cos"]
 DIMS = len(DETECTOR_FEATURES)
-# Rows that scalers and models of the reconstruction detector are fitted on.
-TRAINING = F.col("ts") < F.lit(TRAIN_SPLIT_AT).cast("timestamp")
 
 
 def detector_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,6 +39,11 @@ def detector_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.checkpoint()
 
 
+def _in_training() -> Column:
+    """Rows that the reconstruction detector is fitted on."""
+    return F.col("ts") < F.lit(TRAIN_SPLIT_AT).cast("timestamp")
+
+
 def _rows(feats: DataFrame) -> DataFrame:
     return an.feature_matrix(feats.withColumn("entity", F.col("vehicle_id")), DETECTOR_FEATURES, keep=("entity", "ts"))
 
@@ -58,7 +61,7 @@ def one_class_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconstruction_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _out(an.reconstruction_anomalies(_rows(detector_features(spark, tables_dir)), TRAINING, DIMS))
+    return _out(an.reconstruction_anomalies(_rows(detector_features(spark, tables_dir)), _in_training(), DIMS))
 
 
 def sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def _detections(feats: DataFrame) -> DataFrame:
         [
             an.isolation_forest(scaled),
             an.one_class_rff(scaled, DIMS),
-            an.reconstruction_anomalies(rows, TRAINING, DIMS),
+            an.reconstruction_anomalies(rows, _in_training(), DIMS),
             an.sequence_anomalies(rows, DIMS),
         ],
     )
