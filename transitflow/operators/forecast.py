@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitflow.functions.bands import severity_band
@@ -175,10 +175,19 @@ class Forecaster:
             os.path.join(path, "params")
         )
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forecaster:
+        """A forecaster that ``save`` wrote."""
+        params = json.loads(spark.read.text(os.path.join(path, "params")).first()[0])
+        params["steps"] = {int(step): chosen for step, chosen in params["steps"].items()}
+        models = {
+            step: PipelineModel.load(os.path.join(path, f"step_{step}")) if chosen["model"] == "linear" else None
+            for step, chosen in params["steps"].items()
+        }
+        return cls(models, params)
 
-def _active():
-    from pyspark.sql import SparkSession
 
+def _active():
     return SparkSession.getActiveSession()
 
 

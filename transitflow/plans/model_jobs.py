@@ -86,18 +86,31 @@ def fit_forecaster(spark: SparkSession, tables_dir: str, model_path: str | None
     )
 
 
-def forecast_recursive(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, horizon: int = 168) -> DataFrame:
-    _, model = _forecaster(spark, tables_dir)
+def _forecaster_at(spark: SparkSession, tables_dir: str, as_of: str, model_path: str | None) -> fc.Forecaster:
+    """The saved forecaster, or one fitted on what was known at ``as_of``."""
+    if model_path:
+        return fc.Forecaster.load(spark, model_path)
+    known = _fares(spark, tables_dir).where(F.col("ts") < F.lit(as_of).cast("timestamp"))
+    return fc.fit_forecaster(fc.make_sequences(fc.graph_snapshots(_t(spark, tables_dir, "stops"), known)))
+
+
+def forecast_recursive(
+    spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, horizon: int = 168, model_path: str | None = None
+) -> DataFrame:
+    """Hourly tap-in forecasts per stop, each step fed back into the next.
+    ``model_path`` names a model that ``fit_forecaster`` saved."""
+    model = _forecaster_at(spark, tables_dir, as_of, model_path)
     windows = fc.last_window(graph_snapshots(spark, tables_dir), as_of)
     return fc.forecast_recursive(windows, model, as_of, horizon)
 
 
 def forecast_demand(
-    spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, horizon: int = 24, locations=None, min_history: int = 24
+    spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, horizon: int = 24, locations=None, min_history: int = 24,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Hourly tap-in forecasts: the fitted model fed recursively for stops
     with at least ``min_history`` hourly rows before ``as_of``, the baseline
-    otherwise; fixed 0.8x - 1.2x band."""
+    otherwise; fixed 0.8x - 1.2x band.  ``model_path`` names a saved model."""
     if not 1 <= horizon <= 168:
         raise ValueError("horizon must be within 1..168")
     fares = _fares(spark, tables_dir)
@@ -108,7 +121,7 @@ def forecast_demand(
     t = F.lit(as_of).cast("timestamp")
     history = demand.where(F.col("period_start") < t).groupBy("stop_id").agg(F.count(F.lit(1)).alias("rows"))
     eligible = stops.join(history.where(F.col("rows") >= min_history), "stop_id", "left_semi")
-    _, model = _forecaster(spark, tables_dir)
+    model = _forecaster_at(spark, tables_dir, as_of, model_path)
     windows = fc.last_window(fc.graph_snapshots(_t(spark, tables_dir, "stops"), fares), as_of).join(eligible, "stop_id", "left_semi")
     modelled = fc.forecast_recursive(windows, model, as_of, horizon).withColumn("method", F.lit("model"))
     rest = stops.join(windows.select("stop_id"), "stop_id", "left_anti")
