@@ -245,3 +245,14 @@ def location_history(trips: DataFrame, station_levels: DataFrame, as_of, days: i
         "o.avg_travel_time",
         F.col("l.congestion_level").cast("int").alias("congestion_level"),
     )
+
+
+LOCATION_HISTORY_SQL = f"""
+WITH c AS (SELECT stop_id, hour_window, max(congestion_level) AS congestion_level
+           FROM ({STATION_CONGESTION_SQL}) GROUP BY 1, 2)
+SELECT origin_stop_id, destination_stop_id, route_id, time_window_start, passenger_count, avg_travel_time,
+       c.congestion_level
+FROM ({OD_TRIPS_SQL}) t LEFT JOIN c ON c.stop_id = t.origin_stop_id AND c.hour_window = t.time_window_start
+WHERE origin_stop_id IS NOT NULL AND time_window_start < TIMESTAMPTZ '2025-03-31 00:00:00+00'
+  AND time_window_start >= TIMESTAMPTZ '2025-03-31 00:00:00+00' - INTERVAL 30 DAY
+"""

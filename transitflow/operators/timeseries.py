@@ -356,3 +356,17 @@ FROM d WINDOW fa AS (PARTITION BY vehicle_id ORDER BY ts, ping_id ROWS BETWEEN C
 
 # DuckDB reference query for ``anomaly_features`` over ``gps_pings``.
 ANOMALY_FEATURES_SQL = _anomaly_features_sql()
+
+
+SCALE_FEATURES_SQL = """
+WITH p AS (SELECT ping_id, ts, CAST(speed AS DOUBLE) AS s, CAST(occupancy_level AS DOUBLE) AS o FROM gps_pings),
+f AS (SELECT min(s) AS s_lo, max(s) - min(s) AS s_range, avg(s) AS s_mean, stddev_pop(s) AS s_std,
+             min(o) AS o_lo, max(o) - min(o) AS o_range, avg(o) AS o_mean, stddev_pop(o) AS o_std
+      FROM p WHERE ts < TIMESTAMPTZ '2025-03-25 00:00:00+00')
+SELECT ping_id,
+       CASE WHEN s_range = 0 THEN s * 0 ELSE (s - s_lo) / s_range END AS speed_minmax,
+       CASE WHEN s_std = 0 THEN s * 0 ELSE (s - s_mean) / s_std END AS speed_std,
+       CASE WHEN o_range = 0 THEN o * 0 ELSE (o - o_lo) / o_range END AS occupancy_level_minmax,
+       CASE WHEN o_std = 0 THEN o * 0 ELSE (o - o_mean) / o_std END AS occupancy_level_std
+FROM p, f
+"""

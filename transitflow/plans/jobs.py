@@ -279,14 +279,12 @@ def scale_features(
 ) -> DataFrame:
     """Scale speed and occupancy with statistics fitted on rows before ``split``.
 
-    With ``stats_path`` the fitted statistics are written there (Parquet) and
-    read back, so later scoring jobs apply exactly the same scaling.
+    The fitted statistics are written to ``stats_path``, by default a new table
+    in the shared folder, so later scoring jobs apply exactly the same scaling.
     """
     pings = _pings(spark, tables_dir)
     stats = tsr.fit_scalers(pings.where(pings.ts < F.lit(split).cast("timestamp")))
-    if stats_path:
-        stats.write.mode("overwrite").parquet(stats_path)
-        stats = spark.read.parquet(stats_path)
+    stats = published(stats, "scalers", stats_path)
     return tsr.apply_scalers(pings, stats)
 
 
