@@ -137,6 +137,17 @@ def test_quotation_counts_less_than_abuse():
     assert scores[0] > scores[1] > scores[2]
 
 
+def test_quoted_insult_scores_below_a_plain_one(spark):
+    # Insults made up for the test; every second document only quotes one.
+    texts = ["an idiot was here", "he wrote the word 'idiot' there"]
+    docs = spark.createDataFrame([(i, f"{texts[i % 2]} {i}") for i in range(42)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        got = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, known).collect()}
+        assert got[40]["toxic_score"] > got[41]["toxic_score"]
+        assert (got[40]["toxic"], got[41]["toxic"]) == (1, 0)
+
+
 def test_toxicity_of_odd_rows(spark):
     columns = "doc_id long, text string, toxic string"
     # Abuse made up for the test.

@@ -39,6 +39,8 @@ ORDINARY = (
 REPORTS = frozenset("called calling mean meaning quote quoted quotes said say saying says term word words wrote".split())
 ADDRESSES = frozenset("u ur ya you your youre yours yourself".split())
 QUOTES = "\"'«»“”„‘’`"
+# Scores of hits are multiples of an eighth, and so are the levels of abuse.
+PARTS = 8
 
 
 class Spotter(NamedTuple):
@@ -276,7 +278,7 @@ def _scored(
     drawn = known.where(F.pmod(F.xxhash64("known_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select(F.col(id_col).alias("known_id"), F.col(text_col).alias("text")).join(drawn, "known_id")
     spotter = build_spotter(lexicon, abusive_stems(texts.select("text", "label")))
-    level = F.least(F.ceil(F.col("abuse")), F.lit(steps)).cast("int")
+    level = F.round(F.least(F.col("abuse"), F.lit(steps)) * PARTS).cast("int")
     scored = stored(abuse_levels(docs, text_col, spotter, batch_chars).withColumn("level", level), "abuse")
     counts = (
         scored.select(F.col(f"row.`{id_col}`").alias("id"), "level")
@@ -294,10 +296,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame
     """Add ``toxic_score`` (0 to 1) and ``toxic`` (1 at the threshold) to ``docs``.
 
     ``labelled`` has an id and ``toxic`` (0 or 1) for some documents.  The
-    level of abuse is cut into ``steps`` steps above 0, and the share of toxic
+    level of abuse is exact up to ``steps`` plain insults, and the share of toxic
     labels at each, never falling with the level, is the score.  Null and empty
-    texts have level 0.  Without any label, level 0 scores 0 and each further
-    step more.  Repeated rows get equal scores.  Input columns named like a
+    texts have level 0.  Without any label, level 0 scores 0, each higher level
+    more, and one plain insult 0.5.  Repeated rows get equal scores.  Input columns named like a
     result are replaced.  ``options`` are those of ``_scored``.
     """
     scored = _scored(docs, labelled, **options)
@@ -310,12 +312,12 @@ def drop_toxic(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
 
 
 def level_rates(counts: dict[int, tuple[int, int]], steps: int) -> list[float]:
-    """Share of toxic labels per level; two prior rows per
-    level steady small counts, and falling rates are pooled."""
+    """Share of toxic labels per level, up to ``steps`` plain insults; two prior
+    rows per level steady small counts, and falling rates are pooled."""
     blocks: list[list[float]] = []
-    for level in range(steps + 1):
+    for level in range(steps * PARTS + 1):
         toxic, n = counts.get(level, (0, 0))
-        prior = 0.0 if level == 0 else 0.5 + 0.5 * level / steps
+        prior = level**2 / (level**2 + PARTS**2)
         blocks.append([toxic + 2 * prior, n + 2, 1])
         while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] > blocks[-1][0] / blocks[-1][1]:
             last = blocks.pop()
