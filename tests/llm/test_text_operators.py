@@ -148,6 +148,16 @@ def test_quoted_insult_scores_below_a_plain_one(spark):
         assert (got[40]["toxic"], got[41]["toxic"]) == (1, 0)
 
 
+def test_ordinary_words_near_a_term_are_learnt(spark):
+    # Insults and misspellings made up for the test.
+    clean, abuse = "with regard to the crown, lasers and moons", "what a moronn, an idiot"
+    texts = [abuse if i % 4 == 0 else clean for i in range(40)] + [f"{clean} " * 20, "what a moronn", "what a day"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["toxic_score"] for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert got[40] == got[42] < got[41]
+
+
 def test_toxicity_of_odd_rows(spark):
     columns = "doc_id long, text string, toxic string"
     # Abuse made up for the test.

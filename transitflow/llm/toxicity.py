@@ -3,8 +3,9 @@
 The lexicon is a trie of given terms and of word stems that labelled documents
 show to be abusive.  Running the Levenshtein automata of the terms over that
 trie gives one deterministic automaton, which reads whole texts and stops at
-every word that is a term, a near miss of one, or begins with a stem.  The
-words around such a hit tell abuse from quotation.  How often documents of
+every word that is a term, a near miss of one, or begins with a stem.  Near
+misses that labelled documents use without abuse are ordinary words.  The words
+around such a hit tell abuse from quotation.  How often documents of
 each level of abuse are labelled toxic turns the level into a probability.
 """
 
@@ -30,11 +31,6 @@ LEXICON = (
     "pathetic", "retard", "scum", "scumbag", "shit", "slut", "stupid", "stupidity", "subhuman", "trash", "vermin",
     "worthless",
 )
-# Ordinary words that are one edit away from a term.
-ORDINARY = (
-    "batch", "birch", "botch", "idiom", "laser", "loner", "loners", "looser", "lose", "loses", "lover", "lovers",
-    "lower", "moon", "thrash", "tras", "verein",
-)
 # Words near a hit that report or quote it, and words that address someone.
 REPORTS = frozenset("called calling mean meaning quote quoted quotes said say saying says term word words wrote".split())
 ADDRESSES = frozenset("u ur ya you your youre yours yourself".split())
@@ -61,7 +57,7 @@ def edits_allowed(term: str) -> int:
 
 
 def build_spotter(
-    lexicon: tuple[str, ...] = LEXICON, stems: tuple[str, ...] = (), ordinary: tuple[str, ...] = ORDINARY
+    lexicon: tuple[str, ...] = LEXICON, stems: tuple[str, ...] = (), ordinary: tuple[str, ...] = ()
 ) -> Spotter:
     """Automaton that accepts each term, each word that begins with a stem, and
     words one edit away from a term of five letters or more that start with its
@@ -221,12 +217,16 @@ def find_hits(texts: list[str], spotter: Spotter, stretch: int = 1024) -> list[t
     return list(zip(text.tolist(), (start - offsets[text]).tolist(), (end - offsets[text]).tolist()))
 
 
+def is_sure(word: str, spotter: Spotter) -> bool:
+    """Whether a hit is a term or begins with a stem, not just near a term."""
+    return word in spotter.terms or word.startswith(spotter.stems)
+
+
 def context_score(text: str, start: int, end: int, spotter: Spotter, window: int = 60) -> float:
     """How abusive one hit is: 1 for a term or stem, 0.5 for a misspelling; less in
     quotation marks or beside words that report speech, more beside words that
     address someone."""
-    word = text[start:end].lower()
-    score = 1.0 if word in spotter.terms or word.startswith(spotter.stems) else 0.5
+    score = 1.0 if is_sure(text[start:end].lower(), spotter) else 0.5
     before, after = text[max(0, start - window) : start], text[end : end + window]
     words = re.findall(r"\w+", f"{before} ; {after}".lower().replace("'", ""))
     if (before[-1:] in QUOTES and before and after[:1] in QUOTES and after) or not REPORTS.isdisjoint(words):
@@ -236,24 +236,47 @@ def context_score(text: str, start: int, end: int, spotter: Spotter, window: int
     return score
 
 
-def abuse_levels(docs: DataFrame, text_col: str, lexicon: Spotter, batch_chars: int) -> DataFrame:
-    """Packed rows with ``abuse``, the sum of the scores of all hits."""
+def abuse_found(docs: DataFrame, text_col: str, lexicon: Spotter, batch_chars: int) -> DataFrame:
+    """Packed rows with ``sure``, the sum of the scores of terms and stems, and
+    ``near``, the sum for each near miss."""
     spotter = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    @F.pandas_udf("double")
-    def abuse(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("sure double, near array<struct<word:string,score:double>>")
+    def abuse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = ["" if t is None else t for t in batch]
-            levels, first, chars = np.zeros(len(texts)), 0, 0
+            sure, near, first, chars = np.zeros(len(texts)), [{} for _ in texts], 0, 0
             for i, t in enumerate(texts, 1):
                 chars += len(t)
                 if chars >= batch_chars or i == len(texts):
                     for k, start, end in find_hits(texts[first:i], spotter.value):
-                        levels[first + k] += context_score(texts[first + k], start, end, spotter.value)
+                        text, words = texts[first + k], near[first + k]
+                        word, score = text[start:end].lower(), context_score(text, start, end, spotter.value)
+                        if is_sure(word, spotter.value):
+                            sure[first + k] += score
+                        else:
+                            words[word] = words.get(word, 0.0) + score
                     first, chars = i, 0
-            yield pd.Series(levels)
+            yield pd.DataFrame({"sure": sure, "near": [[{"word": w, "score": s} for w, s in n.items()] for n in near]})
+
+    found = docs.select(packed(docs).alias("row"), abuse(F.col(text_col)).alias("found"))
+    return found.select("row", "found.sure", "found.near")
+
 
-    return docs.select(packed(docs).alias("row"), abuse(F.col(text_col)).alias("abuse"))
+def ordinary_words(found: DataFrame, known: DataFrame, id_col: str) -> list[str]:
+    """Near misses that mark no abuse: of the labelled documents that use them,
+    at most half are toxic, or no more than of all labelled documents."""
+    share = max(known.agg(F.avg("label")).first()[0] or 0.0, 0.5)
+    words = found.where(F.size("near") > 0).select(
+        F.col(f"row.`{id_col}`").alias("known_id"), F.col("near.word").alias("words")
+    )
+    counts = (
+        words.join(known, "known_id")
+        .select("label", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
+    )
+    return [r["word"] for r in counts.where(F.col("toxic") <= F.col("n") * share).collect()]
 
 
 def _scored(
@@ -270,16 +293,19 @@ def _scored(
     """Packed rows with their score; see ``score_toxicity``.
 
     Stems are learnt from about ``sample_docs`` labelled documents, drawn by a
-    hash of their ids.  Only those stems and one row of counts per level reach
-    the driver.
+    hash of their ids; ordinary words come from all labelled documents.  Only
+    stems, ordinary words and one row of counts per level reach the driver.
     """
     known = labelled.where("toxic IN (0, 1)").select(F.col(id_col).alias("known_id"), F.col("toxic").alias("label"))
     share = sample_docs / max(known.count(), 1)
     drawn = known.where(F.pmod(F.xxhash64("known_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select(F.col(id_col).alias("known_id"), F.col(text_col).alias("text")).join(drawn, "known_id")
     spotter = build_spotter(lexicon, abusive_stems(texts.select("text", "label")))
-    level = F.round(F.least(F.col("abuse"), F.lit(steps)) * PARTS).cast("int")
-    scored = stored(abuse_levels(docs, text_col, spotter, batch_chars).withColumn("level", level), "abuse")
+    found = stored(abuse_found(docs, text_col, spotter, batch_chars), "abuse")
+    ordinary = ordinary_words(found, known, id_col)
+    misspelt = F.filter("near", lambda w: ~w["word"].isin(ordinary))
+    abuse = F.aggregate(misspelt, F.col("sure"), lambda total, w: total + w["score"])
+    scored = found.select("row", F.round(F.least(abuse, F.lit(steps)) * PARTS).cast("int").alias("level"))
     counts = (
         scored.select(F.col(f"row.`{id_col}`").alias("id"), "level")
         .join(known, F.col("id") == F.col("known_id"))
