@@ -3,8 +3,8 @@ other random strings.
 
 Words and names take few tokens of a language vocabulary for their length,
 random strings take many.  Runs of key characters with few characters per
-token are therefore reported, once digests of known lengths and identifiers
-are ruled out.
+token are therefore reported, once digests of known lengths, UUIDs and plain
+numbers are ruled out.
 """
 
 from __future__ import annotations
@@ -34,12 +34,11 @@ RUN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Hex digests (MD5, SHA-1, SHA-2), UUIDs, and names made of words and numbers.
+# Hex digests (MD5, SHA-1, SHA-2), UUIDs and plain numbers.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-    r"|[0-9]+(?:[-_/=+][0-9]+)*"
-    r"|[A-Za-z]?[a-z]*(?:[-_/=+]*[A-Za-z][a-z]+)*[-_/=+]*[0-9]{0,4}",
+    r"|[0-9]+(?:[-_/=+][0-9]+)*",
     re.IGNORECASE,
 )
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
