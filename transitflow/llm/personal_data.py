@@ -13,6 +13,32 @@ from pyspark.sql import functions as F
 from transitflow.llm.common import packed, unpacked
 from transitflow.sources.tables import read_table
 
+# Countries by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN_REST = "|".join(
+    rf"(?<=(?:{countries.replace(' ', '|')})[0-9]{{2}})(?:\x20?[A-Z0-9]){{{length - 4}}}+"
+    for length, countries in IBAN_LENGTHS.items()
+)
+
 # The patterns give up no character once taken, so endless runs of digits or
 # letters take linear time and no stack.  What they look back at only skips
 # positions within a run that has already failed.
@@ -21,7 +47,7 @@ PATTERNS = {
     "ip": r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?<![0-9][\x20-]?[0-9])(?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{{2}}(?:{IBAN_REST})(?![A-Za-z0-9])",
 }
 # A character that every match has.  One quick look spares most texts a search.
 NEEDED = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "iban": "[0-9]"}
