@@ -112,20 +112,21 @@ def test_held_out_languages(spark, sf001):
 
 
 def one_edit(word, term):
-    """Whether one changed, added or missing letter turns ``word`` into ``term``."""
+    """Whether one changed, added or missing letter or one swap of neighbours turns ``word`` into ``term``."""
     letters = "abcdefghijklmnopqrstuvwxyz"
     cuts = [(word[:i], word[i:]) for i in range(1, len(word) + 1)]
     near = {a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters}
+    near |= {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
     return word == term or term in near | {a + c + b[1:] for a, b in cuts if b for c in letters}
 
 
 def test_spotter_equals_a_plain_edit_check():
     # A mild insult and its misspellings, made up for the test.
     spotter = toxicity.build_spotter(("idiot", "scum"), ("grr",), ("idiom",))
-    words = "idiot idiots idot idyot idioot iidiot diot ydiot idio idiom idit scum scam scums grr grrowl gr xidiot i".split()
+    words = "idiot idiots idot idyot idioot iidiot diot ydiot idio idiom idit scum scam scums scvm sucm smuc idoit iidot idiots1 grr grrowl gr xidiot i".split()
     hits = toxicity.find_hits([" ".join(words), "", "IDIOT", "a" * 5000 + "idiot idiot"], spotter, stretch=16)
     got = {words_of[a:b] for k, a, b in hits if k == 0 for words_of in [" ".join(words)]}
-    wanted = {w for w in words if one_edit(w, "idiot") and w != "idiom" or w == "scum" or w.startswith("grr")}
+    wanted = {w for w in words if one_edit(w, "idiot") and w != "idiom" or one_edit(w, "scum") or w.startswith("grr")}
     assert got == wanted
     assert [h for h in hits if h[0] > 0] == [(2, 0, 5), (3, 5006, 5011)]
 

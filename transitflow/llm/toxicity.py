@@ -53,15 +53,15 @@ class Spotter(NamedTuple):
 
 
 def edits_allowed(term: str) -> int:
-    return 0 if len(term) < 5 else 1
+    return 0 if len(term) < 4 else 1
 
 
 def build_spotter(
     lexicon: tuple[str, ...] = LEXICON, stems: tuple[str, ...] = (), ordinary: tuple[str, ...] = ()
 ) -> Spotter:
     """Automaton that accepts each term, each word that begins with a stem, and
-    words one edit away from a term of five letters or more that start with its
-    first letter and aren't ordinary."""
+    words one edit away from a term of four letters or more that start with its
+    first letter and aren't ordinary.  Swapped neighbours are one edit."""
     terms = {t.lower() for t in lexicon if t.isalnum()}
     trie: list[dict[str, int]] = [{}]
     budget, ends = [0], [-1]
@@ -85,6 +85,16 @@ def build_spotter(
     skipped = {add(word)[-1] for word in ordinary if word not in terms}
     opened = {add(stem)[-1] for stem in sorted(stems)}
     letters = sorted({c for node in trie for c in node})
+    # Behind the second of two neighbours a node of its own waits for the first.
+    swaps: list[dict[str, list[int]]] = [{} for _ in trie]
+    for node, waiting in enumerate(swaps):
+        for first, child in list(trie[node].items()) if node else []:
+            for second, target in trie[child].items():
+                if first != second and budget[target] > 0:
+                    waiting.setdefault(second, []).append(len(trie))
+                    trie.append({first: target})
+                    budget.append(budget[target])
+                    ends.append(-1)
     width = len(letters) + 2  # 0: between words, last: any other letter or digit
     classes = np.zeros(0x110000, np.uint8)
     place = {c: i for i, c in enumerate(letters, 1)}
@@ -95,7 +105,8 @@ def build_spotter(
 
     def after(state: frozenset[tuple[int, int]], c: str | None) -> frozenset[tuple[int, int]]:
         """Trie nodes with the fewest edits that reach them: a match, a
-        changed letter, an added letter, or a match behind a missing one."""
+        changed letter, an added letter, a match behind a missing one, or the
+        first half of a swap."""
         if state == any_ending:
             return state
         best: dict[int, int] = {}
@@ -103,6 +114,7 @@ def build_spotter(
             reached = [(trie[node][c], edits)] if c in trie[node] else []
             if node and edits < budget[node]:
                 reached.append((node, edits + 1))
+                reached += [(n, edits + 1) for n in (swaps[node].get(c, []) if node < len(swaps) else [])]
                 for child in trie[node].values():
                     reached.append((child, edits + 1))
                     if c in trie[child]:
@@ -120,10 +132,10 @@ def build_spotter(
         last_missing = any(e < ends[child] for n, e in state if n for child in trie[n].values())
         return last_missing or any(e <= ends[n] for n, e in state)
 
-    first = frozenset({(0, 0)})
-    numbers, todo, table = {first: 0, frozenset(): 1}, [first, frozenset()], []
+    start = frozenset({(0, 0)})
+    numbers, todo, table = {start: 0, frozenset(): 1}, [start, frozenset()], []
     for state in todo:
-        row = [int(state != first and hit(state))]
+        row = [int(state != start and hit(state))]
         for c in [*letters, None]:
             target = after(state, c)
             if target not in numbers:
