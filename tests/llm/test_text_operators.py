@@ -131,6 +131,14 @@ def test_spotter_equals_a_plain_edit_check():
     assert [h for h in hits if h[0] > 0] == [(2, 0, 5), (3, 5006, 5011)]
 
 
+def test_long_words_count_wherever_they_stand():
+    # An abusive stem in an endless word, made up for the test.
+    spotter = toxicity.build_spotter(("idiot",), ("grr",))
+    word = "grr" + "a" * 3000
+    for before in range(0, 40):
+        assert toxicity.find_hits(["b" * before, word, "idiot"], spotter, stretch=16) == [(1, 0, 3003), (2, 0, 5)]
+
+
 def test_quotation_counts_less_than_abuse():
     spotter = toxicity.build_spotter()
     texts = ["you idiot", "an idiot", "he wrote the word 'idiot' there"]

@@ -48,7 +48,6 @@ class Spotter(NamedTuple):
     classes: np.ndarray
     steps: np.ndarray
     start: int
-    dead: int
     longest: int
 
 
@@ -145,8 +144,8 @@ def build_spotter(
         table.append(row)
     steps = np.array(table, np.int64)
     steps = (steps >> 1) * width * 2 + (steps & 1)
-    longest = max(map(len, [*terms, *stems, *ordinary])) + 1
-    return Spotter(frozenset(terms), tuple(stems), classes, steps.ravel().astype(np.int32), 0, width, longest)
+    longest = max(map(len, [*terms, *stems, *ordinary])) + 2
+    return Spotter(frozenset(terms), tuple(stems), classes, steps.ravel().astype(np.int32), 0, longest)
 
 
 def abusive_stems(
@@ -199,19 +198,21 @@ def abusive_stems(
 def find_hits(texts: list[str], spotter: Spotter, stretch: int = 1024) -> list[tuple[int, int, int]]:
     """(text, start, end) of every word that is a term or near one.
 
-    All texts are read at once in stretches that begin between words; a
-    stretch that has to begin within an endless word ignores that word.
+    All texts are read at once in stretches that begin between words.  Behind
+    ``spotter.longest`` letters a word's fate is sealed, so the rest is skipped.
     """
     joined = " " + " ".join(texts) + " "
     codes = spotter.classes[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
     gaps = np.flatnonzero(codes == 0)
-    cuts = np.arange(0, len(codes), stretch)
-    at_gap = gaps[np.minimum(np.searchsorted(gaps, cuts), len(gaps) - 1)]
-    begin = np.unique(np.where((at_gap >= cuts) & (at_gap - cuts <= spotter.longest), at_gap, cuts))
+    letter = np.arange(len(codes)) - np.repeat(gaps, np.diff(gaps, append=len(codes)))
+    read = np.flatnonzero(letter <= spotter.longest)
+    codes = codes[read]
+    breaks = np.flatnonzero(codes == 0)
+    begin = np.unique(breaks[np.searchsorted(breaks, np.arange(0, len(codes), stretch))])
     length = np.diff(np.append(begin, len(codes) - 1)) + 1  # up to the gap that ends the last word
     order = np.argsort(-length, kind="stable")
     begin, length = begin[order], length[order]
-    state = np.where(codes[begin] == 0, spotter.start, spotter.dead).astype(np.int32)
+    state = np.full(len(begin), spotter.start, np.int32)
     ends = []
     active = np.searchsorted(-length, -np.arange(length[0]), "left")
     for i, n in enumerate(active):
@@ -222,7 +223,7 @@ def find_hits(texts: list[str], spotter: Spotter, stretch: int = 1024) -> list[t
         state[:n] = step >> 1
     if not ends:
         return []
-    end = np.sort(np.concatenate(ends))
+    end = read[np.sort(np.concatenate(ends))]
     start = gaps[np.searchsorted(gaps, end) - 1] + 1
     offsets = np.cumsum([1, *[len(t) + 1 for t in texts]])
     text = np.searchsorted(offsets, start, "right") - 1
