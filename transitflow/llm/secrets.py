@@ -65,14 +65,16 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, most_chars_per_token: f
         found += [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     for run in RUN.finditer(text):
         start, end = run.span()
-        found += [(*m.span(), "access") for m in ACCESS.finditer(text, start, end) if len(m[0]) >= 20]
-        found += [(*m.span(), "hex") for m in HEX.finditer(text, start, end)]
-        found += [
-            (*m.span(), "random")
-            for m in CANDIDATE.finditer(text, start, end)
-            if not (KNOWN.fullmatch(m[0]) or ACCESS.search(m[0]) or HEX.search(m[0]))
-            and chars_per_token(m[0], encoding) <= most_chars_per_token
-        ]
+        keys = [(*m.span(), "access") for m in ACCESS.finditer(text, start, end) if len(m[0]) >= 20]
+        keys += [(*m.span(), "hex") for m in HEX.finditer(text, start, end)]
+        found += keys
+        for key_start, key_end, _ in [*sorted(keys), (end, end, "")]:
+            found += [
+                (*m.span(), "random")
+                for m in CANDIDATE.finditer(text, start, key_start)
+                if not KNOWN.fullmatch(m[0]) and chars_per_token(m[0], encoding) <= most_chars_per_token
+            ]
+            start = max(start, key_end)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
