@@ -19,7 +19,8 @@ from transitflow.sources.tables import read_table
 # Made up for the test.
 ODD_TEXTS = [
     None, "", " ", "\n\n  a", "it's  12 o'clock\t\x1c!", "<|endoftext|> <s> </s>", "é é ﬁ １ 　x", "\U0001f600的是ا",
-    "՘\U0003d000 a", "a" * 70_000, "word " * 20_000, "ACGT" * 5_000, "\x00\x7f",
+    "՘\U0003d000 a", "a" * 70_000, "word " * 20_000, "ACGT" * 5_000, "\x00\x7f", "ends in a space ",
+    "two  \n  lines \u00a0 x", " leading", "tab\t next",
 ]
 
 

@@ -107,7 +107,7 @@ class PairTable:
 class ByteBpe:
     """Encoder and decoder for one file of token ranks."""
 
-    def __init__(self, ranks_file: str, most_known: int = 2**18):
+    def __init__(self, ranks_file: str, most_known: int = 2**17):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.ranks = ranks
@@ -138,7 +138,7 @@ class ByteBpe:
         self.most_known = most_known
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str], chars: int = 2**20) -> list[bytes]:
+    def encode(self, texts: Iterable[str], chars: int = 2**19) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers.
 
         About ``chars`` characters are split at a time, so memory stays level

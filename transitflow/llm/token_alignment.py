@@ -9,8 +9,10 @@ pairs of tokens, are then scored by how often the pair occurs in the corpus.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,10 @@ from pyspark.sql import types as T
 from transitflow.llm.common import packed, stored, unpacked
 from transitflow.sources.tables import read_table
 
+# A space and what follows, up to the next space after something visible.
+WORDS = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
+WHOLE = re.compile(r".+", re.DOTALL)
+
 LINK = "struct<a_id:int,b_id:int,n:int>"
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 ALIGNMENT = f"struct<n_a:long,n_b:long,n_groups:long,n_links:long,groups:string,links:array<{LINK}>>"
@@ -37,7 +43,7 @@ def byte_level_alphabet() -> dict[str, int]:
 class TokenizerPair:
     """The two tokenizers, with the bytes of each of their tokens."""
 
-    def __init__(self, byte_file: str, piece_file: str):
+    def __init__(self, byte_file: str, piece_file: str, most_known: int = 2**18):
         import sentencepiece
         import tokenizers
 
@@ -58,60 +64,106 @@ class TokenizerPair:
             for piece in [self.b.id_to_piece(i)]
         ]
         self.a_lengths, self.b_lengths = (np.array([*map(len, side)]) for side in (self.a_bytes, self.b_bytes))
+        # Tokens end before a space, unless a piece of the vocabulary runs on past one.
+        self.words = WORDS if all("▁" not in self.b.id_to_piece(i).lstrip("▁") for i in range(self.b.vocab_size())) else WHOLE
         # Ids as text, with the sign that follows: within a group's side, or at its end.
         self.a_words = np.array([f"{i}{sign}" for sign in ",|" for i in range(len(self.a_bytes))], object)
         self.b_words = np.array([f"{i}{sign}" for sign in ",;" for i in range(len(self.b_bytes))], object)
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both sides; none where either side doesn't give the text back."""
-        spaced = [f" {text}" for text in texts]
-        a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        for i, text in enumerate(spaced):
-            data = text.encode()
-            if (
-                text == " "
-                or b"".join(map(self.a_bytes.__getitem__, a[i])) != data
-                or b"".join(map(self.b_bytes.__getitem__, b[i])) != data
-            ):
-                a[i], b[i] = [], []
-        return a, b
+        self.most_known = most_known
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known words."""
+        self.known: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.counts, self.links = np.zeros((4, 0), np.int64), np.zeros((3, 0), np.int64)
 
     def align(self, texts: list[str]) -> pa.StructArray:
-        a_lists, b_lists = self.encode(texts)
-        a_counts, b_counts = (np.array([*map(len, side)]) for side in (a_lists, b_lists))
-        a, b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a_lists, b_lists))
-        # Both sides cover the same bytes, so one scale of offsets serves all texts.
+        """Each text's tokens, groups and links, from those of its words.
+
+        Both sides end a token where a word ends, so a word is aligned when it
+        is first met; the latest ``most_known`` words or so are remembered."""
+        if len(self.known) > self.most_known:
+            self._forget()
+        words, before = self.known, len(self.known)
+        split = [self.words.findall(f" {text}") if text else [] for text in texts]
+        word = np.fromiter((words.setdefault(w, len(words)) for text in split for w in text), np.int64)
+        text = np.repeat(np.arange(len(texts)), [*map(len, split)])
+        counts, groups, links = self._align_words(list(islice(words, before, None)))
+        self.counts = known = np.concatenate([self.counts, counts], axis=1)
+        self.groups += groups
+        self.links = np.concatenate([self.links, links + [[before], [0], [0]]], axis=1)
+        missing = np.zeros(len(texts), bool)
+        missing[text[known[0, word] == 0]] = True
+        word, text = word[~missing[text]], text[~missing[text]]
+
+        counts = [pa.array(np.bincount(text, n[word], len(texts)).astype(np.int64)) for n in known]
+        ends = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
+        parts = list(map(self.groups.__getitem__, word.tolist()))
+        grouped = [";".join(parts[start:end]) for start, end in zip(ends, ends[1:])]
+
+        pair_word, pair_a, pair_b = self.links
+        met, times = np.unique(text * len(words) + word, return_counts=True)
+        text, word = np.divmod(met, max(len(words), 1))
+        starts, stops = np.searchsorted(pair_word, word), np.searchsorted(pair_word, word, "right")
+        pairs = ranges(starts, stops - starts)
+        text, times = (np.repeat(x, stops - starts) for x in (text, times))
+        key, place = np.unique((text * len(self.a_bytes) + pair_a[pairs]) * len(self.b_bytes) + pair_b[pairs], return_inverse=True)
+        times = np.bincount(place, times, len(key))
+        key, b_id = np.divmod(key, len(self.b_bytes))
+        text, a_id = np.divmod(key, len(self.a_bytes))
+        fields = [pa.array(x.astype(np.int32)) for x in (a_id, b_id, times)]
+        link_starts = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+        links = pa.ListArray.from_arrays(pa.array(link_starts), pa.StructArray.from_arrays(fields, ["a_id", "b_id", "n"]))
+        return pa.StructArray.from_arrays([*counts, pa.array(grouped, pa.string()), links], [*COUNTS, "groups", "links"])
+
+    def _encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Byte ends and both sides' ids, for runs of words that begin with a space.
+
+        Words are encoded in one text.  Where that doesn't give back every
+        byte, or a token runs past a word's end, the halves are tried; a single
+        word for which it still fails has no tokens.
+        """
+        text = "".join(words)
+        a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b = self.b.encode(text[1:]) if text != " " else [self.b.piece_to_id("▁")]  # adds the space itself
+        data = text.encode()
+        if b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b)):
+            a, b = np.array(a, np.int64), np.array(b, np.int64)
+            ends = byte_ends(words)
+            if all(np.isin(ends, np.cumsum(lengths), assume_unique=True).all() for lengths in (self.a_lengths[a], self.b_lengths[b])):
+                return [(ends, a, b)]
+        if len(words) == 1:
+            return [(np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        half = len(words) // 2
+        return self._encode(words[:half]) + self._encode(words[half:])
+
+    def _align_words(self, words: list[str], run: int = 1024) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Of each word the four counts and its groups, and all words' links
+        as (word, a_id, b_id)."""
+        encoded = [part for i in range(0, len(words), run) for part in self._encode(words[i : i + run])]
+        nothing = np.zeros(0, np.int64)
+        a, b = (np.concatenate([nothing, *[part[side] for part in encoded]]) for side in (1, 2))
+        # Both sides cover the same bytes, so one scale of offsets serves all words.
+        sizes = np.concatenate([nothing, *[np.diff(ends, prepend=0) for ends, _, _ in encoded]])
+        word_ends = np.cumsum(sizes)
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
-        a_text, b_text = (np.repeat(np.arange(len(texts)), counts) for counts in (a_counts, b_counts))
+        a_word, b_word = np.searchsorted(word_ends, a_ends), np.searchsorted(word_ends, b_ends)
         a_last, b_last = group_ends(a_ends, b_ends)
         closes = b_last == np.arange(len(b))
 
-        # Every token of the first side is linked from the token over its first byte to that over its last.
+        # An a token links with the b tokens from that over its first byte to that over its last.
         first = np.searchsorted(b_ends, a_ends - self.a_lengths[a], "right")
         n = np.searchsorted(b_ends, a_ends) - first + 1
-        linked_a = np.repeat(np.arange(len(a)), n)
-        linked_b = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        pair = (a_text[linked_a] * len(self.a_bytes) + a[linked_a]) * len(self.b_bytes) + b[linked_b]
-        pair, times = np.unique(pair, return_counts=True)
-        rest, pair_b = np.divmod(pair, len(self.b_bytes))
-        pair_text, pair_a = np.divmod(rest, len(self.a_bytes))
-        links = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (pair_a, pair_b, times)], ["a_id", "b_id", "n"])
-        link_starts = np.searchsorted(pair_text, np.arange(len(texts) + 1)).astype(np.int32)
-
-        per_text = lambda of, weights=None: np.bincount(of, weights, len(texts)).astype(np.int64)
-        counts = [a_counts, b_counts, per_text(b_text[closes]), per_text(a_text, n)]
-        return pa.StructArray.from_arrays(
-            [
-                *[pa.array(c, pa.int64()) for c in counts],
-                pa.array(self._groups(a, b, a_last, b_last, a_counts + b_counts), pa.string()),
-                pa.ListArray.from_arrays(pa.array(link_starts), links),
-            ],
-            [*COUNTS, "groups", "links"],
-        )
+        linked_a, linked_b = np.repeat(np.arange(len(a)), n), ranges(first, n)
+        per_word = lambda of, weights=None: np.bincount(of, weights, len(words)).astype(np.int64)
+        counts = np.array([per_word(a_word), per_word(b_word), per_word(b_word[closes]), per_word(a_word, n)])
+        links = np.array([a_word[linked_a], a[linked_a], b[linked_b]])
+        return counts, self._groups(a, b, a_last, b_last, counts[0] + counts[1]), links
 
     def _groups(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, counts: np.ndarray) -> list[str]:
-        """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
+        """Each word's groups as ``a1,a2|b1;a3|b2,b3``."""
         ends_side = lambda last: np.append(last[1:] != last[:-1], True)[: len(last)]
         words = np.concatenate(
             [self.a_words[a + len(self.a_bytes) * ends_side(a_last)], self.b_words[b + len(self.b_bytes) * ends_side(b_last)]]
@@ -122,6 +174,15 @@ class TokenizerPair:
         return ["".join(words[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
 
+def byte_ends(words: list[str]) -> np.ndarray:
+    return np.cumsum([len(word) if word.isascii() else len(word.encode()) for word in words])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The whole numbers from each start on, as many as its length, in one array."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every token of both sides, the last ``b`` token of its group.
 
@@ -143,7 +204,7 @@ def load(byte_file: str, piece_file: str) -> TokenizerPair:
     return TokenizerPair(byte_file, piece_file)
 
 
-def align_tokens(docs: DataFrame, folder: str | None = None, text_col: str = "text", batch_chars: int = 2**19) -> DataFrame:
+def align_tokens(docs: DataFrame, folder: str | None = None, text_col: str = "text", batch_chars: int = 2**20) -> DataFrame:
     """Add to ``docs`` how two tokenizers cut each text, given a leading space.
 
     ``n_a`` and ``n_b`` count the tokens, ``groups`` lists the ids of the
