@@ -1,4 +1,4 @@
-"""IBANs beside other text; the numbers are the usual published examples."""
+"""Order of overlapping findings, and IBANs beside other text; the numbers are the usual published examples."""
 
 from transitflow.llm import personal_data
 
@@ -12,3 +12,9 @@ def test_ibans_end_where_their_country_says(spark):
     found = personal_data.find_personal_data(docs).orderBy("doc_id").collect()
     got = [[r["text"][s["start"] : s["end"]] for s in r["findings"] if s["kind"] == "iban"] for r in found]
     assert got == [[british], [british], [german], [norwegian, german], [], []]
+
+
+def test_findings_with_one_start_follow_the_kinds(spark):
+    docs = spark.createDataFrame([("from 10.0.0.1@host.example.org",)], "text string")
+    found = personal_data.find_personal_data(docs).first()["findings"]
+    assert [(s["kind"], s["start"], s["end"]) for s in found] == [("email", 5, 30), ("ip", 5, 13)]

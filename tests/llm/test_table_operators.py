@@ -2,6 +2,7 @@
 
 import os
 import random
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -72,7 +73,7 @@ def test_components(spark):
 
 
 def ngrams(text, n=5):
-    words = "".join(c if c.isalnum() or ord(c) > 127 else " " for c in (text or "").lower()).split()
+    words = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in (text or "").lower()).split()
     return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, 1))} if words else set()
 
 
@@ -165,6 +166,49 @@ def test_packing_is_a_round_trip(spark):
     assert sum(sizes) > 0.97 * bins["bin_capacity"].sum()
 
 
+def least_cost(sizes, capacities, cost):
+    """Cheapest way to put all sizes into bins, by trying every grouping."""
+    if not sizes:
+        return 0
+    best = float("inf")
+    for others in range(2 ** (len(sizes) - 1)):
+        group = [sizes[0]] + [s for i, s in enumerate(sizes[1:]) if others >> i & 1]
+        if sum(group) <= max(capacities):
+            rest = [s for i, s in enumerate(sizes[1:]) if not others >> i & 1]
+            own = cost(min(c for c in capacities if c >= sum(group)))
+            best = min(best, own + least_cost(rest, capacities, cost))
+    return best
+
+
+def test_several_lengths_pay_off():
+    rng = random.Random(4)
+    capacities = (8, 16, 32)
+    cost = lambda c: c + c * c / 32
+    total = lambda bins: sum(cost(c) for c in dict((p[3], p[5]) for p in bins).values())
+    used, spent, least = set(), 0, 0
+    for _ in range(60):
+        sizes = [rng.randrange(1, 33) for _ in range(6)]
+        bins = packing.pack(sizes, capacities, cost)
+        used |= {p[5] for p in bins}
+        spent, least = spent + total(bins), least + least_cost(sizes, capacities, cost)
+        assert total(bins) >= least_cost(sizes, capacities, cost)
+    assert used == set(capacities) and spent <= 1.1 * least
+    sizes = rng.choices(range(1, 3000), k=500)
+    lengths = Counter({p[3]: p[5] for p in packing.pack(sizes)}.values())
+    assert len(lengths) >= 3 and sum(sizes) >= 0.95 * sum(c * n for c, n in lengths.items())
+
+
+def test_near_copies_without_gaps_between_words(spark):
+    # Random letters of scripts that put no gap between words, and dashes that are no words; made up for the test.
+    rng = random.Random(8)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(500))
+    words = " ".join(f"w{i}" for i in range(100))
+    texts = [chinese, chinese[:250] + "x" + chinese[251:], words, words.replace(" ", " \u2014 "), chinese[::-1]]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["class_id"] for r in jaccard_join.similar_documents(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
+
+
 def test_captures_meet_the_list_of_their_time(spark):
     entries = spark.createDataFrame(
         [

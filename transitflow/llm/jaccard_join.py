@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from transitflow.sources.tables import read_table
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
+# Beyond ASCII: what parts words, and letters of scripts that put no gap between words.
+SIGNS = regex.compile(r"[^\x00-\x7F\p{L}\p{M}\p{N}]")
+UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*")
 WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -42,13 +46,19 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def spaced(text: str) -> str:
+    """``text`` with gaps between all words."""
+    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", SIGNS.sub(" ", text))
+
+
 def ngram_hashes(texts: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all word n-grams of all texts, and each one's text.
 
-    Words are runs of letters and digits in lower case.  A text of fewer words
-    has them all as its one n-gram; a text without words has none.
+    Words are runs of letters and digits in lower case; in scripts without gaps
+    between words, every letter is one.  A text of fewer words has them all as
+    its one n-gram; a text without words has none.
     """
-    coded = [t.lower().encode("utf-8", "replace") + b" " for t in texts]
+    coded = [spaced(t.lower()).encode("utf-8", "replace") + b" " for t in texts]
     data = np.frombuffer(b" " + b"".join(coded), np.uint8)
     in_word = WORD_BYTES[data]
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
@@ -208,7 +218,10 @@ def _classes(
     worded = rows.where(F.size("bands") > 0)
     nodes = stored(
         worded.groupBy("digest").agg(
-            F.min("row_no").alias("node"), F.count(F.lit(1)).alias("copies"), F.max("chars").alias("chars")
+            F.min("row_no").alias("node"),
+            F.count(F.lit(1)).alias("copies"),
+            F.max("chars").alias("chars"),
+            F.min(f"row.`{id_col}`").alias("id"),
         ),
         "nodes",
     )
@@ -253,20 +266,28 @@ def _classes(
     )
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     classes = component_roots(verified.select(F.col("node").alias("a"), F.col("lowest").alias("b")))
-    known = nodes.select("digest", "node", "copies").join(links, "node", "left").join(classes, "node", "left")
-    known = known.select(
-        F.col("digest").alias("node_digest"),
-        F.coalesce("root", "node").alias("class"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-    )
-    joined = rows.join(known, (F.col("digest") == F.col("node_digest")) & (F.size("bands") > 0), "left").select(
-        "row", "row_no", F.coalesce("class", "row_no").alias("class"), F.coalesce("links", F.lit(0)).alias("links")
+    # Classes are counted on one narrow row per text, so whole rows are shuffled once.
+    known = stored(
+        nodes.join(links, "node", "left")
+        .join(classes, "node", "left")
+        .select(
+            F.col("digest").alias("node_digest"), "node", "id", "copies",
+            F.coalesce("root", "node").alias("class"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+        ),
+        "known",
     )
-    totals = joined.groupBy(F.col("class").alias("of_class")).agg(
-        F.min(f"row.`{id_col}`").alias("class_id"), F.count(F.lit(1)).alias("class_size"), F.min("row_no").alias("first_row")
+    totals = known.groupBy("class").agg(
+        F.min("id").alias("class_id"), F.sum("copies").alias("class_size"), F.min("node").alias("first_row")
     )
-    return joined.join(totals, F.col("class") == F.col("of_class")).select(
-        "row", "class_id", "class_size", "links", (F.col("row_no") == F.col("first_row")).alias("first_of_class")
+    known = known.join(totals, "class").select("node_digest", "links", "class_id", "class_size", "first_row")
+    alone = F.col("node_digest").isNull()
+    return rows.join(known, (F.col("digest") == F.col("node_digest")) & (F.size("bands") > 0), "left").select(
+        "row",
+        F.when(alone, F.col(f"row.`{id_col}`")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        F.coalesce("links", F.lit(0)).alias("links"),
+        (alone | (F.col("row_no") == F.col("first_row"))).alias("first_of_class"),
     )
 
 
@@ -277,7 +298,8 @@ def similar_documents(docs: DataFrame, **options) -> DataFrame:
     successive words is at least ``similarity``; ``links`` counts a document's
     partners, copies included.  Linked documents form classes, named by their
     smallest id (null if no member has one); exactly one row of each is
-    ``first_of_class``.  Null texts and texts without words link to nothing.
+    ``first_of_class``.  Words are runs of letters and digits in lower case; in
+    scripts without gaps between words, every letter is one.  Null texts and texts without words link to nothing.
     Input columns named like a result are replaced.  ``options`` are those of
     ``_classes``.
     """

@@ -30,8 +30,9 @@ class Piece(NamedTuple):
 
 
 def bin_cost(capacity: int) -> float:
-    """Cost of training on one sequence: its length and a fixed overhead."""
-    return capacity + 64.0
+    """Cost of training on one sequence: a part that grows with its length and
+    attention, which grows with the square."""
+    return capacity + capacity**2 / 8192
 
 
 def pack(sizes: list[int], capacities: tuple[int, ...] = CAPACITIES, cost=bin_cost) -> list[tuple[int, int, int, int, int, int]]:

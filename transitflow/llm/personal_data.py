@@ -155,8 +155,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", context: int = 4
                 found,
                 lambda r: F.struct(
                     (r["s"] + r["g"]["size"]).cast("int").alias("start"),
-                    (r["s"] + r["g"]["size"] + F.length(r["m"])).cast("int").alias("end"),
                     F.lit(list(PATTERNS).index(k)).alias("place"),
+                    (r["s"] + r["g"]["size"] + F.length(r["m"])).cast("int").alias("end"),
                     F.lit(k).alias("kind"),
                     F.round(
                         F.lit(SCORES[k])
@@ -166,7 +166,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", context: int = 4
                     ).alias("score"),
                 ),
             ),
-        ).otherwise(F.array().cast("array<struct<start:int,end:int,place:int,kind:string,score:double>>"))
+        ).otherwise(F.array().cast("array<struct<start:int,place:int,end:int,kind:string,score:double>>"))
 
     ordered = F.array_sort(F.concat(*[spans(k) for k in PATTERNS]))
     findings = F.transform(ordered, lambda s: F.struct(s["kind"], s["start"], s["end"], s["score"]))
