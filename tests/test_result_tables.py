@@ -49,3 +49,18 @@ def test_notices_are_merged_into_stored_events(spark, odd, scratch_dir):
     assert now.exceptAll(anew).count() == anew.exceptAll(now).count() == 0 < earlier.count()
     again = jobs.event_upsert(spark, odd, stored=merged)
     assert again.exceptAll(anew).count() == 0
+
+
+def test_late_notices_are_merged(spark, odd):
+    from transitflow.operators import dedupe as dd
+
+    notices = spark.read.parquet(f"{odd}/event_notices.parquet").orderBy("received_at").toPandas()
+    whole = spark.read.parquet(f"{odd}/event_notices.parquet")
+    times = sorted(notices["received_at"].drop_duplicates())
+    late = whole.where(F.col("received_at").isin([t.to_pydatetime() for t in times[3::7]]))
+    stored = dd.event_upsert(whole.join(late.select("event_id", "received_at"), ["event_id", "received_at"], "left_anti"))
+    want = sorted(map(str, dd.event_upsert(whole).collect()))
+    assert sorted(map(str, dd.merge_feed(stored, whole).collect())) == want
+    # New events that land late are merged from the new notices alone as well.
+    fresh = late.join(stored, "event_id", "left_anti")
+    assert dd.merge_feed(stored, fresh).count() == stored.count() + fresh.select("event_id").distinct().count()

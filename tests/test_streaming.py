@@ -189,3 +189,68 @@ def test_a_fare_sent_again_with_another_date_is_stored_once(spark, scratch_dir):
         df.write.mode("append").parquet(os.path.join(tables, "fare_taps.parquet"))
         stored = streams.fare_store(spark, tables, wd=wd).collect()
     assert [r["ts"].day for r in stored] == [3]
+
+
+def test_counts_are_the_same_in_any_arrival_order(spark, scratch_dir):
+    import random
+
+    # Gate counts made up for the test; each batch holds rows of all hours.
+    rnd = random.Random(11)
+    at = lambda minute: f"2025-03-03 {minute // 60 + 6:02d}:{minute % 60:02d}:00"
+    minutes = [0, 5, 59, 60, 61, 119, 181, 182, 240, 299, 300, 301, 355, 400]
+    rows = [(i, f"S{i % 3}", rnd.choice(["entry", "exit"]), rnd.randint(0, 9), at(rnd.choice(minutes))) for i in range(120)]
+    schema = "gate_event_id long, stop_id string, direction string, count int, ts string"
+    want = lv.station_occupancy(spark.createDataFrame(rows, schema).withColumn("ts", F.to_timestamp("ts"))).collect()
+    rnd.shuffle(rows)
+    for tables, wd in _arrivals(spark, scratch_dir, "gate_counts", schema, [rows[:50], rows[50:52], rows[52:]]):
+        got = streams.station_occupancy(spark, tables, wd=wd).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) != []
+    # The last answer reads one summary per stop, hour and batch at most, and no row.
+    read = streams.station_occupancy(spark, tables, wd=wd).inputFiles()
+    assert read and all("/summaries/" in f for f in read)
+
+
+def test_a_late_row_summarises_only_its_own_hour(spark, scratch_dir):
+    schema = "gate_event_id long, stop_id string, direction string, count int, ts string"
+    rows = [(i, "S1", "entry", 1, f"2025-03-03 {6 + i:02d}:00:00") for i in range(10)]
+    late = [(90, "S1", "exit", 5, "2025-03-03 08:30:00")]
+    for tables, wd in _arrivals(spark, scratch_dir, "gate_counts", schema, [rows, late]):
+        got = streams.station_occupancy(spark, tables, wd=wd).collect()
+    assert [r["occupancy"] for r in got] == [7]  # 3 people at 08:00 leave, 7 come later
+    summaries = spark.read.parquet(os.path.join(wd, "idle-3600", "summaries"))
+    assert [tuple(r)[1:] for r in summaries.where("batch_id = 1").select("stop_id", "total", "floor").collect()] == [(-4, 0)]
+
+
+def test_congestion_alerts_equal_sql_whatever_arrives_when(spark, odd, scratch_dir):
+    from tests.oracle import assert_same, duck
+    from transitflow.operators.alerts import CONGESTION_ALERTS_SQL
+
+    con = duck(odd)
+    assert assert_same(streams.congestion_alerts(spark, odd), con, CONGESTION_ALERTS_SQL) > 10
+    tables, wd = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "work")
+    files = _land(spark, odd, "gps_pings", scratch_dir, 4, order="ts")
+    for part in ([files[2]], files[1:3], files):  # the newest quarter and the oldest come last
+        _publish(part, tables, "gps_pings")
+        streams.congestion_alerts(spark, tables, wd=wd)
+    got = streams.congestion_alerts(spark, tables, wd=wd)  # a restart adds nothing
+    pings = spark.read.parquet(os.path.join(tables, "gps_pings.parquet"))
+    con.execute("DROP VIEW gps_pings")
+    con.execute(f"CREATE VIEW gps_pings AS SELECT * FROM read_parquet('{tables}/gps_pings.parquet/*.parquet')")
+    assert pings.count() > 0 and assert_same(got, con, CONGESTION_ALERTS_SQL) > 10
+
+
+def test_windows_are_appended_once_they_close(spark, scratch_dir):
+    # Pings made up for the test: the third batch is late for a closed minute.
+    from transitflow.streaming.windows import closed_windows
+
+    ping = lambda minute, speed: ("R1", f"2025-03-03 10:{minute:02d}:30", speed, 10)
+    batches = [[ping(0, 10.0), ping(1, 20.0)], [ping(3, 30.0)], [ping(0, 30.0)]]
+    wanted = [{0: 10.0}, {0: 10.0, 1: 20.0}, {0: 20.0, 1: 20.0}]
+    arriving = _arrivals(spark, scratch_dir, "gps_pings", "route_id string, ts string, speed double, occupancy_level int", batches)
+    for (tables, wd), want in zip(arriving, wanted):
+        shown = streams.stream_route_congestion(spark, tables, wd=wd)
+        closed = closed_windows(streams.ROUTE_MINUTES, spark, wd).collect()
+        assert {r["minute"].minute: r["avg_speed"] for r in closed} == want and len(closed) == len(want)
+    assert shown.count() == 3
+    written = spark.read.parquet(os.path.join(wd, "windows")).groupBy("batch_id").count().collect()
+    assert {r["batch_id"]: r["count"] for r in written} == {0: 1, 1: 1, 2: 1}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitflow.operators.congestion import ROUTE_CONGESTION_SQL
+
 from transitflow.functions.bands import severity_band
 from transitflow.functions.calendar import weekday
 
@@ -137,3 +139,72 @@ SELECT a.m AS model_name, count(*) AS alerts, 100.0 * count(*) / (SELECT count(*
        any_value(h.peak)[1:3] AS peak_hours, any_value(d.peak)[1:3] AS peak_weekdays
 FROM a JOIN h ON h.m = a.m JOIN d ON d.m = a.m GROUP BY a.m
 """
+
+
+def congestion_alerts(minutes: DataFrame, clock, critical: float = 80.0, gap_min: int = 15) -> DataFrame:
+    """Spells of critical congestion per route, from route congestion per minute.
+
+    An alert is a longest run of successive rows with a score of at least
+    ``critical``, none more than ``gap_min`` minutes after the one before.  It
+    is resolved by the route's next row, or ``gap_min`` minutes after its last
+    one if none comes by then; until ``clock`` (the latest time seen) gets
+    there it stays open.  Rows without a route or a score don't count.
+    """
+    by_time = Window.partitionBy("route_id").orderBy("minute")
+    near = lambda later, earlier: F.unix_micros(later) - F.unix_micros(earlier) <= gap_min * 60_000_000
+    is_critical = F.col("overall_congestion_score") >= critical
+    goes_on = F.lag(is_critical).over(by_time) & near(F.col("minute"), F.lag("minute").over(by_time))
+    rows = minutes.where("route_id IS NOT NULL AND overall_congestion_score IS NOT NULL").select(
+        "route_id",
+        "minute",
+        "overall_congestion_score",
+        is_critical.alias("critical"),
+        F.lead("minute").over(by_time).alias("next_minute"),
+        F.coalesce(goes_on, F.lit(False)).alias("goes_on"),
+    )
+    runs = rows.where("critical").withColumn("run", F.count_if(~F.col("goes_on")).over(by_time))
+    timeout = F.col("last_minute") + F.expr(f"INTERVAL {int(gap_min)} MINUTES")
+    return (
+        runs.groupBy(F.col("route_id").alias("location_id"), "run")
+        .agg(
+            F.min("minute").alias("detected_at"),
+            F.max("minute").alias("last_minute"),
+            F.max_by("next_minute", "minute").alias("next_minute"),
+            F.least(F.max("overall_congestion_score") / 100, F.lit(1.0)).alias("severity_score"),
+            F.count(F.lit(1)).alias("minutes"),
+        )
+        .select(
+            "location_id",
+            "detected_at",
+            F.when(near(F.col("next_minute"), F.col("last_minute")), F.col("next_minute"))
+            .when(timeout <= F.lit(clock).cast("timestamp"), timeout)
+            .alias("resolved_at"),
+            F.lit("congestion_anomaly").alias("anomaly_type"),
+            "severity_score",
+            "minutes",
+            "last_minute",
+        )
+    )
+
+
+CONGESTION_ALERTS_SQL = f"""
+WITH m AS (
+  SELECT route_id, minute, overall_congestion_score AS score,
+         lag(minute) OVER w AS before, lag(overall_congestion_score) OVER w AS score_before, lead(minute) OVER w AS after
+  FROM ({ROUTE_CONGESTION_SQL}) WHERE route_id IS NOT NULL AND overall_congestion_score IS NOT NULL
+  WINDOW w AS (PARTITION BY route_id ORDER BY minute)
+), r AS (
+  SELECT *, sum(CASE WHEN score_before >= 80 AND minute - before <= INTERVAL 15 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY route_id ORDER BY minute) AS run
+  FROM m WHERE score >= 80
+), a AS (
+  SELECT route_id, min(minute) AS detected_at, max(minute) AS last, arg_max(coalesce(after, TIMESTAMPTZ '9999-01-01'), minute) AS after,
+         least(max(score) / 100, 1.0) AS severity_score, count(*) AS minutes
+  FROM r GROUP BY route_id, run
+)
+SELECT route_id AS location_id, detected_at,
+       CASE WHEN after - last <= INTERVAL 15 MINUTE THEN after
+            WHEN last + INTERVAL 15 MINUTE <= (SELECT max(ts) FROM gps_pings) THEN last + INTERVAL 15 MINUTE END AS resolved_at,
+       'congestion_anomaly' AS anomaly_type, severity_score, minutes
+FROM a
+"""

@@ -168,3 +168,22 @@ def merge_events(stored: DataFrame, notices: DataFrame) -> DataFrame:
         "last_received_at",
         "versions",
     )
+
+
+def merge_feed(stored: DataFrame, notices: DataFrame) -> DataFrame:
+    """Bring a stored event table up to date with the notice feed, however late
+    a notice landed.
+
+    An event of which the feed still holds every version is built anew.  Of
+    other events, the feed's notices from before or after the stored versions
+    are merged in.
+    """
+    seen = stored.select("event_id", "first_received_at", "last_received_at", "versions")
+    held = notices.groupBy("event_id").agg(F.count(F.lit(1)).alias("held"), F.min("received_at").alias("held_from"))
+    whole = held.join(seen, "event_id").where("held >= versions AND held_from <= first_received_at").select("event_id")
+    kept = stored.join(whole, "event_id", "left_anti")
+    known = kept.select("event_id", F.col("first_received_at").alias("known_from"), F.col("last_received_at").alias("known_to"))
+    new = notices.join(known, "event_id", "left").where(
+        "known_to IS NULL OR received_at > known_to OR received_at < known_from"
+    )
+    return merge_events(kept, new.select(*notices.columns))

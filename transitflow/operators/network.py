@@ -228,16 +228,17 @@ def stop_arrivals(pings: DataFrame, routes: DataFrame) -> DataFrame:
     ).where(F.col("stop_id").isNotNull())
 
 
-def headway_regularity(arrivals: DataFrame, max_headway_s: int = 7200) -> DataFrame:
+def headway_regularity(arrivals: DataFrame, break_s: int = 7200) -> DataFrame:
     """Per route stop: arrivals, and the mean, spread and coefficient of
-    variation of the gaps between successive arrivals (gaps above
-    ``max_headway_s`` are service breaks and are left out)."""
+    variation of the gaps between successive arrivals.  ``breaks`` counts the
+    gaps above ``break_s`` seconds, which are in those figures too."""
     gaps = with_neighbour(arrivals, ["route_id", "stop_id"], ["ts", "ping_id"], ["ts"], "prev")
     g = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
-    gaps = gaps.withColumn("headway", F.when(F.col("prev_ts").isNotNull() & (g <= max_headway_s), g))
+    gaps = gaps.withColumn("headway", F.when(F.col("prev_ts").isNotNull(), g))
     out = gaps.groupBy("route_id", "stop_id").agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.count("headway").alias("headways"),
+        F.count_if(F.col("headway") > break_s).alias("breaks"),
         F.avg("headway").alias("avg_headway_s"),
         F.stddev_samp("headway").alias("std_headway_s"),
     )
@@ -258,8 +259,9 @@ a AS (SELECT p.ping_id, p.route_id, r.stop_ids[p.stop_sequence] AS stop_id, p.ts
 g AS (SELECT route_id, stop_id,
              (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY route_id, stop_id ORDER BY ts, ping_id))) / 1e6 AS gap
       FROM a),
-h AS (SELECT route_id, stop_id, CASE WHEN gap <= 7200 THEN gap END AS headway FROM g)
-SELECT route_id, stop_id, count(*) AS arrivals, count(headway) AS headways, avg(headway) AS avg_headway_s,
+h AS (SELECT route_id, stop_id, gap AS headway FROM g)
+SELECT route_id, stop_id, count(*) AS arrivals, count(headway) AS headways,
+       count(*) FILTER (WHERE headway > 7200) AS breaks, avg(headway) AS avg_headway_s,
        stddev_samp(headway) AS std_headway_s,
        CASE WHEN avg(headway) > 0 THEN stddev_samp(headway) / avg(headway) END AS headway_cv
 FROM h GROUP BY 1, 2

@@ -87,16 +87,13 @@ def event_upsert(
 ) -> DataFrame:
     """One current row per special event, written to the event table.
 
-    ``stored`` is the folder of an earlier event table: notices received after
-    its last one are merged into it, and the result goes to ``out``, another
-    folder."""
+    ``stored`` is the folder of an earlier event table: notices that it doesn't
+    hold yet are merged into it, late ones too, and the result goes to ``out``,
+    another folder."""
     notices = _t(spark, tables_dir, "event_notices")
     if stored is None:
         return published(dd.event_upsert(notices), "events", out)
-    events = spark.read.parquet(stored)
-    last = events.agg(F.max("last_received_at").alias("last"))
-    new = notices.join(F.broadcast(last), F.col("last").isNull() | (F.col("received_at") > F.col("last"))).drop("last")
-    return published(dd.merge_events(events, new), "events", out)
+    return published(dd.merge_feed(spark.read.parquet(stored), notices), "events", out)
 
 
 # --- fare flows ---------------------------------------------------------------

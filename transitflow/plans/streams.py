@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from transitflow.functions.calendar import day_of_week, is_weekend
 from transitflow.operators import ingest as ing
 from transitflow.operators import live as lv
-from transitflow.operators.dedupe import FARE_COLUMNS, first_arrival
+from transitflow.operators.dedupe import FARE_COLUMNS
+from transitflow.streaming.alerts import alert_batch, stored_alerts
+from transitflow.streaming.counters import count_batch, latest_summaries
 from transitflow.streaming.flows import (
     congestion_partials,
     flow_partials,
@@ -28,6 +30,7 @@ from transitflow.streaming.flows import (
 from transitflow.streaming.runner import drain, work_dir
 from transitflow.streaming.sinks import read_batches, table_exists, write_batch
 from transitflow.streaming.sources import read_table_stream
+from transitflow.streaming.windows import Windows, all_windows, window_batch
 
 
 def _dir(spark: SparkSession, name: str, given: str | None) -> str:
@@ -118,56 +121,96 @@ def current_weather(
     return lv.current_weather(latest, ttl_s, as_of)
 
 
+def _stop_counts(
+    spark: SparkSession, stream: DataFrame, name: str, wd: str | None, idle_s: int, as_of, changes
+) -> DataFrame:
+    """Current count of every stop with a row in the last ``idle_s`` seconds.
+
+    ``changes(batch, base, batch_id)`` gives a micro-batch's changes and the
+    rows whose latest time is the clock.  Each idle time keeps counts of its own.
+    """
+    base = os.path.join(_dir(spark, name, wd), f"idle-{idle_s}")
+
+    def handler(df, batch_id):
+        rows, changed = changes(df, base, batch_id)
+        count_batch(changed, base, batch_id, idle_s)
+        write_batch(rows.agg(F.max("ts").alias("ts")), os.path.join(base, "clock"), batch_id)
+
+    _run_foreach(stream, handler, os.path.join(base, "checkpoint"))
+    if not table_exists(spark, os.path.join(base, "clock")):
+        return spark.createDataFrame([], "stop_id string, total long, floored long, last_ts timestamp")
+    clock = as_of or read_batches(spark, os.path.join(base, "clock")).agg(F.max("ts")).first()[0]
+    age = F.unix_micros(F.lit(clock).cast("timestamp")) - F.unix_micros("last_ts")
+    return lv.counts_now(latest_summaries(spark, base), idle_s).where(age <= idle_s * 1_000_000)
+
+
 def live_passenger_count(
     spark: SparkSession, tables_dir: str, idle_s: int = 3600, as_of=None, wd: str | None = None
 ) -> DataFrame:
     """Per stop: +1 per tap-in, -1 per tap-out, restarting after an idle hour.
 
     Of repeats of a transaction id the first arrival counts."""
-    stream = read_table_stream(spark, tables_dir, "fare_taps").select(
-        "transaction_id", "stop_id", "transaction_type", "ts", "received_at"
-    )
-    once = lambda df: first_arrival(df, "transaction_id", "received_at")
-    return lv.live_passenger_count(once(_landed(spark, stream, "taps", wd, once)), idle_s, as_of)
+
+    def changes(df, base, batch_id):
+        fares = store_fare_batch(spark, df, os.path.join(base, "fares"), batch_id)
+        taps = fares.where(F.col("stop_id").isNotNull() & F.col("transaction_type").isin("tap_in", "tap_out"))
+        change = F.when(F.col("transaction_type") == "tap_in", 1).otherwise(-1)
+        return fares, taps.select("stop_id", "ts", F.col("transaction_id").alias("event_id"), change.alias("change"))
+
+    counts = _stop_counts(spark, read_table_stream(spark, tables_dir, "fare_taps"), "taps", wd, idle_s, as_of, changes)
+    return counts.select("stop_id", F.col("total").alias("passenger_count"), "last_ts")
 
 
 def station_occupancy(
     spark: SparkSession, tables_dir: str, idle_s: int = 3600, as_of=None, wd: str | None = None
 ) -> DataFrame:
     """People in each station from its gate counts, restarting after an idle hour."""
-    stream = read_table_stream(spark, tables_dir, "gate_counts").select(
-        "gate_event_id", "stop_id", "direction", "count", "ts"
-    )
-    return lv.station_occupancy(_landed(spark, stream, "gates", wd), idle_s, as_of)
+
+    def changes(df, base, batch_id):
+        change = F.when(F.col("direction") == "entry", F.col("count")).otherwise(-F.col("count"))
+        return df, df.select("stop_id", "ts", F.col("gate_event_id").alias("event_id"), change.alias("change"))
+
+    counts = _stop_counts(spark, read_table_stream(spark, tables_dir, "gate_counts"), "gates", wd, idle_s, as_of, changes)
+    return counts.select("stop_id", F.col("floored").alias("occupancy"), "last_ts")
+
+
+ROUTE_MINUTES = Windows(merge_congestion_partials, ("minutes",), "minute", "minute", 60)
+STOP_HOURS = Windows(merge_flow_partials, ("counts", "cards"), "hour_window", "window_start", 3600)
 
 
 def stream_route_congestion(spark: SparkSession, tables_dir: str, wd: str | None = None) -> DataFrame:
-    """Route congestion per minute kept current on the ping stream."""
+    """Route congestion per minute kept current on the ping stream; closed
+    minutes are appended to a table."""
     base = _dir(spark, "congestion", wd)
-    parts = os.path.join(base, "partials")
 
     def handler(df, batch_id):
-        write_batch(congestion_partials(df), parts, batch_id)
+        window_batch(ROUTE_MINUTES, [congestion_partials(df)], df.agg(F.max("ts").alias("ts")), base, batch_id)
 
     _run_foreach(read_table_stream(spark, tables_dir, "gps_pings"), handler, os.path.join(base, "checkpoint"))
-    return merge_congestion_partials(read_batches(spark, parts))
+    return all_windows(ROUTE_MINUTES, spark, base)
+
+
+def congestion_alerts(spark: SparkSession, tables_dir: str, wd: str | None = None) -> DataFrame:
+    """Alerts for critically congested routes, raised, extended and resolved in
+    the alert table as pings arrive, however late."""
+    base = _dir(spark, "alerts", wd)
+    pings = read_table_stream(spark, tables_dir, "gps_pings").select("route_id", "ts", "speed", "occupancy_level")
+    _run_foreach(pings, lambda df, batch_id: alert_batch(df, base, batch_id), os.path.join(base, "checkpoint"))
+    return stored_alerts(spark, base).drop("last_minute", "day")
 
 
 def stream_passenger_flows(spark: SparkSession, tables_dir: str, wd: str | None = None) -> DataFrame:
-    """Hourly passenger flows kept current on the fare stream; fares are
-    stored once per transaction id on the way."""
+    """Hourly passenger flows kept current on the fare stream; closed hours are
+    appended to a table.  Fares are stored once per transaction id on the way."""
     base = _dir(spark, "flows", wd)
-    store, counts, cards = (os.path.join(base, x) for x in ("fares", "counts", "cards"))
 
     def handler(df, batch_id):
-        fresh = store_fare_batch(spark, df, store, batch_id)
-        c, k = flow_partials(fresh)
-        write_batch(c, counts, batch_id)
-        write_batch(k, cards, batch_id)
+        fresh = store_fare_batch(spark, df, os.path.join(base, "fares"), batch_id)
+        window_batch(STOP_HOURS, [*flow_partials(fresh)], df.agg(F.max("ts").alias("ts")), base, batch_id)
         fresh.unpersist()
 
     _run_foreach(read_table_stream(spark, tables_dir, "fare_taps"), handler, os.path.join(base, "checkpoint"))
-    return merge_flow_partials(read_batches(spark, counts), read_batches(spark, cards))
+    return all_windows(STOP_HOURS, spark, base)
 
 
 def fare_store(spark: SparkSession, tables_dir: str, wd: str | None = None) -> DataFrame:

@@ -46,32 +46,6 @@ def merge_congestion_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def windowed_route_congestion(pings: DataFrame, watermark_delay: str = "10 minutes") -> DataFrame:
-    """Route congestion per event-time minute in append mode: a window is
-    emitted once the watermark passes its end; rows later than the watermark
-    are dropped.  For exact totals under any delay use the partial-aggregate
-    sink (``congestion_partials``)."""
-    agg = (
-        pings.withWatermark("ts", watermark_delay)
-        .groupBy("route_id", F.window("ts", "1 minute"))
-        .agg(
-            F.avg(F.col("speed").cast("double")).alias("avg_speed"),
-            F.avg(F.col("occupancy_level").cast("double")).alias("avg_occupancy"),
-            F.count(F.lit(1)).alias("vehicle_count"),
-        )
-    )
-    return with_congestion_score(
-        agg.select(
-            "route_id",
-            F.col("window.start").alias("minute"),
-            F.col("window.end").alias("window_end"),
-            "avg_speed",
-            "avg_occupancy",
-            "vehicle_count",
-        )
-    )
-
-
 def new_fares(spark: SparkSession, batch: DataFrame, store_path: str, batch_id: int, buckets: int = 64) -> DataFrame:
     """Fares of one micro-batch not yet stored: first arrival per id within the
     batch, minus ids already in earlier batches of the store.  The store is
