@@ -484,59 +484,91 @@ def modularity(edges: DataFrame, communities: DataFrame) -> DataFrame:
     )
 
 
-def louvain_communities(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50, seed: int = 7) -> DataFrame:
-    """Communities by modularity (the local-moving phase of Louvain, Blondel
-    et al. 2008, on one graph).
-
-    Each round, half of the nodes (by a seeded hash that alternates between
-    rounds) may move to the neighbouring community with the best modularity
-    gain, so neighbours do not swap back and forth; a round is kept only if
-    the graph's modularity rises.  Stops when no round improves it.
+def _partition_quality(arcs: DataFrame, communities: DataFrame, total: float) -> float:
+    """Modularity of a weighted graph given as arcs in both directions."""
+    own = communities.select("graph", "node_id", "community")
+    source = own.select("graph", F.col("node_id").alias("src"), F.col("community").alias("cs"))
+    target = own.select("graph", F.col("node_id").alias("dst"), F.col("community").alias("cd"))
+    per = (
+        arcs.join(source, ["graph", "src"])
+        .join(target, ["graph", "dst"])
+        .groupBy("graph", "cs")
+        .agg(F.sum("weight").alias("all"), F.sum(F.when(F.col("cs") == F.col("cd"), F.col("weight")).otherwise(0.0)).alias("inside"))
+    )
+    return per.agg(F.sum(F.col("inside") / total - F.pow(F.col("all") / total, 2))).first()[0] or 0.0
+
+
+def _moved_communities(nodes: DataFrame, arcs: DataFrame, total: float, seed: int) -> DataFrame:
+    """Local moving: each node may join the neighbouring community that raises
+    modularity most.
+
+    In a round only half of the nodes move (by a hash that differs between
+    rounds), so neighbours don't swap back and forth.  A round counts only if
+    modularity rises; after three that don't, the partition stands.
     """
-    adj = materialised(adjacency(edges))
-    m_row = adj.agg((F.count(F.lit(1)) / 2).alias("m")).first()
-    m = float(m_row["m"] or 0.0)
-    comm = materialised(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
-    if m == 0:
-        return comm
-    deg = materialised(adj.groupBy("graph", F.col("src").alias("node_id")).agg(F.count(F.lit(1)).cast("double").alias("k")))
-    best_q = modularity(edges, comm).first()["modularity"]
-    stale = 0
-    for rnd in range(max_rounds):
-        ck = comm.join(deg, ["graph", "node_id"], "left").withColumn("k", F.coalesce("k", F.lit(0.0)))
-        tot = ck.groupBy("graph", "community").agg(F.sum("k").alias("tot"))
+    own = materialised(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
+    degree = materialised(arcs.groupBy("graph", F.col("src").alias("node_id")).agg(F.sum("weight").alias("k")))
+    apart = arcs.where("src <> dst")
+    quality, rounds, stale = _partition_quality(arcs, own, total), 0, 0
+    while stale < 3:
+        rounds += 1
+        ranked = own.join(degree, ["graph", "node_id"])
+        size = ranked.groupBy("graph", "community").agg(F.sum("k").alias("size"))
         links = (
-            adj.join(comm.withColumnRenamed("node_id", "dst").withColumnRenamed("community", "c"), ["graph", "dst"])
-            .groupBy("graph", F.col("src").alias("node_id"), "c")
-            .agg(F.count(F.lit(1)).cast("double").alias("kic"))
-        )
-        own = ck.select("graph", "node_id", F.col("community").alias("c"), "k")
-        opts = (
-            links.join(ck.select("graph", "node_id", "k", F.col("community").alias("own")), ["graph", "node_id"])
-            .unionByName(own.select("graph", "node_id", "c", F.lit(0.0).alias("kic"), "k", F.col("c").alias("own")), allowMissingColumns=True)
-            .groupBy("graph", "node_id", "c", "k", "own")
-            .agg(F.sum("kic").alias("kic"))
-            .join(tot.withColumnRenamed("community", "c"), ["graph", "c"], "left")
+            apart.join(own.select("graph", F.col("node_id").alias("dst"), "community"), ["graph", "dst"])
+            .groupBy("graph", F.col("src").alias("node_id"), "community")
+            .agg(F.sum("weight").alias("links"))
         )
-        tot_ex = F.coalesce("tot", F.lit(0.0)) - F.when(F.col("c") == F.col("own"), F.col("k")).otherwise(0.0)
-        gain = F.col("kic") / m - tot_ex * F.col("k") / (2 * m * m)
-        scored = opts.withColumn("gain", gain)
-        best = scored.groupBy("graph", "node_id").agg(
-            F.max_by(F.struct("c", "gain"), F.struct("gain", F.col("c") == F.col("own"), F.col("c"))).alias("b"),
-            F.max(F.when(F.col("c") == F.col("own"), F.col("gain"))).alias("own_gain"),
+        stay = ranked.select("graph", "node_id", "community", F.lit(0.0).alias("links"))
+        options = (
+            links.unionByName(stay)
+            .groupBy("graph", "node_id", "community")
+            .agg(F.sum("links").alias("links"))
+            .join(size, ["graph", "community"])
+            .join(ranked.select("graph", "node_id", "k", F.col("community").alias("now")), ["graph", "node_id"])
         )
-        movable = F.abs(F.xxhash64("node_id", F.lit(seed + rnd))) % 2 == 0
-        proposal = comm.join(best, ["graph", "node_id"], "left").select(
-            "graph",
-            "node_id",
-            F.when(movable & (F.col("b.gain") > F.col("own_gain") + 1e-12), F.col("b.c")).otherwise(F.col("community")).alias("community"),
+        here = F.col("community") == F.col("now")
+        others = F.col("size") - F.when(here, F.col("k")).otherwise(0.0)
+        gain = F.round(F.col("links") - others * F.col("k") / total, 9)
+        best = options.groupBy("graph", "node_id").agg(F.max_by("community", F.struct(gain, here, "community")).alias("best"))
+        may_move = F.pmod(F.xxhash64("node_id", F.lit(seed + rounds)), F.lit(2)) == 0
+        proposal = materialised(
+            own.join(best, ["graph", "node_id"], "left").select(
+                "graph", "node_id", F.when(may_move, F.coalesce("best", "community")).otherwise(F.col("community")).alias("community")
+            )
         )
-        proposal = materialised(proposal)
-        q = modularity(edges, proposal).first()["modularity"]
-        if q is not None and q > best_q + 1e-12:
-            comm, best_q, stale = proposal, q, 0
+        new_quality = _partition_quality(arcs, proposal, total)
+        if new_quality > quality + 1e-12:
+            own, quality, stale = proposal, new_quality, 0
         else:
             stale += 1
-            if stale >= 2:
-                break
-    return comm
+    return own
+
+
+def louvain_communities(nodes: DataFrame, edges: DataFrame, seed: int = 7) -> DataFrame:
+    """Communities of one graph by modularity (Louvain, Blondel et al. 2008).
+
+    Nodes move between communities, then every community becomes one node of a
+    smaller weighted graph, whose nodes move again, until none does.  Nodes
+    without edges stay alone.
+    """
+    arcs = materialised(adjacency(edges).groupBy("graph", "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    total = arcs.agg(F.sum("weight")).first()[0]
+    found = materialised(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
+    while total:
+        level = arcs.select("graph", F.col("src").alias("node_id")).distinct()
+        joined = _moved_communities(level, arcs, total, seed)
+        if joined.where("community <> node_id").isEmpty():
+            break
+        larger = joined.select("graph", F.col("node_id").alias("community"), F.col("community").alias("larger"))
+        found = materialised(
+            found.join(larger, ["graph", "community"], "left").select("graph", "node_id", F.coalesce("larger", "community").alias("community"))
+        )
+        end = lambda side: larger.select("graph", F.col("community").alias(side), F.col("larger").alias(f"new_{side}"))
+        arcs = materialised(
+            arcs.join(end("src"), ["graph", "src"])
+            .join(end("dst"), ["graph", "dst"])
+            .groupBy("graph", F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+    return found

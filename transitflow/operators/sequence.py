@@ -150,3 +150,36 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     return b.alias("x").join(ends.alias("e"), same, "left").select(
         *[filled[c].alias(c) if c in filled else F.col(f"x.{c}") for c in df.columns]
     )
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, value: str) -> DataFrame:
+    """``left`` with the last non-null ``value`` that ``right`` has for the
+    same key at or before each row's time, or null.
+
+    Each key's series is cut by day.  The last value of earlier days is carried
+    into a day as one more row, so no task holds a key's whole history.  Of
+    values with one time the largest counts.
+    """
+    day = lambda ts: F.to_date(ts).alias("_day")
+    rows = left.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.col(left_ts).alias("_ts"), day(left_ts))
+    known = right.where(F.col(value).isNotNull() & F.col(right_ts).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(right_ts).alias("_ts"), day(right_ts), F.col(value).alias("_value")
+    )
+    ends = known.groupBy("_key", "_day").agg(F.max_by("_value", F.struct("_ts", "_value")).alias("_value"))
+    days = rows.select("_key", "_day").distinct().join(ends, ["_key", "_day"], "full")
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(
+        "_key", F.col("_day").cast("timestamp").alias("_ts"), "_day", F.last("_value", ignorenulls=True).over(earlier).alias("_value")
+    ).where(F.col("_value").isNotNull())
+    # At equal times the carried value comes first and left rows last.
+    steps = (
+        carried.withColumn("_step", F.lit(0))
+        .unionByName(known.withColumn("_step", F.lit(1)))
+        .unionByName(rows.withColumn("_step", F.lit(2)), allowMissingColumns=True)
+    )
+    so_far = Window.partitionBy("_key", "_day").orderBy("_ts", "_step", "_value").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        steps.withColumn("_value", F.last("_value", ignorenulls=True).over(so_far))
+        .where("_step = 2")
+        .select("_row.*", F.col("_value").alias(value))
+    )

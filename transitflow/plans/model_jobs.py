@@ -202,7 +202,8 @@ def recommend_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _snapshots(spark: SparkSession, d: str):
     pings = _t(spark, d, "gps_pings")
-    return dp.fleet_snapshots(pings), dp.station_load(_t(spark, d, "gate_counts"))
+    fleet = dp.with_fuel(dp.fleet_snapshots(pings), _t(spark, d, "fuel_readings"))
+    return fleet, dp.station_load(_t(spark, d, "gate_counts"))
 
 
 def system_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,11 +233,11 @@ def fleet_state_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def service_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per service day: passengers served (tap-ins), waiting per passenger,
-    pings per vehicle (activity per unit of fleet) and the mean snapshot
-    score; then the mean and population std of each across days."""
+    pings per vehicle (activity per unit of fleet), the fleet's mean fuel level
+    and the mean snapshot score; then the mean and population std of each across days."""
     fleet, load = _snapshots(spark, tables_dir)
     scores = dp.system_score(fleet, load).groupBy(F.to_date("snapshot").alias("date")).agg(
-        F.avg("score").alias("score"), F.sum("total_waiting").alias("waiting")
+        F.avg("score").alias("score"), F.sum("total_waiting").alias("waiting"), F.avg("mean_fuel").alias("mean_fuel")
     )
     served = _fares(spark, tables_dir).where(F.col("transaction_type") == "tap_in").groupBy(
         F.to_date("ts").alias("date")
@@ -249,9 +250,10 @@ def service_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("served", F.lit(0)).alias("served"),
         (F.coalesce("waiting", F.lit(0)) / F.greatest(F.coalesce("served", F.lit(0)), F.lit(1))).alias("wait_per_passenger"),
         F.coalesce("pings_per_vehicle", F.lit(0.0)).alias("pings_per_vehicle"),
+        "mean_fuel",
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
-    metrics = ["served", "wait_per_passenger", "pings_per_vehicle", "score"]
+    metrics = ["served", "wait_per_passenger", "pings_per_vehicle", "mean_fuel", "score"]
     per_day = days.select(
         F.lit("day").alias("level"), "date", *[F.col(m).cast("double").alias(m) for m in metrics]
     )

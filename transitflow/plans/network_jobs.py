@@ -291,7 +291,7 @@ def detect_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def headway_regularity(spark: SparkSession, tables_dir: str, max_headway_s: int = 7200) -> DataFrame:
+def headway_regularity(spark: SparkSession, tables_dir: str, break_s: int = 7200) -> DataFrame:
     """Per route stop: arrivals and the regularity of the gaps between them."""
     arrivals = nw.stop_arrivals(_t(spark, tables_dir, "gps_pings"), _t(spark, tables_dir, "routes"))
-    return nw.headway_regularity(arrivals, max_headway_s)
+    return nw.headway_regularity(arrivals, break_s)

@@ -26,6 +26,7 @@ TABLES = (
     "anomaly_alerts",
     "kb_files",
     "assistant_log",
+    "fuel_readings",
     "embeddings",
 )
 
