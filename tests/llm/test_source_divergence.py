@@ -37,3 +37,16 @@ def test_shares_of_huge_counts_are_exact(spark):
     n, total, terms = 10**15 + 7, 3 * 10**15 + 1, 10**9 + 9
     row = spark.range(1).select(sd.F.lit(n).alias("n"), sd.F.lit(total).alias("total"), sd.F.lit(terms).alias("terms"))
     assert row.select(sd.share("n", "total", "terms")).first()[0] == 1 + 10**9 * (n + 1) // (total + terms)
+
+
+def test_counts_are_handed_on_in_parts():
+    import pyarrow as pa
+
+    texts = ["b a\u00e9 A\u00e9! B", "b c", "", "c " * 50]
+    rows = pa.RecordBatch.from_arrays([pa.array(["en"] * 4), pa.array(["s", "t", "s", "s"]), pa.array(texts)], ["lang", "source", "text"])
+    totals = {}
+    for part in sd.count_terms(iter([rows]), most_terms=1, part_bytes=7):
+        for r in part.to_pylist():
+            n, docs = totals.get((r["source"], r["term"]), (0, 0))
+            totals[r["source"], r["term"]] = (n + r["n"], docs + r["docs"])
+    assert totals == {("s", "b"): (2, 1), ("s", "a\u00e9"): (2, 1), ("t", "b"): (1, 1), ("t", "c"): (1, 1), ("s", "c"): (50, 1)}

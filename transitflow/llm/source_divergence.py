@@ -11,6 +11,7 @@ share nodes, so that each node meets each of its ancestors once for all of them.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,20 +22,55 @@ from pyspark.sql import functions as F
 from transitflow.llm.common import broadcast_within, stored
 from transitflow.sources.tables import read_table
 
-TERM_GAP = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Letters stay, A to Z in lower case, as do the bytes of characters beyond ASCII; all else is a gap.
+TO_TERMS = bytes(b if b >= 128 or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper() else 32 for b in range(256))
 GROUP = ["lang", "source"]
 
 
+def count_terms(batches: Iterator[pa.RecordBatch], most_terms: int = 2**18, part_bytes: int = 2**22) -> Iterator[pa.RecordBatch]:
+    """Terms of (lang, source, text) rows, counted for as many rows as fit.
+
+    Counts are handed on whenever more than ``most_terms`` terms are held.
+    Long texts are split into terms about ``part_bytes`` at a time.
+    """
+    held: dict[tuple, tuple[Counter, Counter]] = {}
+    size = 0
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n, docs) in held.items():
+            if n:
+                values = [[lang] * len(n), [source] * len(n), pa.array(n.keys(), pa.binary()).cast(pa.string()), n.values(), map(docs.get, n)]
+                types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], [*GROUP, "term", "n", "docs"])
+        held.clear()
+
+    for batch in batches:
+        for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
+            n, docs = held.setdefault((lang, source), (Counter(), Counter()))
+            before = len(n)
+            data = text.as_buffer().to_pybytes().translate(TO_TERMS)
+            own, start = set(), 0
+            while start < len(data):
+                gap = data.find(b" ", start + part_bytes)
+                end = gap if gap >= 0 else len(data)
+                terms = data[start:end].split()
+                n.update(terms)
+                own.update(terms)
+                start = end
+            docs.update(own)
+            size += len(n) - before
+            if size > most_terms:
+                size = 0
+                yield from handed_on()
+    yield from handed_on()
+
+
 def term_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(lang, source, term): occurrences ``n`` and number of documents ``docs``."""
-    words = F.split(F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER), TERM_GAP)
-    # Each occurrence counts once, and each different term once for its document.
-    seen = lambda terms, n, docs: F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(n).alias("n"), F.lit(docs).alias("docs")))
+    known = lambda column, name: F.coalesce(F.col(column), F.lit("")).alias(name)
     return (
-        docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in GROUP], words.alias("words"))
-        .select(*GROUP, F.inline(F.concat(seen(F.col("words"), 1, 0), seen(F.array_distinct("words"), 0, 1))))
-        .where("term != ''")
+        docs.select(*[known(c, c) for c in GROUP], known(text_col, "text"))
+        .mapInArrow(count_terms, "lang string, source string, term string, n long, docs long")
         .groupBy(*GROUP, "term")
         .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     )
