@@ -14,9 +14,9 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,9 @@ from transitflow.llm.common import packed, unpacked
 from transitflow.llm.personal_data import span_list
 from transitflow.sources.tables import read_table
 
+if TYPE_CHECKING:
+    import tiktoken
+
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
 KEYWORDS = ("passw", "secret", "token", "api_key", "apikey")
@@ -46,6 +49,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(2)
 def vocabulary(ranks_file: str) -> tiktoken.Encoding:
+    import tiktoken  # only this module needs it, and only where secrets are looked for
+
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
