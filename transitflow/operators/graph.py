@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.session import checkpoint_dir
+from transitflow.sources.sinks import published
 
 
 def materialised(df: DataFrame) -> DataFrame:
@@ -484,6 +485,12 @@ def modularity(edges: DataFrame, communities: DataFrame) -> DataFrame:
     )
 
 
+def _as_table(df: DataFrame) -> DataFrame:
+    """``df`` written and read back.  Unlike a checkpoint, a table has its true
+    size, so joins over many rounds don't add up to ever larger estimates."""
+    return published(df, "communities")
+
+
 def _partition_quality(arcs: DataFrame, communities: DataFrame, total: float) -> float:
     """Modularity of a weighted graph given as arcs in both directions."""
     own = communities.select("graph", "node_id", "community")
@@ -506,8 +513,8 @@ def _moved_communities(nodes: DataFrame, arcs: DataFrame, total: float, seed: in
     rounds), so neighbours don't swap back and forth.  A round counts only if
     modularity rises; after three that don't, the partition stands.
     """
-    own = materialised(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
-    degree = materialised(arcs.groupBy("graph", F.col("src").alias("node_id")).agg(F.sum("weight").alias("k")))
+    own = _as_table(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
+    degree = _as_table(arcs.groupBy("graph", F.col("src").alias("node_id")).agg(F.sum("weight").alias("k")))
     apart = arcs.where("src <> dst")
     quality, rounds, stale = _partition_quality(arcs, own, total), 0, 0
     while stale < 3:
@@ -532,7 +539,7 @@ def _moved_communities(nodes: DataFrame, arcs: DataFrame, total: float, seed: in
         gain = F.round(F.col("links") - others * F.col("k") / total, 9)
         best = options.groupBy("graph", "node_id").agg(F.max_by("community", F.struct(gain, here, "community")).alias("best"))
         may_move = F.pmod(F.xxhash64("node_id", F.lit(seed + rounds)), F.lit(2)) == 0
-        proposal = materialised(
+        proposal = _as_table(
             own.join(best, ["graph", "node_id"], "left").select(
                 "graph", "node_id", F.when(may_move, F.coalesce("best", "community")).otherwise(F.col("community")).alias("community")
             )
@@ -552,20 +559,20 @@ def louvain_communities(nodes: DataFrame, edges: DataFrame, seed: int = 7) -> Da
     smaller weighted graph, whose nodes move again, until none does.  Nodes
     without edges stay alone.
     """
-    arcs = materialised(adjacency(edges).groupBy("graph", "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    arcs = _as_table(adjacency(edges).groupBy("graph", "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
     total = arcs.agg(F.sum("weight")).first()[0]
-    found = materialised(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
+    found = _as_table(nodes.select("graph", "node_id", F.col("node_id").alias("community")))
     while total:
         level = arcs.select("graph", F.col("src").alias("node_id")).distinct()
         joined = _moved_communities(level, arcs, total, seed)
         if joined.where("community <> node_id").isEmpty():
             break
         larger = joined.select("graph", F.col("node_id").alias("community"), F.col("community").alias("larger"))
-        found = materialised(
+        found = _as_table(
             found.join(larger, ["graph", "community"], "left").select("graph", "node_id", F.coalesce("larger", "community").alias("community"))
         )
         end = lambda side: larger.select("graph", F.col("community").alias(side), F.col("larger").alias(f"new_{side}"))
-        arcs = materialised(
+        arcs = _as_table(
             arcs.join(end("src"), ["graph", "src"])
             .join(end("dst"), ["graph", "dst"])
             .groupBy("graph", F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
