@@ -213,14 +213,17 @@ def stream_passenger_flows(spark: SparkSession, tables_dir: str, wd: str | None
     return all_windows(STOP_HOURS, spark, base)
 
 
-def fare_store(spark: SparkSession, tables_dir: str, wd: str | None = None) -> DataFrame:
+def fare_store(
+    spark: SparkSession, tables_dir: str, wd: str | None = None, expected_ids: int = 4_000_000
+) -> DataFrame:
     """The fare table with one row per transaction id, first arrival winning,
-    filled from the fare stream; re-runs add no row."""
+    filled from the fare stream; re-runs add no row.  ``expected_ids`` is the
+    size that a new store's id filters are planned for."""
     base = _dir(spark, "fare_store", wd)
     store = os.path.join(base, "fares")
 
     def handler(df, batch_id):
-        store_fare_batch(spark, df, store, batch_id).unpersist()
+        store_fare_batch(spark, df, store, batch_id, expected_ids).unpersist()
 
     _run_foreach(read_table_stream(spark, tables_dir, "fare_taps"), handler, os.path.join(base, "checkpoint"))
     return read_batches(spark, store).select(*FARE_COLUMNS)

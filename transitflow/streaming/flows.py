@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from transitflow.operators.congestion import with_congestion_score
 from transitflow.operators.dedupe import FARE_COLUMNS, first_arrival
-from transitflow.streaming.sinks import read_batches, table_exists, write_batch
+from transitflow.streaming.id_filters import bucket_of, has_filters, store_filter, stored_near
+from transitflow.streaming.sinks import table_exists, write_batch
 
 
 def congestion_partials(pings: DataFrame) -> DataFrame:
@@ -46,32 +47,32 @@ def merge_congestion_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def new_fares(spark: SparkSession, batch: DataFrame, store_path: str, batch_id: int, buckets: int = 64) -> DataFrame:
+def new_fares(spark: SparkSession, batch: DataFrame, store_path: str, batch_id: int) -> DataFrame:
     """Fares of one micro-batch not yet stored: first arrival per id within the
     batch, minus ids already in earlier batches of the store.  The store is
     partitioned by a hash of the id, so an id is recognised whatever else has
-    changed in a copy that is sent again."""
+    changed in a copy that is sent again; of its folders only those are read
+    that may hold an id of the batch."""
     fresh = first_arrival(batch.select(*FARE_COLUMNS), "transaction_id", "received_at").withColumn(
-        "bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
+        "bucket", bucket_of("transaction_id")
     )
     if not table_exists(spark, store_path):
         return fresh
-    stored = read_batches(spark, store_path, before=batch_id).select("transaction_id", "bucket")
-    # Joining on the partition column lets dynamic partition pruning skip
-    # buckets the batch does not touch.
-    return fresh.join(stored, ["transaction_id", "bucket"], "left_anti")
+    stored = stored_near(spark, fresh, "transaction_id", store_path, batch_id)
+    return fresh.join(stored.select("transaction_id", "bucket"), ["transaction_id", "bucket"], "left_anti")
 
 
-def store_fare_batch(spark: SparkSession, batch: DataFrame, store_path: str, batch_id: int) -> DataFrame:
+def store_fare_batch(
+    spark: SparkSession, batch: DataFrame, store_path: str, batch_id: int, expected_ids: int = 4_000_000
+) -> DataFrame:
+    """Append a micro-batch's new fares to the store, and the filter of their ids.
+
+    ``expected_ids`` sizes the filters when a store begins."""
     fresh = new_fares(spark, batch, store_path, batch_id).persist()
-    (
-        fresh.repartition("bucket")
-        .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id")
-        .parquet(store_path)
-    )
+    # A store begun without filters stays without: half of its ids would be missing.
+    if has_filters(spark, store_path) or not table_exists(spark, store_path):
+        store_filter(fresh, "transaction_id", store_path, batch_id, expected_ids)
+    write_batch(fresh.repartition("bucket"), store_path, batch_id, ("bucket",))
     return fresh
 
 
