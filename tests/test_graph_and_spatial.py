@@ -113,6 +113,24 @@ def test_shortest_path_metrics(graph_frames):
     assert clo[("path", "a")] == pytest.approx(2 / 3)
 
 
+def test_hop_counts_equal_the_searched_levels(spark, graph_frames):
+    nodes, edges = graph_frames
+    # A node without edges, and numbers spread over many partitions, so that sets span pages.
+    nodes = nodes.unionByName(spark.createDataFrame([("g1", "alone")], "graph string, node_id string")).repartition(7)
+    hops = gr.hop_counts(nodes, edges)
+    got = {(r.graph, r.node_id, r.d): r.met for r in hops.collect()}
+    want = {}
+    for g, (names, es) in GRAPHS.items():
+        adj = adj_of(names, es)
+        for v in names:
+            for d in bfs(adj, v)[0].values():
+                if d:
+                    want[(g, v, d)] = want.get((g, v, d), 0) + 1
+    assert got == want
+    alone = gr.closeness_centrality(nodes, hops).where("node_id = 'alone'").first()
+    assert (alone.reachable, alone.closeness) == (0, 0.0)
+
+
 def test_clustering(graph_frames):
     nodes, edges = graph_frames
     rows = gr.clustering_coefficients(nodes, edges).collect()

@@ -223,18 +223,62 @@ def shortest_path_levels(nodes: DataFrame, edges: DataFrame, sources: DataFrame
 
 
 def distances(levels) -> DataFrame:
+    """How many nodes each source meets at each hop distance, from its levels."""
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    return out
+    return out.where(F.col("d") > 0).groupBy("graph", F.col("s").alias("node_id"), "d").agg(F.count(F.lit(1)).alias("met"))
 
 
-def closeness_centrality(nodes: DataFrame, dist: DataFrame) -> DataFrame:
+def hop_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """How many nodes each node meets at each hop distance.
+
+    Returns ``(graph, node_id, d, met)`` for d >= 1.  Every node keeps the set
+    of nodes within d hops as bitmap pages of 32,768 nodes.  One step merges
+    the pages of its neighbours into its own; what the set has gained lies
+    exactly d hops away.  Only nodes whose set grew send it on, so a round
+    costs a page per edge and no row per pair of nodes is ever built.
+    """
+    adj = materialised(adjacency(edges)).withColumnRenamed("src", "node_id")
+    # Stored first: the numbers must not change between rounds.
+    numbered = materialised(nodes.select("graph", "node_id").withColumn("_no", F.monotonically_increasing_id()))
+    reach = numbered.groupBy("graph", "node_id", F.bitmap_bucket_number("_no").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_no")).alias("bits")
+    )
+    reach = materialised(reach.withColumn("gained", F.lit(1).cast("long")))
+    found = None
+    d = 0
+    while True:
+        d += 1
+        sent = (
+            reach.where(F.col("gained") > 0)
+            .join(adj, ["graph", "node_id"])
+            .select("graph", F.col("dst").alias("node_id"), "page", "bits", F.lit(0).cast("long").alias("before"))
+        )
+        kept = reach.select("graph", "node_id", "page", "bits", F.bitmap_count("bits").alias("before"))
+        merged = kept.unionByName(sent).groupBy("graph", "node_id", "page").agg(
+            F.bitmap_or_agg("bits").alias("bits"), F.max("before").alias("before")
+        )
+        reach = materialised(
+            merged.select("graph", "node_id", "page", "bits", (F.bitmap_count("bits") - F.col("before")).alias("gained"))
+        )
+        step = (
+            reach.where(F.col("gained") > 0)
+            .groupBy("graph", "node_id")
+            .agg(F.sum("gained").alias("met"))
+            .select("graph", "node_id", F.lit(d).alias("d"), "met")
+        )
+        step = materialised(step)
+        found = step if found is None else found.unionByName(step)
+        if step.isEmpty():
+            return found
+
+
+def closeness_centrality(nodes: DataFrame, hops: DataFrame) -> DataFrame:
+    """Closeness from the table of ``hop_counts``."""
     n = nodes.groupBy("graph").agg(F.count(F.lit(1)).alias("n"))
-    per = (
-        dist.where(F.col("d") > 0)
-        .groupBy("graph", F.col("s").alias("node_id"))
-        .agg(F.count(F.lit(1)).alias("reachable"), F.sum("d").alias("total"))
+    per = hops.groupBy("graph", "node_id").agg(
+        F.sum("met").alias("reachable"), F.sum(F.col("d") * F.col("met")).alias("total")
     )
     j = nodes.join(per, ["graph", "node_id"], "left").join(n, "graph")
     r = F.coalesce(F.col("reachable"), F.lit(0)).cast("long")
@@ -293,15 +337,12 @@ def betweenness_centrality(nodes: DataFrame, edges: DataFrame, levels, scale: Da
     )
 
 
-def path_metrics(nodes: DataFrame, dist: DataFrame, components: DataFrame) -> DataFrame:
+def path_metrics(nodes: DataFrame, hops: DataFrame, components: DataFrame) -> DataFrame:
+    """Mean path length, diameter and radius from the table of ``hop_counts``."""
     cc = component_counts(components)
     n = nodes.groupBy("graph").agg(F.count(F.lit(1)).alias("n"))
-    ecc = dist.groupBy("graph", "s").agg(F.max("d").alias("ecc"))
-    pairs = (
-        dist.where(F.col("d") > 0)
-        .groupBy("graph")
-        .agg(F.avg("d").alias("avg_path_length"))
-    )
+    pairs = hops.groupBy("graph").agg((F.sum(F.col("d") * F.col("met")) / F.sum("met")).alias("avg_path_length"))
+    ecc = hops.groupBy("graph", "node_id").agg(F.max("d").alias("ecc"))
     er = ecc.groupBy("graph").agg(F.max("ecc").alias("diameter"), F.min("ecc").alias("radius"))
     j = cc.join(n, "graph").join(pairs, "graph", "left").join(er, "graph", "left")
     ok = F.col("is_connected") & (F.col("n") >= 2)

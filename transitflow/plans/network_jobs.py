@@ -75,7 +75,7 @@ def degree_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closeness_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes, edges = _graphs(spark, tables_dir)
-    return gr.closeness_centrality(nodes, gr.distances(gr.shortest_path_levels(nodes, edges)))
+    return gr.closeness_centrality(nodes, gr.hop_counts(nodes, edges))
 
 
 def betweenness_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +101,7 @@ def eigenvector_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def path_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes, edges = _graphs(spark, tables_dir)
-    dist = gr.distances(gr.shortest_path_levels(nodes, edges))
-    return gr.path_metrics(nodes, dist, gr.connected_components(nodes, edges))
+    return gr.path_metrics(nodes, gr.hop_counts(nodes, edges), gr.connected_components(nodes, edges))
 
 
 def _node_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +170,7 @@ def network_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     comps = gr.connected_components(nodes, edges)
     counts = gr.component_counts(comps)
     clu = gr.clustering_coefficients(nodes, edges).select("graph", "avg_clustering", "transitivity").distinct()
-    paths = gr.path_metrics(nodes, gr.distances(gr.shortest_path_levels(nodes, edges)), comps).drop("is_connected")
+    paths = gr.path_metrics(nodes, gr.hop_counts(nodes, edges), comps).drop("is_connected")
     names = _t(spark, tables_dir, "stops").select(F.col("stop_id").alias("node_id"), F.col("name"))
     deg = gr.degrees(nodes, edges).join(names, "node_id", "left")
     top = deg.groupBy("graph").agg(
