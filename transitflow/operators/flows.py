@@ -106,33 +106,40 @@ def station_congestion(flows: DataFrame) -> DataFrame:
     )
 
 
-def od_trips(fares: DataFrame, max_duration_s: int = 3 * 3600) -> DataFrame:
+def card_trips(fares: DataFrame, max_duration_s: int = 3 * 3600) -> DataFrame:
     """Pair each card's tap-in with its next tap if that is a tap-out within
-    ``max_duration_s``; count and mean seconds per origin, destination, route
-    and hour.  The card series is split by day (see ``sequence``), so a heavy
-    commuter card does not pin one task."""
+    ``max_duration_s``: one row per trip, ``ts`` and the stop, route and amount
+    of the tap-in beside those of the tap-out as ``next_*``.  The card series
+    is cut by hour (see ``sequence``), so a heavy commuter card does not pin
+    one task."""
     taps = fares.where(F.col("card_id").isNotNull()).select(
-        "card_id", "transaction_id", "ts", "transaction_type", "stop_id", "route_id"
+        "card_id", "transaction_id", "ts", "transaction_type", "stop_id", "route_id", "amount"
     )
     paired = with_neighbour(
         taps,
         keys=["card_id"],
         order=["ts", "transaction_id"],
-        cols=["transaction_type", "ts", "stop_id"],
+        cols=["transaction_type", "ts", "stop_id", "amount"],
         direction="next",
     )
     dur = (F.unix_micros("next_ts") - F.unix_micros("ts")) / 1e6
-    trips = paired.where(
+    return paired.where(
         (F.col("transaction_type") == "tap_in")
         & (F.col("next_transaction_type") == "tap_out")
         & (dur > 0)
         & (dur <= max_duration_s)
-    ).select(
+    ).withColumn("dur", dur)
+
+
+def od_trips(fares: DataFrame, max_duration_s: int = 3 * 3600) -> DataFrame:
+    """Trips (see ``card_trips``) counted, with mean seconds, per origin,
+    destination, route and hour."""
+    trips = card_trips(fares, max_duration_s).select(
         F.col("stop_id").alias("origin_stop_id"),
         F.col("next_stop_id").alias("destination_stop_id"),
         "route_id",
         F.date_trunc("hour", "ts").alias("time_window_start"),
-        dur.alias("dur"),
+        "dur",
     )
     return (
         trips.groupBy("origin_stop_id", "destination_stop_id", "route_id", "time_window_start")

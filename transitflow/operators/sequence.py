@@ -81,6 +81,33 @@ def with_neighbour(
     return inner.unionByName(patched).drop("_bkt", "_edge")
 
 
+def with_run(df: DataFrame, keys: Sequence[str], order: Sequence[str], begins: Column) -> DataFrame:
+    """Add ``run``: the ``order`` values of the row that began each row's run.
+
+    ``begins`` marks the first row of every run; ``order`` must be a total
+    order that starts with a timestamp.  Starts are found inside hour buckets,
+    and a bucket's last start is carried into the buckets after it, so a run
+    may last for days while no task holds a key's whole series.  Group by keys
+    and ``run`` to aggregate runs.
+    """
+    groups = [*keys, "_bkt"]
+    b = df.withColumns({"_bkt": F.date_trunc("hour", F.col(order[0])), "_start": F.when(begins, F.struct(*order))})
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        b.groupBy(*groups)
+        .agg(F.max("_start").alias("_last"))
+        .select(*groups, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    )
+    x, c = b.withColumn("run", F.last("_start", ignorenulls=True).over(so_far)).alias("x"), carried.alias("c")
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(f"x.{g}").eqNullSafe(F.col(f"c.{g}"))
+    return x.join(c, same, "left").select(
+        *[F.col(f"x.{n}") for n in df.columns], F.coalesce("x.run", "c._carried").alias("run")
+    )
+
+
 def with_overlap(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, unit: str = "day", after: bool = False
 ) -> DataFrame:
