@@ -35,3 +35,29 @@ def test_forecasts_ignore_what_came_later(spark, sf0001, scratch_dir):
         for d in (sf0001, scratch_dir)
     )
     assert full.keys() == cut.keys() and all(abs(full[k] - cut[k]) < 1e-6 for k in full)
+
+
+def test_scoring_uses_the_saved_model_and_logs_each_prediction_once(spark, sf0001, scratch_dir, monkeypatch):
+    as_of, model, log = "2025-03-20 08:00:00", os.path.join(scratch_dir, "m"), os.path.join(scratch_dir, "log")
+    stops = spark.read.parquet(os.path.join(sf0001, "stops.parquet"))
+    fares = spark.read.parquet(os.path.join(sf0001, "fare_taps.parquet"))
+    first = {(r.location_id, r.step): r for r in model_jobs.score_saved_forecaster(spark, sf0001, as_of, model, log).collect()}
+    assert len(first) == 6 * stops.count()
+    assert all(r.predicted_value >= 0 and r.prediction_horizon == 60 * r.step for r in first.values())
+    taps = fares.where("transaction_type = 'tap_in' AND ts >= '2025-03-20 08:00:00' AND ts < '2025-03-20 14:00:00'")
+    known = stops.select("stop_id").join(taps.dropDuplicates(["transaction_id"]), "stop_id").count()
+    assert sum(r.actual_value for r in first.values()) == known
+
+    def no_training(*_, **__):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(model_jobs, "fit_forecaster", no_training)
+    # Fares end at the cut-off here: same forecasts, and nothing to set beside them.
+    cut = os.path.join(scratch_dir, "cut")
+    stops.write.parquet(f"{cut}/stops.parquet")
+    fares.where(F.col("ts") < as_of).write.parquet(f"{cut}/fare_taps.parquet")
+    for tables, ended in ((sf0001, False), (cut, True)):
+        again = model_jobs.score_saved_forecaster(spark, tables, as_of, model, log).collect()
+        assert {(r.location_id, r.step): r.predicted_value for r in again} == {k: r.predicted_value for k, r in first.items()}
+        assert all((r.actual_value is None) == ended for r in again)
+        assert spark.read.parquet(log).count() == len(first)

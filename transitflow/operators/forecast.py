@@ -9,6 +9,7 @@ those parameters.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -163,8 +165,16 @@ class Forecaster:
         m = self.models.get(1)
         if m is None:
             return None, 0.0
-        lr = m.stages[-1]
-        return np.asarray(lr.coefficients.toArray()), float(lr.intercept)
+        scaler, lr = m.stages
+        std = scaler.std.toArray()
+        coef = np.divide(lr.coefficients.toArray(), std, out=np.zeros_like(std), where=std > 0)
+        return coef, float(lr.intercept - coef @ scaler.mean.toArray())
+
+    @property
+    def version(self) -> str:
+        """Name of the fitted state: the same for the same models."""
+        fitted = {step: (float(m.stages[-1].intercept), m.stages[-1].coefficients.toArray().tolist()) for step, m in self.models.items() if m}
+        return "v" + hashlib.sha256(json.dumps([self.params, fitted], sort_keys=True).encode()).hexdigest()[:12]
 
     def save(self, path: str) -> None:
         for step, model in self.models.items():
@@ -206,15 +216,16 @@ def fit_forecaster(sequences: DataFrame, steps: int = TARGET_HOURS, holdout_shar
     params: dict = {"features": [f"tap_ins_lag_{INPUT_HOURS - i}" for i in range(INPUT_HOURS)], "steps": {}}
     for step in range(1, steps + 1):
         data = marked.withColumn("label", F.col("targets")[step - 1].cast("double"))
-        lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, solver="normal")
-        fit = Pipeline(stages=[lr]).fit(data.where(~F.col("holdout")))
+        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+        lr = LinearRegression(featuresCol="scaled", labelCol="label", regParam=reg, solver="normal")
+        fit = Pipeline(stages=[scaler, lr]).fit(data.where(~F.col("holdout")))
         scored = fit.transform(data.where(F.col("holdout")))
         cmp = scored.agg(
             F.avg(F.abs(F.col("label") - F.greatest(F.col("prediction"), F.lit(0.0)))).alias("model"),
             F.avg(F.abs(F.col("label") - F.col("inputs")[step - 1])).alias("naive"),
         ).first()
         use_model = cmp["model"] is not None and cmp["naive"] is not None and cmp["model"] < cmp["naive"]
-        models[step] = Pipeline(stages=[lr]).fit(data) if use_model else None
+        models[step] = Pipeline(stages=[scaler, lr]).fit(data) if use_model else None
         params["steps"][step] = {
             "model": "linear" if use_model else "seasonal_naive",
             "holdout_mae_model": cmp["model"],
@@ -278,6 +289,36 @@ def forecast_recursive(windows: DataFrame, forecaster: Forecaster, as_of, horizo
     return out.select("stop_id", "step", (t + F.make_interval(hours=F.col("step"))).alias("time_point"), "predicted")
 
 
+def score_stops(forecaster: Forecaster, stops: DataFrame, fares: DataFrame, as_of) -> DataFrame:
+    """Tap-ins expected at each stop in the hours from ``as_of`` on, beside
+    those that came: 0 where nobody tapped in, null for hours that begin after
+    the last fare.  Only fares before ``as_of`` reach the forecast."""
+    t = F.lit(as_of).cast("timestamp")
+    known = last_window(graph_snapshots(stops, fares.where(F.col("ts") < t)), as_of)
+    samples = stops.select("stop_id").join(known, "stop_id", "left").select(
+        "stop_id",
+        F.lit(0).alias("sample_index"),
+        F.coalesce("window", F.array_repeat(F.lit(0.0), INPUT_HOURS)).alias("inputs"),
+        F.array_repeat(F.lit(None).cast("long"), TARGET_HOURS).alias("targets"),
+    )
+    hour = t + F.make_interval(hours=F.col("step") - 1)
+    expected = forecaster.predict(samples).select("stop_id", "step", hour.alias("hour"), "predicted")
+    until = t + F.make_interval(hours=F.lit(TARGET_HOURS))
+    came = (
+        fares.where((F.col("transaction_type") == "tap_in") & (F.col("ts") >= t) & (F.col("ts") < until))
+        .groupBy("stop_id", F.date_trunc("hour", "ts").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("tap_ins"))
+    )
+    last = F.broadcast(fares.agg(F.max("ts").alias("last_ts")))
+    return expected.join(came, ["stop_id", "hour"], "left").crossJoin(last).select(
+        "stop_id",
+        "step",
+        "hour",
+        "predicted",
+        F.when(F.col("hour") <= F.col("last_ts"), F.coalesce("tap_ins", F.lit(0).cast("long"))).alias("actual"),
+    )
+
+
 def with_band(df: DataFrame) -> DataFrame:
     return df.withColumns({"lower": 0.8 * F.col("predicted"), "upper": 1.2 * F.col("predicted")})
 

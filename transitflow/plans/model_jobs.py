@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from transitflow.operators import forecast as fc
 from transitflow.operators import live as lv
 from transitflow.operators import spatial as sp
 from transitflow.plans.defaults import BACKTEST_AS_OF, EVENT_MAP_AS_OF, REPORT_AS_OF, TRAIN_SPLIT_AT
+from transitflow.session import checkpoint_dir
 from transitflow.sources.tables import read_table
+from transitflow.streaming.sinks import table_exists
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -59,33 +62,77 @@ def regression_metrics(spark: SparkSession, tables_dir: str, as_of: str = BACKTE
     return fc.regression_metrics(pairs, "demand")
 
 
-def _forecaster(spark: SparkSession, tables_dir: str, model_path: str | None = None):
-    seqs = make_sequences(spark, tables_dir).cache()
-    model = fc.fit_forecaster(seqs)
-    if model_path:
-        model.save(model_path)
-    return seqs, model
+def saved_forecaster(spark: SparkSession, tables_dir: str) -> str:
+    """Where the forecaster of a table folder is kept unless a path is given."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_dir(spark), "forecasters", name)
 
 
-def fit_forecaster(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def fit_forecaster(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """Validation forecasts of the per-step model trained on training samples.
 
-    With ``model_path`` the models and their parameters (chosen family and
-    hold-out errors per step, feature list) are saved there, and the train
-    and validation errors are written beside them.
+    The models with their scaling statistics and parameters (chosen family and
+    hold-out errors per step, feature list) are saved at ``model_path``, by
+    default ``saved_forecaster``, and the train and validation errors beside
+    them.  With ``as_of`` only fares before it are used.
     """
-    seqs, model = _forecaster(spark, tables_dir, model_path)
+    path = model_path or saved_forecaster(spark, tables_dir)
+    fares = _fares(spark, tables_dir)
+    if as_of:
+        fares = fares.where(F.col("ts") < F.lit(as_of).cast("timestamp"))
+    seqs = fc.make_sequences(fc.graph_snapshots(_t(spark, tables_dir, "stops"), fares)).cache()
+    model = fc.fit_forecaster(seqs)
+    model.save(path)
     preds = model.predict(seqs.where(F.col("split") == "validation"))
-    if model_path:
-        train = fc.forecast_errors(model.predict(seqs.where(F.col("split") == "train"))).withColumn("split", F.lit("train"))
-        val = fc.forecast_errors(preds).withColumn("split", F.lit("validation"))
-        train.unionByName(val).write.mode("overwrite").parquet(os.path.join(model_path, "errors"))
+    train = fc.forecast_errors(model.predict(seqs.where(F.col("split") == "train"))).withColumn("split", F.lit("train"))
+    val = fc.forecast_errors(preds).withColumn("split", F.lit("validation"))
+    train.unionByName(val).write.mode("overwrite").parquet(os.path.join(path, "errors"))
     return preds.select(
         "stop_id", F.col("sample_index").cast("int").alias("sample_index"), F.col("step").cast("int").alias("step"),
         F.col("actual").cast("long").alias("actual"), "predicted",
     )
 
 
+def score_saved_forecaster(
+    spark: SparkSession, tables_dir: str, as_of: str = BACKTEST_AS_OF, model_path: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Forecast each stop's next six hours with the saved forecaster and log
+    the predictions beside what then happened.
+
+    Nothing is trained unless no forecaster is saved yet; then one is fitted on
+    the fares before ``as_of``.  The log (``out``, by default beside the model)
+    has a folder per model version and cut-off, which a rerun replaces.
+    """
+    path = model_path or saved_forecaster(spark, tables_dir)
+    if not table_exists(spark, os.path.join(path, "params")):
+        fit_forecaster(spark, tables_dir, path, as_of)
+    model = fc.Forecaster.load(spark, path)
+    scored = fc.score_stops(model, _t(spark, tables_dir, "stops"), _fares(spark, tables_dir), as_of).select(
+        F.lit("stop_demand_forecaster").alias("model_name"),
+        F.lit(model.version).alias("model_version"),
+        F.col("stop_id").alias("location_id"),
+        F.lit("passenger_count").alias("prediction_type"),
+        F.col("step").cast("int").alias("step"),
+        (60 * F.col("step")).cast("int").alias("prediction_horizon"),
+        F.col("hour").alias("prediction_timestamp"),
+        F.col("predicted").alias("predicted_value"),
+        F.col("actual").alias("actual_value"),
+    )
+    made_at = F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM-dd'T'HH")
+    log = out or os.path.join(path, "predictions")
+    logged = scored.withColumn("made_at", made_at)
+    (
+        logged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("model_version", "made_at")
+        .parquet(log)
+    )
+    rows = spark.read.schema(logged.schema).parquet(log)
+    return rows.where((F.col("model_version") == model.version) & (F.col("made_at") == made_at)).select(*scored.columns)
+
+
 def _forecaster_at(spark: SparkSession, tables_dir: str, as_of: str, model_path: str | None) -> fc.Forecaster:
     """The saved forecaster, or one fitted on what was known at ``as_of``."""
     if model_path:
