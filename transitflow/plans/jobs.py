@@ -6,17 +6,21 @@ reach the Parquet scans) and composes operators; nothing is collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.operators import alerts as al
 from transitflow.operators import congestion as cg
 from transitflow.operators import dedupe as dd
+from transitflow.operators import event_effects as ee
 from transitflow.operators import features as ft
 from transitflow.operators import flows as fl
 from transitflow.operators import ingest as ing
 from transitflow.operators import live as lv
 from transitflow.operators import profiles as pr
+from transitflow.operators import quality as ql
 from transitflow.operators import timeseries as tsr
 from transitflow.plans.defaults import REPORT_AS_OF, RUSH_REPORT_AS_OF, TRAIN_SPLIT_AT
 from transitflow.sources.sinks import published
@@ -96,6 +100,18 @@ def event_upsert(
     return published(dd.merge_feed(spark.read.parquet(stored), notices), "events", out)
 
 
+def event_ridership_effect(spark: SparkSession, tables_dir: str, weeks: int = 4) -> DataFrame:
+    """Tap-ins near each special event against the same hours of other weeks."""
+    events = dd.event_upsert(_t(spark, tables_dir, "event_notices"))
+    return ee.event_ridership_effect(events, _t(spark, tables_dir, "stops"), _t(spark, tables_dir, "fare_taps"), weeks)
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated, incomplete and late rows of each feed and day."""
+    parts = [ql.feed_quality(_t(spark, tables_dir, f), f, *columns) for f, columns in ql.FEEDS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- fare flows ---------------------------------------------------------------
 
 
