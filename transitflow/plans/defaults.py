@@ -14,3 +14,5 @@ EVENT_MAP_AS_OF = "2025-03-15 18:00:00"
 TRAIN_SPLIT_AT = "2025-03-25 00:00:00"
 # Cut-off of the baseline-forecast back-test (UTC).
 BACKTEST_AS_OF = "2025-03-30 00:00:00"
+# Instant that live arrival boards show (a weekday afternoon, UTC).
+BOARD_AS_OF = "2025-03-28 17:15:00"
