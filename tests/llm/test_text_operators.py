@@ -75,6 +75,16 @@ def test_longest_matches_follow_the_sample():
     assert language_id.phrase_counts(["banana", "xx"], parser).tolist() == [[1, 4], [3, 3]]
 
 
+def test_every_letter_counts():
+    # Two made-up languages that share 2,000 letters and differ in their order alone.
+    letters = [chr(0x4E00 + i) for i in range(2000)]
+    samples = {"up": "".join(letters), "down": "".join(reversed(letters))}
+    parser = language_id.build_parser(samples)
+    texts = [samples[lang][at : at + 30] for at in range(0, 1900, 100) for lang in samples]
+    assert language_id.identify(texts, parser)[0] == ["up", "down"] * 19
+    assert language_id.phrase_counts(texts, parser).min(axis=1).tolist() == [1] * 38
+
+
 def naive_phrases(text, sample):
     """Cross-parsing by search: cut wherever the phrase stops occurring."""
     count, start = 1, 0

@@ -9,7 +9,6 @@ with the fewest bits wins.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,15 +24,18 @@ UNDETERMINED = "und"
 
 
 class CrossParser(NamedTuple):
-    """Automata of all languages in one transition table.
+    """Automata of all languages in one hash table of transitions.
 
-    ``steps[state + character class]`` is twice the next state's row, plus one
-    when the step starts a new phrase.
+    ``keys`` holds state x number of letters + letter, or -1; ``targets`` the
+    state that this step leads to.  ``starts`` has the state behind each letter
+    that begins a phrase, per language.
     """
 
     languages: list[str]
-    classes: np.ndarray
-    steps: np.ndarray
+    letters: np.ndarray
+    keys: np.ndarray
+    targets: np.ndarray
+    starts: np.ndarray
     roots: np.ndarray
     phrase_bits: np.ndarray
 
@@ -68,35 +70,69 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return edges
 
 
-def build_parser(samples: dict[str, str], max_letters: int = 250) -> CrossParser:
-    """Automata for one sample text per language."""
-    letters = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
-    known = [c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:max_letters]]
+def build_parser(samples: dict[str, str]) -> CrossParser:
+    """Automata for one sample text per language; every letter of the samples
+    has a number of its own."""
+    known = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
     width = len(known) + 2  # 0: anything but a letter, last: letters outside the samples
-    classes = np.zeros(0x110000, np.uint8)
-    classes[[i for i in range(0x110000) if chr(i).isalpha()]] = width - 1
+    letters = np.zeros(0x110000, np.int32)
+    letters[[i for i in range(0x110000) if chr(i).isalpha()]] = width - 1
     for i, c in enumerate(known, 1):
-        classes[ord(c)] = i
+        letters[ord(c)] = i
         if len(c.upper()) == 1:
-            classes[ord(c.upper())] = i
-    tables, roots, bits, first = [], [], [], 0
-    for text in samples.values():
-        codes = _squeezed(classes[_points(text)])
+            letters[ord(c.upper())] = i
+    keys, targets, roots, bits, first = [], [], [], [], 0
+    starts = np.zeros((len(samples), width), np.int64)
+    for n, text in enumerate(samples.values()):
+        codes = _squeezed(letters[_points(text)])
         edges = suffix_automaton(codes.tolist())
-        start = np.full(width, first * width * 2 + 1, np.int64)
+        starts[n] = first
         for c, s in edges[0].items():
-            start[c] = (first + s) * width * 2 + 1
-        table = np.tile(start, (len(edges), 1))
-        for i, out in enumerate(edges):
-            for c, s in out.items():
-                table[i, c] = (first + s) * width * 2
-        tables.append(table)
-        roots.append(first * width)
+            starts[n, c] = first + s
+        keys += [(first + i) * width + c for i, out in enumerate(edges) for c in out]
+        targets += [first + s for out in edges for s in out.values()]
+        roots.append(first)
         bits.append(np.log2(len(codes) + 2))
         first += len(edges)
-    steps = np.concatenate(tables).ravel()
-    kind = np.int32 if steps.max() < 2**31 else np.int64
-    return CrossParser(list(samples), classes, steps.astype(kind), np.array(roots, kind), np.array(bits))
+    kind = np.int32 if first * width < 2**31 else np.int64
+    table = hash_table(np.array(keys, kind), np.array(targets, kind))
+    return CrossParser(list(samples), letters, *table, starts.astype(kind), np.array(roots, kind), np.array(bits))
+
+
+def _slots(keys: np.ndarray, size: int) -> np.ndarray:
+    """First place of each key in a table whose size is a power of two."""
+    mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def hash_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values at their places; a key whose place is taken lies in the
+    next free one."""
+    size = 1 << max(4, (4 * len(keys)).bit_length())
+    placed, held = np.full(size, -1, keys.dtype), np.zeros(size, values.dtype)
+    waiting, slots = np.arange(len(keys)), _slots(keys, size)
+    while len(waiting):
+        free = placed[slots] == -1
+        placed[slots[free]] = keys[waiting[free]]
+        settled = placed[slots] == keys[waiting]
+        held[slots[settled]] = values[waiting[settled]]
+        waiting, slots = waiting[~settled], (slots[~settled] + 1) & (size - 1)
+    return placed, held
+
+
+def look_up(keys: np.ndarray, placed: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Value of each key, or -1."""
+    slots = _slots(keys, len(placed))
+    there = placed[slots]
+    found = np.where(there == keys, held[slots], keys.dtype.type(-1))
+    at = np.flatnonzero((there != keys) & (there != -1))
+    while len(at):
+        slots[at] = (slots[at] + 1) & (len(placed) - 1)
+        there = placed[slots[at]]
+        hit = there == keys[at]
+        found[at[hit]] = held[slots[at[hit]]]
+        at = at[~hit & (there != -1)]
+    return found
 
 
 def _points(text: str) -> np.ndarray:
@@ -116,9 +152,9 @@ def phrase_counts(texts: list[str], parser: CrossParser, stretch: int = 1024) ->
     Whole texts are parsed, in stretches side by side; the end of a stretch
     also ends its phrase.
     """
-    coded = [_squeezed(parser.classes[_points(t)]) for t in texts]
+    coded = [_squeezed(parser.letters[_points(t)]) for t in texts]
     sizes = np.array([len(c) for c in coded], np.int64)
-    codes = np.concatenate([*coded, np.zeros(1, np.uint8)])
+    codes = np.concatenate([*coded, np.zeros(1, np.int32)])
     pieces = -(-sizes // stretch)
     owner = np.repeat(np.arange(len(texts)), pieces)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -127,14 +163,17 @@ def phrase_counts(texts: list[str], parser: CrossParser, stretch: int = 1024) ->
     order = np.argsort(-length, kind="stable")
     owner, begin, length = owner[order], begin[order], length[order]
     state = np.repeat(parser.roots[:, None], len(owner), axis=1)
+    width = parser.starts.shape[1]
     phrases = np.ones(state.shape, np.int32)
     active = np.searchsorted(-length, -np.arange(stretch), "left")
     for i, n in enumerate(active):
         if not n:
             break
-        step = parser.steps[state[:, :n] + codes[begin[:n] + i]]
-        phrases[:, :n] += step & 1
-        state[:, :n] = step >> 1
+        letter = codes[begin[:n] + i]
+        step = look_up((state[:, :n] * width + letter).ravel(), parser.keys, parser.targets).reshape(-1, n)
+        ended = step < 0
+        phrases[:, :n] += ended
+        state[:, :n] = np.where(ended, parser.starts[:, letter], step)
     return np.stack([np.bincount(owner, p, len(texts)) for p in phrases], axis=1)
 
 
