@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitflow.llm.common import packed, stored, unpacked
+from transitflow.llm.common import likely_members, packed, stored, unpacked
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -63,10 +63,11 @@ def filter_urls(
     Repeated rows get equal answers.  Input columns named like a result are
     replaced.
 
-    The join compares small keys, and a host that holds a third of all captures
+    Keys that no list names, such as most top-level domains, stay out of the
+    join.  It compares small keys, and a host that holds a third of all captures
     is split between tasks because no step needs its rows together.
     """
-    intervals = validity_intervals(entries)
+    intervals = stored(validity_intervals(entries), "entries")
     rows = stored(
         captures.select(packed(captures).alias("row")).withColumn("row_no", F.monotonically_increasing_id()), "captures"
     )
@@ -75,7 +76,8 @@ def filter_urls(
     )
     active = (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
     matches = (
-        keys.join(intervals, "pattern")
+        likely_members(keys, "pattern", intervals, "pattern")
+        .join(intervals, "pattern")
         .where(active)
         .groupBy(F.col("row_no").alias("matched_row"))
         .agg(
