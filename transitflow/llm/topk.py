@@ -108,7 +108,8 @@ def top_k(
     Ties go to the smaller id.  Null vectors, vectors with null or non-finite
     components and rows without an id take no part; a shorter vector counts as
     if it ended in zeros.  A repeated row is found as often as it occurs, but
-    asks only once; an id never finds itself.  Scores are exact while they stay below 2**53.
+    asks only once; an id never finds itself.  Scores are doubles, exact for
+    whole numbers below 2**53.
 
     Blocks of queries meet shards of vectors, both of bounded size, so every
     task holds one shard and one block.  A shard returns only what reaches the
@@ -146,19 +147,19 @@ def top_k(
             q, other, score = search(
                 build_tree(values), ids, values, query_ids, _matrix(wanted["vector"], width), wanted["floor"].to_numpy(), k
             )
-            return pd.DataFrame({"query_id": query_ids[q], "vec_id": other, "score": score.astype(np.int64)})
+            return pd.DataFrame({"query_id": query_ids[q], "vec_id": other, "score": score})
 
         left = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         right = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
         keys = ["shard", "block"]
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-            run, "query_id long, vec_id long, score long"
+            run, "query_id long, vec_id long, score double"
         )
 
     lowest = F.lit(float("-inf"))
     first = meet(pilots.withColumn("shard", F.lit(0)), queries.withColumn("floor", lowest), 1)
     floors = first.groupBy("query_id").agg(
-        F.when(F.count(F.lit(1)) >= k, F.min("score").cast("double")).otherwise(lowest).alias("floor")
+        F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(lowest).alias("floor")
     )
     started = stored(
         queries.join(floors, F.col("id") == F.col("query_id"), "left").select(
@@ -183,7 +184,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     scaled = rows.select("vec_id", F.when(finite, F.col("scaled")).cast("array<double>").alias("vector"))
-    return top_k(scaled, F.col("vec_id") % 20 == 0)
+    return top_k(scaled, F.col("vec_id") % 20 == 0).withColumn("score", F.col("score").cast("long"))
 
 
 NEAREST_EMBEDDINGS_SQL = """
