@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -9,6 +10,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_same
 from transitflow.llm import exact_dedup, jaccard_join, mixing, packing, topk, url_filters
 from transitflow.llm.components import component_roots
@@ -166,6 +169,19 @@ def test_packing_is_a_round_trip(spark):
     assert sum(sizes) > 0.97 * bins["bin_capacity"].sum()
 
 
+def test_sequences_hold_the_whole_texts(spark):
+    # Invented texts with uneven blanks; the long ones are cut between words.
+    texts = ["", None, " a  b\n", "  x\t" + "long  text \n" * 9000 + "end ", "é\u2003ü " * 8192, "w" * 300_000, "a b"]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)
+    for block in ({}, {"block_docs": 2}, {"block_chars": 10}):
+        placed = packing.pack_documents(docs.coalesce(1), **block).toPandas()
+        for i, pieces in placed.sort_values("start").groupby("doc_id"):
+            assert "".join(t or "" for t in pieces["text"]) == (texts[i] or "")
+        filled = placed.dropna(subset="bin_id")
+        assert [len(re.findall(packing.WORD, t)) for t in filled["text"]] == filled["size"].tolist()
+        assert filled["bin_id"].is_monotonic_increasing
+
+
 def least_cost(sizes, capacities, cost):
     """Cheapest way to put all sizes into bins, by trying every grouping."""
     if not sizes:
@@ -240,3 +256,9 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
         assert kept.columns == docs.columns and kept.count() > 0.5 * docs.count(), name
         assert stage(spark, docs.limit(0), odd).count() == 0
     assert corpus_pipeline.run(spark, odd).where("size > 0").count() > 500
+
+
+def test_fractional_scores_rank_neighbours(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.9, 0.0]), (3, [0.5, 0.1]), (4, [0.95, 0.0])]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") == 1, k=2)
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(1, 4, 0.95), (2, 2, 0.9)]
