@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -127,3 +128,13 @@ def test_alignment_equals_a_plain_one(spark, most_frequent):
 def test_aligning_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.score_links(token_alignment.align_tokens(docs)).count() == 0
+
+
+def test_alignments_are_handed_on_in_parts():
+    class Lengths:
+        def align(self, texts):
+            return pa.array([len(text) for text in texts])
+
+    batches = [pa.array(["abc", None, "de", "f" * 9, ""]), pa.array([], pa.string()), pa.array(["gh"])]
+    parts = [part.to_pylist() for part in token_alignment.aligned_parts(Lengths(), batches, 5)]
+    assert parts == [[3, 0, 2], [9], [0], [2]]

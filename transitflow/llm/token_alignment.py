@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -43,7 +43,7 @@ def byte_level_alphabet() -> dict[str, int]:
 class TokenizerPair:
     """The two tokenizers, with the bytes of each of their tokens."""
 
-    def __init__(self, byte_file: str, piece_file: str, most_known: int = 2**18):
+    def __init__(self, byte_file: str, piece_file: str, most_known: int = 2**17):
         import sentencepiece
         import tokenizers
 
@@ -204,7 +204,22 @@ def load(byte_file: str, piece_file: str) -> TokenizerPair:
     return TokenizerPair(byte_file, piece_file)
 
 
-def align_tokens(docs: DataFrame, folder: str | None = None, text_col: str = "text", batch_chars: int = 2**20) -> DataFrame:
+def aligned_parts(pair: TokenizerPair, batches: Iterable[pa.Array], most_chars: int) -> Iterator[pa.Array]:
+    """Alignments of all texts in order, handed on whenever ``most_chars``
+    characters are done: links take far more room than texts."""
+    for batch in batches:
+        texts, size = [], 0
+        for text in batch:
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= most_chars:
+                yield pair.align(texts)
+                texts, size = [], 0
+        if texts:
+            yield pair.align(texts)
+
+
+def align_tokens(docs: DataFrame, folder: str | None = None, text_col: str = "text", batch_chars: int = 2**19) -> DataFrame:
     """Add to ``docs`` how two tokenizers cut each text, given a leading space.
 
     ``n_a`` and ``n_b`` count the tokens, ``groups`` lists the ids of the
@@ -223,16 +238,7 @@ def align_tokens(docs: DataFrame, folder: str | None = None, text_col: str = "te
 
     @F.arrow_udf(ALIGNMENT)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pair = load(*files)
-        for batch in batches:
-            texts, size, results = [], 0, []
-            for text in batch:
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size >= batch_chars:
-                    results.append(pair.align(texts))
-                    texts, size = [], 0
-            yield pa.concat_arrays([*results, pair.align(texts)])
+        yield from aligned_parts(load(*files), batches, batch_chars)
 
     rows = docs.select(packed(docs).alias("row"), align(F.col(text_col)).alias("found"))
     names = [field.name for field in T._parse_datatype_string(ALIGNMENT)]
