@@ -302,3 +302,19 @@ def test_bucketed_neighbour_equals_plain_window(spark):
             nxt = seq[j + 1][2] if j + 1 < len(seq) else None
             prv = seq[j - 1][2] if j > 0 else None
             assert got[r[2]] == (nxt, prv)
+
+
+def test_iterates_take_one_row_per_node_and_step(spark):
+    # On a star, the second power of the matrix already links all pairs.
+    n, steps = 40, 3
+    links = [("g", a, b) for a in range(n) for b in range(n) if a == b or 0 in (a, b)]
+    links = spark.createDataFrame(links, "graph string, src long, dst long")
+    x = spark.createDataFrame([("g", i, float(i)) for i in range(n)], "graph string, node_id long, x double")
+    got = {(r.j, r.node_id): r.y for r in gr._next_iterates(x, links, steps).collect()}
+    assert len(got) == n * steps
+    matrix = np.eye(n)
+    matrix[0] = matrix[:, 0] = 1
+    want = np.arange(n, dtype=float)
+    for j in range(1, steps + 1):
+        want = matrix @ want
+        assert [got[(j, i)] for i in range(n)] == want.tolist()

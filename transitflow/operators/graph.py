@@ -355,27 +355,27 @@ def path_metrics(nodes: DataFrame, hops: DataFrame, components: DataFrame) -> Da
     )
 
 
-def _walk_powers(adj: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
-    """Entries of (A + I)^j for j = 1..steps as (graph, j, src, dst, w)."""
-    one = adj.select("graph", "src", "dst", F.lit(1.0).alias("w")).unionByName(
-        nodes.select("graph", F.col("node_id").alias("src"), F.col("node_id").alias("dst"), F.lit(1.0).alias("w"))
-    )
-    one = materialised(one)
-    powers = [one.withColumn("j", F.lit(1))]
-    cur = one
-    for j in range(2, steps + 1):
-        nxt = (
-            cur.alias("p")
-            .join(one.alias("q"), (F.col("p.graph") == F.col("q.graph")) & (F.col("p.dst") == F.col("q.src")))
-            .groupBy(F.col("p.graph").alias("graph"), F.col("p.src").alias("src"), F.col("q.dst").alias("dst"))
-            .agg(F.sum(F.col("p.w") * F.col("q.w")).alias("w"))
+def _next_iterates(x: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+    """(A + I)^j x for j = 1..steps as (graph, j, node_id, y).
+
+    ``x`` has (graph, node_id, x), ``links`` the entries of A + I as (graph,
+    src, dst).  Every step sums over the links alone, so its cost follows the
+    edges and no power of the matrix, which soon links all pairs, is built.
+    Earlier iterates travel over each node's link to itself.
+    """
+    y = x.select("graph", "node_id", F.col("x").alias("y_0"))
+    itself = F.col("node_id") == F.col("dst")
+    for j in range(1, steps + 1):
+        y = (
+            y.join(links.withColumnRenamed("src", "node_id"), ["graph", "node_id"])
+            .groupBy("graph", F.col("dst").alias("node_id"))
+            .agg(
+                F.sum(f"y_{j - 1}").alias(f"y_{j}"),
+                *[F.sum(F.when(itself, F.col(f"y_{i}"))).alias(f"y_{i}") for i in range(1, j)],
+            )
         )
-        cur = materialised(nxt)
-        powers.append(cur.withColumn("j", F.lit(j)))
-    out = powers[0]
-    for p in powers[1:]:
-        out = out.unionByName(p)
-    return materialised(out)
+    iterates = F.array(*[F.struct(F.lit(j).alias("j"), F.col(f"y_{j}").alias("y")) for j in range(1, steps + 1)])
+    return materialised(y.select("graph", "node_id", F.inline(iterates)))
 
 
 def eigenvector_centrality(
@@ -386,30 +386,25 @@ def eigenvector_centrality(
 
     Normalisation is scale-invariant, so the iterate j steps ahead is
     (A + I)^j x / norm.  Each Spark round therefore produces
-    ``steps_per_round`` consecutive iterates and their changes in one job
-    from precomputed powers of A + I, and stops at the first iteration that
-    meets the tolerance, exactly as the one-step loop would.  A graph that
+    ``steps_per_round`` consecutive iterates and their changes, and stops at
+    the first iteration that meets the tolerance, exactly as the one-step loop
+    would.  A graph that
     does not converge gets zeros.
     """
-    spark: SparkSession = nodes.sparkSession
     adj = adjacency(edges)
     n = materialised(nodes.groupBy("graph").agg(F.count(F.lit(1)).alias("n")))
     sizes = {r["graph"]: r["n"] for r in n.collect()}
     J = max(1, steps_per_round)
-    powers = _walk_powers(adj, nodes, J)
+    itself = nodes.select("graph", F.col("node_id").alias("src"), F.col("node_id").alias("dst"))
+    links = materialised(adj.unionByName(itself))
     x = materialised(nodes.join(n, "graph").select("graph", "node_id", (1.0 / F.col("n")).alias("x")))
     done_at: dict[str, int] = {}
     results: list[DataFrame] = []
     active = set(sizes)
     k = 0
     while active and k < max_iter:
-        act = spark.createDataFrame([(g,) for g in sorted(active)], "graph string")
-        xa = x.join(F.broadcast(act), "graph")
-        y = (
-            xa.join(powers.withColumnRenamed("src", "node_id"), ["graph", "node_id"])
-            .groupBy("graph", "j", F.col("dst").alias("node_id"))
-            .agg(F.sum(F.col("x") * F.col("w")).alias("y"))
-        )
+        xa = x.where(F.col("graph").isin(sorted(active)))
+        y = _next_iterates(xa, links, J)
         norm = y.groupBy("graph", "j").agg(F.sqrt(F.sum(F.col("y") * F.col("y"))).alias("norm"))
         z = y.join(norm, ["graph", "j"]).select(
             "graph", "j", "node_id", (F.col("y") / F.when(F.col("norm") == 0, 1.0).otherwise(F.col("norm"))).alias("z")
@@ -433,18 +428,18 @@ def eigenvector_centrality(
         active -= set(first)
         x = materialised(z.where(F.col("j") == J).select("graph", "node_id", F.col("z").alias("x")))
         k += J
-    ok = spark.createDataFrame([(g, True) for g in sorted(done_at)] or [("", False)], "graph string, converged boolean")
     if results:
         final = results[0]
         for r in results[1:]:
             final = final.unionByName(r)
     else:
         final = nodes.select("graph", "node_id", F.lit(0.0).alias("x")).limit(0)
-    return nodes.join(final, ["graph", "node_id"], "left").join(F.broadcast(ok), "graph", "left").select(
+    converged = F.col("graph").isin(sorted(done_at))
+    return nodes.join(final, ["graph", "node_id"], "left").select(
         "graph",
         "node_id",
-        F.when(F.col("converged"), F.col("x")).otherwise(0.0).alias("eigenvector"),
-        F.coalesce("converged", F.lit(False)).alias("converged"),
+        F.when(converged, F.col("x")).otherwise(0.0).alias("eigenvector"),
+        F.coalesce(converged, F.lit(False)).alias("converged"),
     )
 
 
