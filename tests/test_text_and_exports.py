@@ -5,7 +5,8 @@ import os
 from hypothesis import given
 from hypothesis import strategies as st
 
-from transitflow.functions.text import split_text
+import numpy as np
+from transitflow.functions.text import embed_text, split_text
 from transitflow.operators.vectors import vector_search
 from transitflow.plans import model_jobs
 from transitflow.sources.sinks import export, read_export
@@ -50,3 +51,9 @@ def test_csv_keeps_blanks_quotes_and_line_breaks(spark, scratch_dir):
 def test_congestion_is_forecast_for_routes_with_pings(spark, sf0001):
     routes = {r[0] for r in read_table(spark, sf0001, "gps_pings").select("route_id").distinct().collect()} - {None}
     assert {r["route_id"] for r in model_jobs.forecast_congestion(spark, sf0001).collect()} == routes
+
+
+def test_embeddings_are_compact():
+    vector = embed_text("Line 7, line 7")
+    assert vector.dtype == np.float32 and vector.nbytes == 1024
+    assert np.isclose(np.linalg.norm(vector), 1) and not embed_text("").any()
