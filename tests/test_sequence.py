@@ -32,3 +32,9 @@ def test_frames_over_overlapping_buckets_equal_plain_history(spark, after):
             for j, r in enumerate(seq):
                 want = [x[3] for x in (seq[j + 1 : j + 1 + n] if after else seq[max(0, j - n) : j])]
                 assert got[r[2]] == want, (n, key, j)
+
+
+def test_tasks_grow_with_the_rows_of_series(spark):
+    rows = spark.range(1000).select(F.lit("bus").alias("k"), F.timestamp_seconds(F.col("id") * 600).alias("_bucket"))
+    assert sq.in_series(rows, ["k"], 50_000_000).rdd.getNumPartitions() == 400
+    assert sq.in_series(rows, ["k"], 5_000_000).rdd.getNumPartitions() == 40
