@@ -2,10 +2,10 @@
 
 import os
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-import numpy as np
 from transitflow.functions.text import embed_text, split_text
 from transitflow.operators.vectors import vector_search
 from transitflow.plans import model_jobs
