@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from transitflow.operators import sequence as sq
+from transitflow.operators.timeseries import anomaly_features
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -38,3 +39,22 @@ def test_tasks_grow_with_the_rows_of_series(spark):
     rows = spark.range(1000).select(F.lit("bus").alias("k"), F.timestamp_seconds(F.col("id") * 600).alias("_bucket"))
     assert sq.in_series(rows, ["k"], 50_000_000).rdd.getNumPartitions() == 400
     assert sq.in_series(rows, ["k"], 5_000_000).rdd.getNumPartitions() == 40
+
+
+def test_features_of_whole_series_equal_those_cut_by_day(spark, monkeypatch):
+    rnd = random.Random(4)
+    rows = [
+        (i, rnd.choice(["a", "b", None]), rnd.randint(0, 5 * 86400), *[None if rnd.random() < 0.2 else float(rnd.randint(0, 90)) for _ in range(2)])
+        for i in range(600)
+    ]
+    df = spark.createDataFrame(rows, "ping_id long, vehicle_id string, t long, speed double, occupancy_level double")
+    df = df.withColumn("ts", F.timestamp_seconds("t"))
+    whole = anomaly_features(df)
+    # Short series are dealt out and sorted once.
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    monkeypatch.setattr(sq, "LONGEST_WHOLE", 100)
+    cut = {r.ping_id: r for r in anomaly_features(df).collect()}
+    found = whole.collect()
+    assert len(found) == len(cut) == 600
+    for r in found:
+        assert all(a == pytest.approx(b) for a, b in zip(r, cut[r.ping_id]))
