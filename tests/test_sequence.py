@@ -58,3 +58,14 @@ def test_features_of_whole_series_equal_those_cut_by_day(spark, monkeypatch):
     assert len(found) == len(cut) == 600
     for r in found:
         assert all(a == pytest.approx(b) for a, b in zip(r, cut[r.ping_id]))
+
+
+def test_features_return_only_the_derived_columns_asked_for(spark):
+    rows = [(i, "a", 600 * i, None if i % 4 == 0 else float(i * i % 70), float(i % 9)) for i in range(60)]
+    df = spark.createDataFrame(rows, "ping_id long, vehicle_id string, t long, speed double, occupancy_level double")
+    df = df.withColumn("ts", F.timestamp_seconds("t"))
+    only = ["speed_mean_6", "occupancy_level_z_24"]
+    some = anomaly_features(df, only=tuple(only))
+    assert [c for c in some.columns if c.startswith(("speed", "occupancy"))] == only
+    every = anomaly_features(df).select("ping_id", *only)
+    assert some.select("ping_id", *only).orderBy("ping_id").collect() == every.orderBy("ping_id").collect()
